@@ -1,5 +1,5 @@
 """Column expressions shared by the operators (all JVM built-ins)."""
 
-from heedline.functions.columns import (  # noqa: F401
-    base_wiki, safe_div, strip_ws, wiki_code_of_site,
-)
+from heedline.functions.columns import base_wiki, safe_div, strip_ws, wiki_code_of_site
+
+__all__ = ["base_wiki", "safe_div", "strip_ws", "wiki_code_of_site"]

@@ -66,10 +66,11 @@ TREND_COLUMNS = ["date_id", "analysis_key", "entity_label", "entity_type_label",
                  "volatility_slope_3d", "z_score_3d_views"]
 
 
-def trend_signals(growth: DataFrame) -> DataFrame:
+def trend_signals(growth: DataFrame, extra_columns: list[str] | tuple = ()) -> DataFrame:
     """Momentum, variation, smoothed trend scores (lags 1 and 7), volatility slope, z-score.
 
-    Matched series only (the OTHER_MATCHED bucket included).
+    Matched series only (the OTHER_MATCHED bucket included).  ``extra_columns``
+    of the growth rows (such as the structural flag) are carried along.
     """
     w = _series_window()
     L = F.col("ma_log_3d_views")
@@ -84,19 +85,20 @@ def trend_signals(growth: DataFrame) -> DataFrame:
         safe_div(F.col("daily_views") - F.col("ma_previous_3d_views"), "std_previous_3d_views")
         .alias("z_score_3d_views"),
     )
-    return out.select(*TREND_COLUMNS)
+    return out.select(*TREND_COLUMNS, *extra_columns)
 
 
 SEMANTIC_TREND_COLUMNS = ["date_id", "analysis_key", "entity_label", "entity_type_label", "language_name",
                           "is_mobile", "page_type", "is_matched", "daily_views"]
 
 
-def semantic_trends(signals: DataFrame) -> DataFrame:
+def semantic_trends(signals: DataFrame, extra_columns: list[str] | tuple = ()) -> DataFrame:
     """The published trends mart: momentum, lag-1 trend score and z-score, rounded to 5 places."""
     return signals.select(*SEMANTIC_TREND_COLUMNS,
                           F.round("momentum_score", 5).alias("momentum_score"),
                           F.round("smoothed_daily_trend_score_3d", 5).alias("smoothed_daily_trend_score_3d"),
-                          F.round("z_score_3d_views", 5).alias("z_score_3d_views"))
+                          F.round("z_score_3d_views", 5).alias("z_score_3d_views"),
+                          *extra_columns)
 
 
 CROSS_LANGUAGE_COLUMNS = ["date_id", "analysis_key", "entity_label", "page_type", "language_name", "is_mobile",

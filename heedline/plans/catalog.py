@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heedline.operators import entities as ent
-from heedline.operators import graph, pageviews, resolve, rollup, series
+from heedline.operators import approx, audit, checks, graph, joblog, pageviews, reports, resolve, rollup, series
 from heedline.plans.pipeline import DEFAULT_LOADED_AT, AttentionPipeline, write_table
 from heedline.session import store_dir
 from heedline.sources.tables import DEFAULT_AS_OF, read_table, scan_pageviews
@@ -146,3 +146,271 @@ def unmatched_attention(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, day
     p = AttentionPipeline(spark, root)
     return _stored_mart(spark, root, "unmatched_attention",
                         series.unmatched_attention(series.attention_growth(p.stored_base(as_of, days))))
+
+
+# -- reports ----------------------------------------------------------------------------------
+def _base(spark, root, as_of=DEFAULT_AS_OF, days=10) -> DataFrame:
+    return AttentionPipeline(spark, root).stored_base(as_of, days)
+
+
+def _trends_with_flag(spark, root, as_of=DEFAULT_AS_OF, days=10) -> DataFrame:
+    """Semantic trend rows with the structural flag of their base rows."""
+    growth = series.attention_growth(_base(spark, root, as_of, days))
+    keep = ["is_structural_entity"]
+    return series.semantic_trends(series.trend_signals(growth, keep), keep)
+
+
+def _cross(spark, root, as_of=DEFAULT_AS_OF, days=10) -> DataFrame:
+    return series.cross_language_propagation(_base(spark, root, as_of, days))
+
+
+def _unmatched(spark, root, as_of=DEFAULT_AS_OF, days=10) -> DataFrame:
+    return series.unmatched_attention(series.attention_growth(_base(spark, root, as_of, days)))
+
+
+def attention_over_time(spark: SparkSession, root: str, keys: list[str] | None = None) -> DataFrame:
+    """Views per day and for the whole window."""
+    return reports.attention_over_time(_base(spark, root), keys)
+
+
+def attention_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Views and share per language community."""
+    return reports.attention_by_language(_base(spark, root))
+
+
+def attention_by_medium(spark: SparkSession, root: str) -> DataFrame:
+    """Mobile against desktop views."""
+    return reports.attention_by_medium(_base(spark, root))
+
+
+def top_entities(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k most viewed entities."""
+    return reports.top_entities(_base(spark, root), k)
+
+
+def top_entity_types(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k most viewed entity types."""
+    return reports.top_entity_types(_base(spark, root), k)
+
+
+def trending_movers(spark: SparkSession, root: str, k: int = 20, direction: str = "up") -> DataFrame:
+    """Entities trending up (or down)."""
+    return reports.trending_movers(_trends_with_flag(spark, root), k, direction)
+
+
+def attention_bursts(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Entities with the sharpest momentum bursts."""
+    return reports.attention_bursts(_trends_with_flag(spark, root), k)
+
+
+def attention_anomalies(spark: SparkSession, root: str, z: float = 3.0) -> DataFrame:
+    """Entity series days far from their prior baseline."""
+    return reports.attention_anomalies(_trends_with_flag(spark, root), z)
+
+
+def global_stars(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Entities with high share and broad language coverage."""
+    return reports.global_stars(_cross(spark, root), k)
+
+
+def local_stars(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Entities dominating one language but reaching few others."""
+    return reports.local_stars(_cross(spark, root), k)
+
+
+def coverage_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of per-entity mean share and mean coverage."""
+    return reports.coverage_correlation(_cross(spark, root))
+
+
+def unmatched_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Unmatched views and pages per language and overall."""
+    return reports.unmatched_summary(_unmatched(spark, root))
+
+
+def unmatched_concentration(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Concentration of unmatched traffic."""
+    return reports.unmatched_concentration(_unmatched(spark, root), k)
+
+
+def trending_unmatched(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Rising unresolved pages."""
+    return reports.trending_unmatched(_unmatched(spark, root), k)
+
+
+def match_rate(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 10) -> DataFrame:
+    """Share of pages and views resolved to an entity."""
+    p = AttentionPipeline(spark, root)
+    return reports.match_rate(p.fact(as_of, days), p.bridge(), p.languages)
+
+
+def entity_attention_leaderboard(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 10,
+                                 k: int = 50) -> DataFrame:
+    """Entities drawing the most attention across all languages, before bucketing."""
+    return reports.entity_attention_leaderboard(AttentionPipeline(spark, root).daily(as_of, days), k)
+
+
+def structural_traffic_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of matched traffic going to structural pages, per day and language."""
+    return reports.structural_traffic_share(AttentionPipeline(spark, root).daily())
+
+
+def mobile_share_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Share of views from mobile sites, per day and language."""
+    return reports.mobile_share_by_language(_base(spark, root))
+
+
+def namespace_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Namespace page views per language and canonical namespace."""
+    p = AttentionPipeline(spark, root)
+    return reports.namespace_traffic(p.classified(), p.languages)
+
+
+def language_spread_timeline(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """First day of each language's attention to each entity."""
+    return reports.language_spread_timeline(AttentionPipeline(spark, root).daily(as_of, days))
+
+
+def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Views per language by hour of day, weekdays against weekends."""
+    return reports.hourly_profile(AttentionPipeline(spark, root).hourly())
+
+
+# -- checks -----------------------------------------------------------------------------------
+def classification_conservation(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned and classified view totals, reported when they differ."""
+    p = AttentionPipeline(spark, root)
+    return checks.classification_conservation(p.clean(), p.classified())
+
+
+def resolution_conservation(spark: SparkSession, root: str) -> DataFrame:
+    """Fact and resolved view totals, reported beyond the relative tolerance."""
+    p = AttentionPipeline(spark, root)
+    return checks.resolution_conservation(p.fact(), p.bridge())
+
+
+def rollup_conservation(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved and base view totals, reported when they differ."""
+    p = AttentionPipeline(spark, root)
+    return checks.rollup_conservation(checks.resolved_view_total(p.fact(), p.bridge()), _base(spark, root))
+
+
+def share_sums(spark: SparkSession, root: str) -> DataFrame:
+    """Groups whose cross-language shares do not sum to one."""
+    return checks.share_sums(_cross(spark, root))
+
+
+def structural_matched(spark: SparkSession, root: str) -> DataFrame:
+    """Structural base rows that are not matched."""
+    return checks.structural_matched(_base(spark, root))
+
+
+def data_test_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts of the five data tests over one build."""
+    return checks.run_suite(spark, {
+        "classification_conservation": lambda: classification_conservation(spark, root),
+        "resolution_conservation": lambda: resolution_conservation(spark, root),
+        "rollup_conservation": lambda: rollup_conservation(spark, root),
+        "share_sums": lambda: share_sums(spark, root),
+        "structural_matched": lambda: structural_matched(spark, root),
+    })
+
+
+def column_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Declared column tests on inputs and pipeline tables, as violating values."""
+    p = AttentionPipeline(spark, root)
+    page_types = sorted(set(reports_page_types()))
+    frames = [
+        checks.check_not_null(p.clean(), "clean_pageviews", ["wiki", "title", "datehour"]),
+        checks.check_not_null(p.entities(["id", "numeric_id", "type"]), "entities", ["id", "numeric_id", "type"]),
+        checks.check_unique(p.entities(["id"]), "entities", ["id"]),
+        checks.check_not_null(p.languages, "wiki_languages", ["wiki_code", "language_name", "is_mobile"]),
+        checks.check_unique(p.languages, "wiki_languages", ["wiki_code"]),
+        checks.check_not_null(p.namespaces, "wiki_namespaces", ["namespace_id", "namespace_name", "wiki_code"]),
+        checks.check_unique(p.namespaces, "wiki_namespaces", ["wiki_code", "namespace_id"]),
+        checks.check_not_null(p.rules, "project_rules", ["pattern", "match_type", "page_type"]),
+        checks.check_unique(p.rules, "project_rules", ["pattern"]),
+        checks.check_accepted_values(p.rules, "project_rules", "match_type", ["suffix", "prefix"]),
+        checks.check_accepted_values(p.rules, "project_rules", "page_type", page_types),
+        checks.check_not_null(p.table("structural_roots"), "structural_roots", ["numeric_id"]),
+        checks.check_unique(p.table("structural_roots"), "structural_roots", ["numeric_id"]),
+        checks.check_not_null(p.bridge(), "sitelink_bridge", ["numeric_id", "wiki_code", "title"]),
+        checks.check_unique(p.dimension(), "entity_dimension", ["entity_id"]),
+        checks.check_accepted_values(p.dimension(), "entity_dimension", "classification_source",
+                                     ["instance_of", "subclass_of", "unclassified"]),
+        checks.check_accepted_values(p.classified(), "classify_pageviews", "page_type", page_types),
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def reports_page_types() -> list[str]:
+    """The fourteen page types a classified row may carry."""
+    return ["article", "namespace", "wikiquote", "wiktionary", "mediawiki", "wikisource", "wikibooks",
+            "wikiversity", "wikivoyage", "wikinews", "donation", "commons", "wikispecies", "portal"]
+
+
+def pageview_freshness(spark: SparkSession, root: str, checked_at="2026-05-01T12:00:00+00:00",
+                       warn_after: float = 24, error_after: float = 48) -> DataFrame:
+    """Age of the newest hour of the source, graded against warn and error limits."""
+    return checks.check_freshness(read_table(spark, root, "pageviews_hourly", ["datehour"]), checked_at,
+                                  warn_after, error_after)
+
+
+# -- audits -----------------------------------------------------------------------------------
+def double_classified_wikis(spark: SparkSession, root: str) -> DataFrame:
+    """Wiki codes matched by several project rules."""
+    p = AttentionPipeline(spark, root)
+    return audit.double_classified_wikis(p.clean(), p.rules)
+
+
+def ambiguous_sitelinks(spark: SparkSession, root: str) -> DataFrame:
+    """Pages linked by several items, with the views at stake."""
+    p = AttentionPipeline(spark, root)
+    return audit.ambiguous_sitelinks(sitelink_bridge(spark, root), p.fact())
+
+
+def unknown_wiki_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Wiki codes with traffic but no language row."""
+    p = AttentionPipeline(spark, root)
+    return audit.unknown_wiki_codes(p.clean(), p.languages)
+
+
+def late_pageview_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Late arrivals per day, in file order."""
+    raw = audit.with_file_position(read_table(spark, root, "pageviews_hourly"))
+    return audit.late_pageview_audit(raw)
+
+
+def sitelink_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Items linked per site and unusable links."""
+    return audit.sitelink_coverage(ent.read_entities(spark, root, ["id", "type", "sitelinks"]))
+
+
+def near_miss_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Unresolved pages that light normalisation would resolve."""
+    p = AttentionPipeline(spark, root)
+    fact, bridge = p.fact(), p.bridge()
+    keys = bridge.select(F.col("wiki_code").alias("_w"), F.col("title").alias("_t")).distinct()
+    from heedline.functions.columns import base_wiki
+    unmatched = fact.join(keys, (base_wiki("wiki") == F.col("_w")) & (F.col("title") == F.col("_t")), "left_anti")
+    return audit.near_miss_titles(unmatched, bridge)
+
+
+# -- approximate ------------------------------------------------------------------------------
+def approx_distinct_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct pages per day and wiki over thirty days."""
+    return approx.approx_distinct_pages(AttentionPipeline(spark, root).clean(days=30))
+
+
+def approx_daily_view_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate view percentiles per language and day."""
+    p = AttentionPipeline(spark, root)
+    return approx.approx_daily_view_quantiles(resolve.attach_language(p.clean(), p.languages))
+
+
+def approx_heavy_titles(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The heaviest pages over the window."""
+    return approx.approx_heavy_titles(AttentionPipeline(spark, root).clean(), k)
