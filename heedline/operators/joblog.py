@@ -97,16 +97,18 @@ def attribute_jobs(history: DataFrame) -> DataFrame:
 METRIC_COLUMNS = ["metric_name", "ts", "value", "unit", "run_id", "asset", "node_type", "status", "job_id"]
 
 
-def job_metrics(attributed: DataFrame, run_id: str | None = None, run_id_col=None) -> DataFrame:
+def job_metrics(attributed: DataFrame, run_id: str) -> DataFrame:
     """Per attributed job: GBScanned, DurationSeconds (when known), QueryCount and FailedQueries (on failure)."""
-    rid = run_id_col if run_id_col is not None else F.lit(run_id)
+    rid = F.lit(run_id)
+    def point(name, value, unit, keep):
+        return F.struct(F.lit(name).alias("m"), value.cast("double").alias("v"), F.lit(unit).alias("u"),
+                        keep.alias("keep"))
+
     points = F.array(
-        F.struct(F.lit("GBScanned").alias("m"), F.col("gb_billed").cast("double").alias("v"),
-                 F.lit("Gigabytes").alias("u"), F.lit(True).alias("keep")),
-        F.struct(F.lit("DurationSeconds"), F.col("duration_seconds").cast("double"), F.lit("Seconds"),
-                 F.col("duration_seconds").isNotNull()),
-        F.struct(F.lit("QueryCount"), F.lit(1.0), F.lit("Count"), F.lit(True)),
-        F.struct(F.lit("FailedQueries"), F.lit(1.0), F.lit("Count"), F.col("status") == "FAILURE"),
+        point("GBScanned", F.col("gb_billed"), "Gigabytes", F.lit(True)),
+        point("DurationSeconds", F.col("duration_seconds"), "Seconds", F.col("duration_seconds").isNotNull()),
+        point("QueryCount", F.lit(1.0), "Count", F.lit(True)),
+        point("FailedQueries", F.lit(1.0), "Count", F.col("status") == "FAILURE"),
     )
     exploded = attributed.select("*", rid.alias("run_id"), F.explode(points).alias("p")).where("p.keep")
     return exploded.select(F.col("p.m").alias("metric_name"), F.col("creation_time").alias("ts"),
@@ -150,11 +152,12 @@ def run_points(run_jobs: DataFrame, attributed: DataFrame) -> DataFrame:
     per = j.groupBy("run_id", "run_at").agg(
         F.coalesce(F.sum(F.when(is_attr, F.col("duration_seconds"))), F.lit(0)).alias("_dur"),
         F.max(F.when(is_attr & (F.col("status") == "FAILURE"), 1).otherwise(0)).alias("_fail"))
-    pts = F.array(
-        F.struct(F.lit("RunDurationSeconds").alias("m"), F.col("_dur").cast("double").alias("v"),
-                 F.lit("Seconds").alias("u")),
-        F.struct(F.lit("RunSuccess"), (F.lit(1) - F.col("_fail")).cast("double"), F.lit("Count")),
-        F.struct(F.lit("RunTotal"), F.lit(1.0), F.lit("Count")))
+    def point(name, value, unit):
+        return F.struct(F.lit(name).alias("m"), value.cast("double").alias("v"), F.lit(unit).alias("u"))
+
+    pts = F.array(point("RunDurationSeconds", F.col("_dur"), "Seconds"),
+                  point("RunSuccess", F.lit(1) - F.col("_fail"), "Count"),
+                  point("RunTotal", F.lit(1.0), "Count"))
     return per.select("run_id", F.explode(pts).alias("p"), "run_at").select(
         "run_id", F.col("p.m").alias("metric_name"), F.col("run_at").alias("ts"),
         F.col("p.v").alias("value"), F.col("p.u").alias("unit"))

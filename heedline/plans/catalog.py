@@ -7,14 +7,19 @@ window and a long-tail threshold of 1,000 views per key and day.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heedline.operators import approx, audit, checks, graph, incremental, joblog, reports, resolve, rollup, series
 from heedline.operators import entities as ent
-from heedline.operators import approx, audit, checks, graph, joblog, pageviews, reports, resolve, rollup, series
+from heedline.plans import jobs as scheduled
 from heedline.plans.pipeline import DEFAULT_LOADED_AT, AttentionPipeline, write_table
 from heedline.session import store_dir
+from heedline.sources import payloads as payload_lookups
 from heedline.sources.tables import DEFAULT_AS_OF, read_table, scan_pageviews
+from heedline.streaming import jobs as streams
 
 
 # -- scans and page-side steps ---------------------------------------------------------------
@@ -319,7 +324,7 @@ def data_test_suite(spark: SparkSession, root: str) -> DataFrame:
 def column_tests(spark: SparkSession, root: str) -> DataFrame:
     """Declared column tests on inputs and pipeline tables, as violating values."""
     p = AttentionPipeline(spark, root)
-    page_types = sorted(set(reports_page_types()))
+    page_types = sorted(set(_page_types()))
     frames = [
         checks.check_not_null(p.clean(), "clean_pageviews", ["wiki", "title", "datehour"]),
         checks.check_not_null(p.entities(["id", "numeric_id", "type"]), "entities", ["id", "numeric_id", "type"]),
@@ -346,7 +351,7 @@ def column_tests(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def reports_page_types() -> list[str]:
+def _page_types() -> list[str]:
     """The fourteen page types a classified row may carry."""
     return ["article", "namespace", "wikiquote", "wiktionary", "mediawiki", "wikisource", "wikibooks",
             "wikiversity", "wikivoyage", "wikinews", "donation", "commons", "wikispecies", "portal"]
@@ -414,3 +419,179 @@ def approx_daily_view_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_heavy_titles(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The heaviest pages over the window."""
     return approx.approx_heavy_titles(AttentionPipeline(spark, root).clean(), k)
+
+
+# -- lookups ----------------------------------------------------------------------------------
+def language_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Language lookup from the stored site-matrix payload."""
+    return payload_lookups.language_dimension(read_table(spark, root, "site_payloads"))
+
+
+def namespace_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Namespace lookup from the stored site-info payloads."""
+    return payload_lookups.namespace_dimension(read_table(spark, root, "site_payloads"))
+
+
+# -- job telemetry ----------------------------------------------------------------------------
+def _jobs(spark, root) -> DataFrame:
+    return read_table(spark, root, "query_jobs")
+
+
+def _attributed(spark, root, principal=joblog.DEFAULT_PRINCIPAL) -> DataFrame:
+    return joblog.attribute_jobs(joblog.normalise_jobs(_jobs(spark, root), principal))
+
+
+def job_history(spark: SparkSession, root: str, principal: str = joblog.DEFAULT_PRINCIPAL) -> DataFrame:
+    """Normalised jobs of one identity, newest first."""
+    return joblog.job_history(_jobs(spark, root), principal)
+
+
+def job_log_events(spark: SparkSession, root: str, emitted_at="2026-05-01T00:00:00+00:00") -> DataFrame:
+    """One JSON log event per job, written as JSON lines."""
+    history = joblog.normalise_jobs(_jobs(spark, root)).select(*joblog.HISTORY_COLUMNS)
+    path = store_dir(spark, root, "job_log_events")
+    joblog.job_log_events(history, emitted_at).write.mode("overwrite").json(path)
+    return spark.read.schema("job_id STRING, timestamp_ms BIGINT, message STRING").json(path)
+
+
+def attribute_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs attributed to pipeline models."""
+    return _attributed(spark, root)
+
+
+def job_metrics(spark: SparkSession, root: str, run_id: str = "run-20260501-000000") -> DataFrame:
+    """Metric points per attributed job."""
+    return joblog.job_metrics(_attributed(spark, root), run_id)
+
+
+def _history_and_attributed(spark, root):
+    history = joblog.normalise_jobs(_jobs(spark, root))
+    return history, joblog.attribute_jobs(history)
+
+
+def run_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Run points for every scheduled run in the container logs."""
+    history, attributed = _history_and_attributed(spark, root)
+    return joblog.run_metrics(history, read_table(spark, root, "container_logs"), attributed)
+
+
+def usage_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Daily usage per asset and overall."""
+    return joblog.usage_rollup(_attributed(spark, root))
+
+
+def scan_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Scan cost per day and asset, and the daily headline."""
+    return joblog.scan_cost(joblog.usage_rollup(_attributed(spark, root)))
+
+
+def total_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Daily total spend."""
+    return joblog.total_cost(read_table(spark, root, "cost_samples"), _attributed(spark, root))
+
+
+def run_success_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Percentage of successful runs per day."""
+    return joblog.run_success_rate(run_metrics(spark, root))
+
+
+def alarm_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """The four operational alarms over April 2026."""
+    return joblog.evaluate_alarms(spark, run_metrics(spark, root), job_metrics(spark, root))
+
+
+def successful_run_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Log lines reporting zero errors, newest first."""
+    return joblog.successful_run_lines(read_table(spark, root, "container_logs"))
+
+
+def budget_breaches(spark: SparkSession, root: str, limit_usd: float = 10.0) -> DataFrame:
+    """Months exceeding 50, 100 or 150 percent of the budget."""
+    return joblog.budget_breaches(read_table(spark, root, "cost_samples"), limit_usd)
+
+
+def failure_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Failed jobs per asset and error reason."""
+    history, attributed = _history_and_attributed(spark, root)
+    return joblog.failure_breakdown(attributed, history)
+
+
+def asset_cost_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Assets ranked by scan cost over the whole history."""
+    return joblog.asset_cost_ranking(_attributed(spark, root))
+
+
+def service_charge_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Highest charge per service and six-hour window."""
+    return joblog.service_charge_windows(read_table(spark, root, "cost_samples"))
+
+
+# -- incremental ------------------------------------------------------------------------------
+def incremental_slice(spark: SparkSession, root: str, target_max_hour="2026-04-25T17:00:00+00:00",
+                      as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Raw rows an incremental run must reprocess."""
+    raw = read_table(spark, root, "pageviews_hourly").select("wiki", "title", "views", "datehour")
+    return incremental.incremental_slice(raw, target_max_hour, as_of)
+
+
+def fact_upsert(spark: SparkSession, root: str, split="2026-04-20T00:00:00+00:00",
+                fresh_from="2026-04-19T23:00:00+00:00", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Merge fresh fact groups into a stored fact built up to ``split``; only newer hours are taken."""
+    p = AttentionPipeline(spark, root)
+    fact = p.fact(as_of, 30)
+    path = store_dir(spark, root, "fact_upsert", uuid.uuid4().hex, "fact_pageviews")
+    target = incremental.summed_fact(fact.where(F.col("datehour") < F.lit(split).cast("timestamp")))
+    write_table(target.withColumn("day", F.to_date("datehour")), path, ["day"])
+    fresh = incremental.summed_fact(fact.where(F.col("datehour") >= F.lit(fresh_from).cast("timestamp")))
+    incremental.upsert_fact(spark, path, fresh)
+    return incremental.read_fact(spark, path)
+
+
+# -- scheduled jobs ---------------------------------------------------------------------------
+def _job_dir(spark, root, name, fresh=False):
+    return store_dir(spark, root, "jobs", name, uuid.uuid4().hex) if fresh else store_dir(spark, root, "jobs", name)
+
+
+def entity_snapshot_prepare(spark: SparkSession, root: str) -> DataFrame:
+    """Store the prepared entity tables; returns the entity dimension."""
+    return scheduled.entity_snapshot_prepare(spark, root, _job_dir(spark, root, "warehouse"))
+
+
+def daily_attention_build(spark: SparkSession, root: str) -> DataFrame:
+    """The scheduled daily build; returns the stored base."""
+    return scheduled.daily_attention_build(spark, root, _job_dir(spark, root, "warehouse"))
+
+
+def attention_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill of the base for April 2026."""
+    return scheduled.attention_backfill(spark, root, _job_dir(spark, root, "warehouse"))
+
+
+def lookup_seed_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh of the language and namespace lookups."""
+    return scheduled.lookup_seed_refresh(spark, root, _job_dir(spark, root, "lookups"))
+
+
+def pageview_fact_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty daily incremental fact loads into an empty table."""
+    return scheduled.pageview_fact_incremental(spark, root, _job_dir(spark, root, "fact", fresh=True))
+
+
+def job_telemetry_collect(spark: SparkSession, root: str) -> DataFrame:
+    """Telemetry of one scheduled run."""
+    return scheduled.job_telemetry_collect(spark, root, _job_dir(spark, root, "telemetry"))
+
+
+def pageview_stream_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Running daily totals per page from a stream of hourly views."""
+    return streams.pageview_stream_daily(spark, root, _job_dir(spark, root, "stream_daily", fresh=True))
+
+
+def pageview_stream_fact_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming upsert of hourly views into the fact table."""
+    return streams.pageview_stream_fact_merge(spark, root, _job_dir(spark, root, "stream_fact", fresh=True))
+
+
+def job_stream_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming per-job metric points."""
+    return streams.job_stream_metrics(spark, root, _job_dir(spark, root, "stream_jobs", fresh=True))
