@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from heedline.operators.entities import items_only
 from heedline.session import checkpoint_dir
 
+# Frontiers and visited sets up to this many ids (counted each round) are broadcast,
+# so a round shuffles only the new level's aggregation.
+MAX_BROADCAST_FRONTIER = 1_000_000
+
 
 def subclass_edges(entities: DataFrame) -> DataFrame:
     """(child, parent) for every ``subclass_of`` link of every item."""
@@ -57,21 +61,29 @@ def class_levels(spark: SparkSession, edges: DataFrame, roots: DataFrame,
              .select("numeric_id", "depth", F.col("numeric_id").alias("nearest_root"))
              .checkpoint())
     levels = [level]
+    frontier = level
+    visited = level.count()
     depth = 0
     while True:
         depth += 1
         if max_depth is not None and depth > max_depth:
             raise RuntimeError(f"class graph deeper than {max_depth} levels")
         seen = _union([lv.select("numeric_id") for lv in levels])
-        step = (edges.join(level.select(F.col("numeric_id").alias("parent"), "nearest_root"), "parent")
+        if visited <= MAX_BROADCAST_FRONTIER:
+            seen = F.broadcast(seen)
+        step = (edges.join(frontier.select(F.col("numeric_id").alias("parent"), "nearest_root"), "parent")
                 .groupBy(F.col("child").alias("numeric_id"))
                 .agg(F.min("nearest_root").alias("nearest_root"))
                 .join(seen, "numeric_id", "left_anti")
                 .select("numeric_id", F.lit(depth).alias("depth"), "nearest_root"))
         level = step.checkpoint()
-        if level.isEmpty():
+        size = level.count()
+        if size == 0:
             break
         levels.append(level)
+        visited += size
+        # A frontier of checked size is broadcast so the edge list is not shuffled each round.
+        frontier = F.broadcast(level) if size <= MAX_BROADCAST_FRONTIER else level
     edges.unpersist()
     return _union(levels)
 

@@ -19,7 +19,7 @@ from heedline.session import ensure_utc
 from heedline.sources.payloads import language_dimension, namespace_dimension, payload_problems
 from heedline.sources.tables import DEFAULT_AS_OF, as_utc, read_table, scan_pageviews
 
-SNAPSHOT_TABLES = ("bridge", "class_levels", "structural", "dimension")
+SNAPSHOT_TABLES = ("bridge", "class_levels", "structural", "dimension", "entity_side")
 
 
 def entity_snapshot_prepare(spark: SparkSession, root: str, out: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
@@ -45,7 +45,7 @@ def _base_for_window(spark, root, paths, start, end, threshold) -> DataFrame:
     days = (as_utc(end) - as_utc(start)).days
     fact = pageviews.build_fact(scan_pageviews(spark, root, end, days),
                                 read_table(spark, root, "project_rules"), read_table(spark, root, "wiki_namespaces"))
-    side = ent.entity_side(spark.read.parquet(paths["bridge"]), spark.read.parquet(paths["dimension"]))
+    side = spark.read.parquet(paths["entity_side"])
     daily = resolve.daily_attention(fact, read_table(spark, root, "wiki_languages"), side)
     return rollup.bucket_long_tail(daily, threshold)
 

@@ -15,8 +15,6 @@ tables instead of walking the graph again.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +27,9 @@ DEFAULT_LOADED_AT = DEFAULT_AS_OF
 
 # Prepared entity tables per (application, source root, load time) in this
 # process: only folder paths are kept, never data.
-_PREPARED: dict[tuple, str] = {}
+_PREPARED: dict[tuple, dict[str, str]] = {}
+# Stored attention bases per (application, source root, load time, window), likewise.
+_BASES: dict[tuple, str] = {}
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -51,13 +51,16 @@ def prepare_entity_tables(spark: SparkSession, root: str, loaded_at=DEFAULT_LOAD
     columns each step needs.
     """
     ensure_utc(spark)
-    out = out or store_dir(spark, root, "entity_snapshot", uuid.uuid4().hex)
+    if out is None:
+        folder = "entity_snapshot" if as_utc(loaded_at) == DEFAULT_LOADED_AT else \
+            f"entity_snapshot-{as_utc(loaded_at):%Y%m%d%H%M%S}"
+        out = store_dir(spark, root, "jobs", "warehouse", folder)
     cols = ent.ITEM_COLUMNS
     entities = ent.read_entities(spark, root, cols)
     roots = read_table(spark, root, "structural_roots", ["numeric_id"])
     levels = graph.class_levels(spark, graph.subclass_edges(entities.select("numeric_id", "type", "subclass_of")),
                                 roots)
-    paths = {name: f"{out}/{name}" for name in ("bridge", "class_levels", "structural", "dimension")}
+    paths = {name: f"{out}/{name}" for name in ("bridge", "class_levels", "structural", "dimension", "entity_side")}
     write_table(levels, paths["class_levels"])
     closure = spark.read.parquet(paths["class_levels"]).select("numeric_id")
     structural = graph.structural_entities(entities.select("numeric_id", "type", "instance_of", "subclass_of"),
@@ -66,6 +69,8 @@ def prepare_entity_tables(spark: SparkSession, root: str, loaded_at=DEFAULT_LOAD
     write_table(ent.sitelink_bridge(entities.select("numeric_id", "type", "sitelinks")), paths["bridge"])
     items = ent.entity_items(entities, loaded_at)
     write_table(ent.entity_dimension(items, spark.read.parquet(paths["structural"])), paths["dimension"])
+    write_table(ent.entity_side(spark.read.parquet(paths["bridge"]), spark.read.parquet(paths["dimension"])),
+                paths["entity_side"])
     return paths
 
 
@@ -133,7 +138,8 @@ class AttentionPipeline:
         return self.stored("dimension")
 
     def entity_side(self) -> DataFrame:
-        return ent.entity_side(self.bridge(), self.dimension())
+        """The bridge pre-joined with labels, type labels and flags (stored once per snapshot)."""
+        return self.stored("entity_side")
 
     # joined and rolled up -----------------------------------------------
     def enriched(self, as_of=DEFAULT_AS_OF, days: int = 10) -> DataFrame:
@@ -152,9 +158,12 @@ class AttentionPipeline:
                     threshold: int = rollup.DEFAULT_THRESHOLD) -> DataFrame:
         """The base written to the store and read back (the marts read it from storage)."""
         tag = f"{as_utc(as_of):%Y%m%d%H}-{days}-{threshold}"
-        path = store_dir(self.spark, self.root, "attention_base", tag)
-        write_table(self.base(as_of, days, threshold), path)
-        return self.spark.read.parquet(path).select(*rollup.BASE_COLUMNS)
+        key = (self.spark.sparkContext.applicationId, self.root.rstrip("/"), self.loaded_at.isoformat(), tag)
+        if key not in _BASES:
+            path = store_dir(self.spark, self.root, "attention_base", tag)
+            write_table(self.base(as_of, days, threshold), path)
+            _BASES[key] = path
+        return self.spark.read.parquet(_BASES[key]).select(*rollup.BASE_COLUMNS)
 
     def growth(self, base: DataFrame) -> DataFrame:
         return series.attention_growth(base)
