@@ -22,8 +22,12 @@ def _ranges(df: DataFrame, order_cols: list[str]) -> DataFrame:
 def average_ranks(df: DataFrame, value: str, out: str) -> DataFrame:
     """Add ``out``: the 1-based rank of ``value`` in ascending order, ties sharing their average rank.
 
-    Rows with a NULL value get a NULL rank.
+    Rows with a NULL value get a NULL rank.  The input is checkpointed first:
+    values are matched back to their ranks by equality, so both sides must
+    come from one evaluation (a recomputed floating-point mean may differ in
+    its last bits).
     """
+    df = df.checkpoint()
     counts = df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("_v")).agg(F.count("*").alias("_n"))
     part = _ranges(counts, ["_v"])
     before_in_range = F.coalesce(F.sum("_n").over(
