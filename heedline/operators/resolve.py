@@ -82,9 +82,14 @@ def resolve_entities(df: DataFrame, side: DataFrame) -> DataFrame:
     for both); no match keeps one row with NULL entity columns.  Adds
     ``is_matched`` and ``analysis_key``.
     """
-    joined = df.join(side, (base_wiki("wiki") == side["_b_wiki"]) & (df["title"] == side["_b_title"]), "left")
+    return _resolve_keyed(df.withColumn("_bw", base_wiki("wiki")), side)
+
+
+def _resolve_keyed(df: DataFrame, side: DataFrame) -> DataFrame:
+    """``resolve_entities`` for rows that already carry their base wiki code in ``_bw``."""
+    joined = df.join(side, (df["_bw"] == side["_b_wiki"]) & (df["title"] == side["_b_title"]), "left")
     matched = F.col("numeric_id").isNotNull()
-    return (joined.drop("_b_wiki", "_b_title")
+    return (joined.drop("_bw", "_b_wiki", "_b_title")
             .withColumn("entity_type_label", F.coalesce("entity_type_label", F.lit("unclassified")))
             .withColumn("is_structural_entity", F.coalesce("is_structural_entity", F.lit(False)))
             .withColumn("is_matched", matched)
@@ -111,12 +116,16 @@ GROUP_COLUMNS = ["analysis_key", "language_name", "is_mobile", "page_type", "ent
 def daily_attention(fact: DataFrame, languages: DataFrame, side: DataFrame) -> DataFrame:
     """Daily views per analysis key, language, medium and page type (before bucketing).
 
-    Equal to summing the enriched hourly rows per UTC day; the fact is summed
-    to (day, wiki, title, page type) before the resolution join.
+    Equal to summing the enriched hourly rows per UTC day.  The fact is
+    hash-partitioned once on the resolution key (base wiki code, title) and
+    summed to (day, wiki, title, page type) inside those partitions, so the
+    same partitioning serves the aggregation and the join with the entity
+    side: the hourly rows cross the network once.
     """
-    daily_fact = (fact.groupBy(F.to_date("datehour").alias("date_id"), "wiki", "title", "page_type")
+    keyed = fact.withColumn("_bw", base_wiki("wiki")).repartition("_bw", "title")
+    daily_fact = (keyed.groupBy("_bw", "title", F.to_date("datehour").alias("date_id"), "wiki", "page_type")
                   .agg(F.sum("views").alias("views")))
-    resolved = resolve_entities(attach_language(daily_fact, languages), side)
+    resolved = _resolve_keyed(attach_language(daily_fact, languages), side)
     return (resolved.groupBy("date_id", *GROUP_COLUMNS).agg(F.sum("views").alias("daily_views"))
             .select("date_id", *GROUP_COLUMNS, "daily_views"))
 
