@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heedline.functions.columns import wiki_code_of_site
+from heedline.operators.sizing import broadcast_if_bounded
 from heedline.sources.schemas import ENTITY_LABEL_COLUMNS
 from heedline.sources.tables import read_table, ts_lit
 
+# The used-type label table is broadcast up to this many rows (one per class that is
+# some item's first type); beyond it the join shuffles with adaptive skew splitting.
+TYPE_LABELS_MAX_ROWS = 1_000_000
 ITEM_COLUMNS = ["id", "numeric_id", *ENTITY_LABEL_COLUMNS, "instance_of", "subclass_of", "sitelinks", "type"]
 LABEL_FALLBACK = ["en_label", "fr_label", "de_label", "es_label", "ja_label"]
 
@@ -98,7 +102,7 @@ def entity_side(bridge: DataFrame, dimension: DataFrame) -> DataFrame:
     measured size allows and otherwise by a skew-split shuffle join.
     """
     dim = dimension.select("numeric_id", "first_instance_of_id", "entity_label", "is_structural")
-    labels = type_labels(dimension)
+    labels = broadcast_if_bounded(type_labels(dimension), TYPE_LABELS_MAX_ROWS)
     dim = (dim.join(labels, dim["first_instance_of_id"] == labels["type_id"], "left")
               .select("numeric_id", "first_instance_of_id", "entity_label",
                       F.coalesce("type_label", F.lit("unclassified")).alias("entity_type_label"),

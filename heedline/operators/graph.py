@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heedline.operators.entities import items_only
+from heedline.operators.sizing import broadcast_if_bounded
 from heedline.session import checkpoint_dir
 
 # Frontiers and visited sets up to this many ids (counted each round) are broadcast,
@@ -94,9 +95,14 @@ def subclass_closure(spark: SparkSession, entities: DataFrame, roots: DataFrame)
 
 
 def structural_entities(entities: DataFrame, closure: DataFrame) -> DataFrame:
-    """Closure ids plus items typed by, or directly subclassing, a closure class (one hop)."""
+    """Closure ids plus items typed by, or directly subclassing, a closure class (one hop).
+
+    The closure is broadcast when its checked size allows, so the hot class
+    that types a third of all items causes no skewed shuffle partition.
+    """
+    classes = broadcast_if_bounded(closure.select(F.col("numeric_id").alias("parent")), MAX_BROADCAST_FRONTIER)
     members = (instance_edges(entities).unionByName(subclass_edges(entities))
-               .join(closure.select(F.col("numeric_id").alias("parent")), "parent", "left_semi")
+               .join(classes, "parent", "left_semi")
                .select(F.col("child").alias("numeric_id")))
     return members.unionByName(closure.select("numeric_id")).distinct()
 

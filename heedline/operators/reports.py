@@ -279,3 +279,16 @@ def hourly_profile(hourly: DataFrame) -> DataFrame:
     total = F.sum("views").over(Window.partitionBy("language_name", "is_weekend"))
     return per.select("language_name", "hour", "is_weekend", "views",
                       F.round(safe_div("views", total), 5).alias("share"))
+
+
+def page_type_mix(base: DataFrame) -> DataFrame:
+    """Per day and language, views by page type and their share of the day's views in that language.
+
+    Shows wikis whose traffic is mostly sister projects or namespace pages
+    rather than articles.  The totals come from an aggregate of the (small)
+    grouped rows, not from a window over raw rows.
+    """
+    per = base.groupBy("date_id", "language_name", "page_type").agg(F.sum("daily_views").alias("views"))
+    total = F.sum("views").over(Window.partitionBy("date_id", "language_name"))
+    return per.select("date_id", "language_name", "page_type", "views",
+                      F.round(safe_div("views", total), 5).alias("share"))

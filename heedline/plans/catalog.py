@@ -276,6 +276,11 @@ def language_spread_timeline(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
     return reports.language_spread_timeline(AttentionPipeline(spark, root).daily(as_of, days))
 
 
+def page_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Views by page type per day and language, with shares."""
+    return reports.page_type_mix(_base(spark, root))
+
+
 def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
     """Views per language by hour of day, weekdays against weekends."""
     return reports.hourly_profile(AttentionPipeline(spark, root).hourly())
