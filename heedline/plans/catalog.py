@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heedline.operators import approx, audit, checks, graph, incremental, joblog, reports, resolve, rollup, series
+from heedline.operators import (approx, audit, checks, graph, incremental, joblog, pageviews, reports, resolve,
+                                rollup, series)
 from heedline.operators import entities as ent
 from heedline.plans import jobs as scheduled
 from heedline.plans.pipeline import DEFAULT_LOADED_AT, AttentionPipeline, write_table
@@ -316,14 +318,30 @@ def structural_matched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def data_test_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Violation counts of the five data tests over one build."""
-    return checks.run_suite(spark, {
-        "classification_conservation": lambda: classification_conservation(spark, root),
-        "resolution_conservation": lambda: resolution_conservation(spark, root),
-        "rollup_conservation": lambda: rollup_conservation(spark, root),
-        "share_sums": lambda: share_sums(spark, root),
-        "structural_matched": lambda: structural_matched(spark, root),
-    })
+    """Violation counts of the five data tests over one build.
+
+    The build's cleaned rows and fact are computed once and kept (memory,
+    spilling to disk) for all five tests; each test still runs on its own,
+    so one failing test never stops the others.
+    """
+    p = AttentionPipeline(spark, root)
+    clean = p.clean().persist(StorageLevel.MEMORY_AND_DISK)
+    classified = pageviews.classify_pageviews(clean, p.rules, p.namespaces)
+    fact = pageviews.pageview_fact(pageviews.canonicalize_titles(classified)).persist(StorageLevel.MEMORY_AND_DISK)
+    base = _base(spark, root)
+    cross = series.cross_language_propagation(base)
+    try:
+        return checks.run_suite(spark, {
+            "classification_conservation": lambda: checks.classification_conservation(clean, classified),
+            "resolution_conservation": lambda: checks.resolution_conservation(fact, p.bridge()),
+            "rollup_conservation": lambda: checks.rollup_conservation(
+                checks.resolved_view_total(fact, p.bridge()), base),
+            "share_sums": lambda: checks.share_sums(cross),
+            "structural_matched": lambda: checks.structural_matched(base),
+        })
+    finally:
+        fact.unpersist()
+        clean.unpersist()
 
 
 def column_tests(spark: SparkSession, root: str) -> DataFrame:
