@@ -50,10 +50,12 @@ def same_rows(a: list, b: list, rel: float = 1e-9, abs_tol: float = 1e-9) -> tup
     return True, ""
 
 
-def duckdb_rows(root: str, sql: str) -> list:
+def duckdb_rows(root: str, sql: str, *setup: str) -> list:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for f in os.listdir(root):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{root}/{f}')")
+    for statement in setup:
+        con.execute(statement)
     return con.execute(sql).fetchall()
