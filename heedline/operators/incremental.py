@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +43,7 @@ def stored_max_hour(spark: SparkSession, path: str):
     """Newest datehour of the stored fact, or None when the table is empty or absent."""
     try:
         stored = spark.read.parquet(path)
-    except Exception:  # the first load has no table yet
+    except AnalysisException:  # the first load has no table yet
         return None
     newest_day = stored.agg(F.max("day")).first()[0]
     if newest_day is None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ def _snapshot_paths(spark: SparkSession, root: str, out: str, loaded_at) -> dict
     try:
         for p in paths.values():
             spark.read.parquet(p).schema
-    except Exception:  # missing tables are prepared first
+    except AnalysisException:  # missing tables are prepared first
         paths = prepare_entity_tables(spark, root, loaded_at, f"{out}/entity_snapshot")
     return paths
 

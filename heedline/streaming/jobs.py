@@ -15,6 +15,7 @@ commits each batch exactly once.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,12 +47,12 @@ def merged(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataF
         snaps = spark.read.parquet(f"{out}/snapshot")
         newest = snaps.agg(F.max("upto")).first()[0]
         parts.append(snaps.where(F.col("upto") == newest).drop("upto"))
-    except Exception:  # no snapshot yet
+    except AnalysisException:  # no snapshot yet
         newest = -1
     try:
         log = spark.read.parquet(f"{out}/log").where(F.col("batch_id") > newest).drop("batch_id")
         parts.append(log)
-    except Exception:  # no batch yet
+    except AnalysisException:  # no batch yet
         pass
     if not parts:
         return spark.createDataFrame([], schema)
