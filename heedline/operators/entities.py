@@ -93,6 +93,17 @@ def type_labels(dimension: DataFrame) -> DataFrame:
     return used.join(labels, "type_id")
 
 
+def lowest_id_bridge(bridge: DataFrame) -> DataFrame:
+    """One bridge row per (wiki code, title): the lowest entity number wins.
+
+    An alternative to counting a page once per linked item.
+    """
+    return (bridge.groupBy("wiki_code", "title")
+            .agg(F.min("numeric_id").alias("numeric_id"),
+                 F.min_by("site", "numeric_id").alias("site"), F.min_by("title_raw", "numeric_id").alias("title_raw"))
+            .select("numeric_id", "wiki_code", "site", "title_raw", "title"))
+
+
 def entity_side(bridge: DataFrame, dimension: DataFrame) -> DataFrame:
     """The bridge with each entity's label, type label and structural flag pre-joined.
 

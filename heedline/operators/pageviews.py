@@ -39,7 +39,7 @@ def clean_pageviews(pv: DataFrame) -> DataFrame:
     return pv.where(is_page_request())
 
 
-def rule_page_types(rules: DataFrame, wiki: str = "wiki"):
+def rule_page_types(rules: DataFrame, wiki: str = "wiki", longest_first: bool = False):
     """An array column of the page types of every rule whose LIKE pattern matches the wiki.
 
     The rule table is a small seed; it is inlined as literal LIKE patterns so
@@ -48,20 +48,27 @@ def rule_page_types(rules: DataFrame, wiki: str = "wiki"):
     """
     rows = collect_bounded(rules.select("pattern", "page_type").where(F.col("pattern").isNotNull()),
                            MAX_RULES, "project rule table")
+    if longest_first:
+        rows = sorted(rows, key=lambda r: -len(r["pattern"]))
     hits = [F.when(F.col(wiki).like(r["pattern"]), F.lit(r["page_type"])) for r in rows]
     if not hits:
         return F.array().cast("array<string>")
     return F.filter(F.array(*hits), lambda x: x.isNotNull())
 
 
-def classify_projects(pv: DataFrame, rules: DataFrame) -> DataFrame:
+def classify_projects(pv: DataFrame, rules: DataFrame, policy: str = "every") -> DataFrame:
     """Add ``page_type`` from the project rules.
 
-    Every matching rule yields one row (a code matching two rules is
-    duplicated, as the data test on conservation reports); no match gives
-    ``article``.
+    With ``policy="every"`` every matching rule yields one row (a code
+    matching two rules is duplicated, as the conservation test reports);
+    ``policy="longest"`` keeps only the rule with the longest pattern (ties:
+    the first listed).  No match gives ``article``.
     """
-    types = rule_page_types(rules)
+    if policy not in ("every", "longest"):
+        raise ValueError("policy must be 'every' or 'longest'")
+    types = rule_page_types(rules, longest_first=policy == "longest")
+    if policy == "longest":
+        types = F.slice(types, 1, 1)
     return (pv.withColumn("_types", types)
               .withColumn("page_type", F.explode(F.when(F.size("_types") > 0, F.col("_types"))
                                                    .otherwise(F.array(F.lit(DEFAULT_PAGE_TYPE)))))
@@ -97,9 +104,10 @@ def classify_namespaces(pv: DataFrame, namespaces: DataFrame) -> DataFrame:
     )
 
 
-def classify_pageviews(clean: DataFrame, rules: DataFrame, namespaces: DataFrame) -> DataFrame:
+def classify_pageviews(clean: DataFrame, rules: DataFrame, namespaces: DataFrame,
+                       policy: str = "every") -> DataFrame:
     """Project type, title prefix and namespace override for each cleaned row."""
-    return classify_namespaces(classify_projects(clean, rules), namespaces)
+    return classify_namespaces(classify_projects(clean, rules, policy), namespaces)
 
 
 def canonicalize_titles(classified: DataFrame) -> DataFrame:

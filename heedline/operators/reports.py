@@ -57,12 +57,22 @@ def attention_by_medium(base: DataFrame) -> DataFrame:
     return _with_total_share(by).select("is_mobile", "views", "share")
 
 
-def top_entities(base: DataFrame, k: int = 20) -> DataFrame:
-    """The k most viewed entities over the window."""
-    per = (entity_rows(base).groupBy("analysis_key")
-           .agg(F.sum("daily_views").alias("views"), F.max("entity_label").alias("entity_label")))
-    return _ranked(per, k, [F.desc_nulls_last("views"), F.asc("analysis_key")]) \
-        .select("rank", "analysis_key", "entity_label", "views")
+def top_entities(base: DataFrame, k: int = 20, per: list[str] | None = None) -> DataFrame:
+    """The k most viewed entities over the window, overall or within each group of ``per`` columns.
+
+    Per-group rankings filter ``row_number() <= k``, which Spark plans as a
+    window group limit: each task keeps only its k best rows per group before
+    the shuffle, so a group holding most entities is not sorted in one task.
+    """
+    per = list(per or [])
+    rows = (entity_rows(base).groupBy(*per, "analysis_key")
+            .agg(F.sum("daily_views").alias("views"), F.max("entity_label").alias("entity_label")))
+    order = [F.desc_nulls_last("views"), F.asc("analysis_key")]
+    if not per:
+        return _ranked(rows, k, order).select("rank", "analysis_key", "entity_label", "views")
+    w = Window.partitionBy(*per).orderBy(*order)
+    return (rows.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+            .select(*per, "rank", "analysis_key", "entity_label", "views"))
 
 
 def top_entity_types(base: DataFrame, k: int = 10) -> DataFrame:

@@ -82,3 +82,12 @@ def scan_pageviews(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: in
 def read_pageviews(spark: SparkSession, root: str) -> DataFrame:
     """The whole hourly views table (four source columns)."""
     return read_table(spark, root, "pageviews_hourly").select("wiki", "title", "views", "datehour")
+
+
+def read_lookup_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A lookup table kept as CSV with a header row, read with the table's declared schema.
+
+    The CSV reader turns empty fields into NULL; the namespace lookup treats
+    both as "no name", so nothing is lost.
+    """
+    return spark.read.option("header", True).schema(schemas.TABLES[name]).csv(path)

@@ -68,3 +68,18 @@ def test_double_rule_match_breaks_conservation(spark):
     ok = _pv(spark, [("en", "Lake", 7)])
     assert checks.classification_conservation(
         ok, pageviews.classify_pageviews(ok, _rules(spark), _namespaces(spark))).count() == 0
+
+
+def test_longest_rule_policy_keeps_one_row(spark):
+    clean = _pv(spark, [("beta.v", "Lake", 5)])
+    out = pageviews.classify_pageviews(clean, _rules(spark), _namespaces(spark), policy="longest")
+    assert [r["page_type"] for r in out.collect()] == ["portal"]
+
+
+def test_lookup_csv_round_trip(spark):
+    import tempfile
+    from heedline.sources.tables import read_lookup_csv
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/rules"
+    _rules(spark).coalesce(1).write.option("header", True).csv(path)
+    assert sorted(map(tuple, read_lookup_csv(spark, path, "project_rules").collect())) == \
+        sorted(map(tuple, _rules(spark).collect()))

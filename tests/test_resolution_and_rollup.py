@@ -121,3 +121,17 @@ def test_series_with_gap(spark):
     t = {r["date_id"].day: r for r in series.trend_signals(series.attention_growth(base)).collect()}
     assert [t[d]["z_score_3d_views"] for d in (1, 2, 3, 8)] == [None, None, None, None]
     assert t[4]["z_score_3d_views"] == pytest.approx(3.4641, rel=1e-4)
+
+
+def test_top_entities_per_group_and_lowest_id_bridge(spark):
+    from heedline.operators import reports
+    daily = _daily(spark, [("E:1", "English", 600, True, False, "one"), ("E:2", "English", 900, True, False, "two"),
+                           ("E:3", "English", 50, True, False, "three"), ("E:1", "French", 400, True, False, "one"),
+                           ("E:9", "French", 400, True, True, "nine")])
+    got = sorted(tuple(r) for r in reports.top_entities(daily, 2, per=["language_name"]).collect())
+    assert got == [("English", 1, "E:2", "two", 900), ("English", 2, "E:1", "one", 600),
+                   ("French", 1, "E:1", "one", 400)]
+    ents = spark.createDataFrame([_entity("Q4", 4, sitelinks=[("enwiki", "Twin", "Twin")]),
+                                  _entity("Q5", 5, sitelinks=[("enwiki", "Twin", "Twin")])], schemas.ENTITIES)
+    rows = ent.lowest_id_bridge(ent.sitelink_bridge(ents)).collect()
+    assert [(r["numeric_id"], r["wiki_code"], r["title"]) for r in rows] == [(4, "en", "Twin")]
