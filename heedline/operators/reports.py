@@ -83,8 +83,19 @@ def top_entity_types(base: DataFrame, k: int = 10) -> DataFrame:
         .select("rank", "entity_type_label", "entities", "views")
 
 
+# Rounded scores and shares are summed as exact decimals and only then turned
+# into doubles, so a result never depends on the order in which a shuffle
+# delivers the rows.
+_EXACT = "decimal(38,10)"
+
+
+def _exact_sum(c):
+    return F.sum(c.cast(_EXACT)).cast("double")
+
+
 def _weighted_score(df: DataFrame, score: str, out: str, label: str | None) -> DataFrame:
-    aggs = [F.sum(F.col(score) * F.col("daily_views")).alias("_sw"), F.sum("daily_views").alias("_w")]
+    aggs = [_exact_sum(F.col(score).cast(_EXACT) * F.col("daily_views")).alias("_sw"),
+            F.sum("daily_views").alias("_w")]
     if label:
         aggs.append(F.max(label).alias(label))
     per = df.where(F.col(score).isNotNull()).groupBy("analysis_key").agg(*aggs)
@@ -125,7 +136,7 @@ def attention_anomalies(trends: DataFrame, z: float = 3.0) -> DataFrame:
 def _star_inputs(cross: DataFrame) -> DataFrame:
     return (entity_rows(cross).groupBy("analysis_key")
             .agg(F.max("entity_label").alias("entity_label"),
-                 F.avg("attention_share").alias("mean_share"),
+                 safe_div(_exact_sum(F.col("attention_share")), F.count("attention_share")).alias("mean_share"),
                  F.max("attention_share").alias("max_share"),
                  F.avg("concurrent_language_count").alias("mean_coverage")))
 
