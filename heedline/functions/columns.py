@@ -6,7 +6,7 @@ whole-stage code generation; there are no Python UDFs on the hot path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -46,15 +46,7 @@ def after_first_colon(title: str | Column = "title") -> Column:
     return F.call_function("substr", t, F.instr(t, ":") + F.lit(1))
 
 
-def round_to(c: str | Column, places: int) -> Column:
-    """Round half away from zero to ``places`` decimals."""
-    return F.round(col(c), places)
-
 
 def hour_key(ts: str | Column = "datehour") -> Column:
     """The ``yyyyMMddHH`` key of an hour."""
     return F.date_format(col(ts), "yyyyMMddHH")
-
-
-def with_cols(df: DataFrame, **cols: Column) -> DataFrame:
-    return df.withColumns(cols)

@@ -52,11 +52,6 @@ def sitelink_bridge(items: DataFrame) -> DataFrame:
                     F.col("s.encoded").alias("title")))
 
 
-def first_type_id():
-    """First ``instance_of`` id, else the first ``subclass_of`` id."""
-    return F.coalesce(F.get("instance_of", 0).getField("numeric_id"),
-                      F.get("subclass_of", 0).getField("numeric_id"))
-
 
 def entity_dimension(items: DataFrame, structural: DataFrame) -> DataFrame:
     """One row per item: label by language fallback, first type, its source, structural flag.

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from heedline.sources.tables import as_utc, ts_lit
 
-FACT_KEY = ["pageview_id", "page_type"]
 STORED_FACT_COLUMNS = ["pageview_id", "page_type", "wiki", "title", "datehour", "views"]
 
 

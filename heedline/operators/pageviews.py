@@ -8,8 +8,6 @@ scanned once and never shuffled here.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,7 +136,3 @@ def pageview_fact(canonical: DataFrame) -> DataFrame:
 def build_fact(pv: DataFrame, rules: DataFrame, namespaces: DataFrame) -> DataFrame:
     """Raw window rows to fact rows: clean, classify, canonicalise, id."""
     return pageview_fact(canonicalize_titles(classify_pageviews(clean_pageviews(pv), rules, namespaces)))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

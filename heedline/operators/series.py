@@ -101,9 +101,6 @@ def semantic_trends(signals: DataFrame, extra_columns: list[str] | tuple = ()) -
                           *extra_columns)
 
 
-CROSS_LANGUAGE_COLUMNS = ["date_id", "analysis_key", "entity_label", "page_type", "language_name", "is_mobile",
-                          "is_matched", "is_structural_entity", "daily_views", "concurrent_language_count",
-                          "attention_share"]
 
 
 def cross_language_propagation(base: DataFrame) -> DataFrame:
@@ -126,8 +123,6 @@ def cross_language_propagation(base: DataFrame) -> DataFrame:
         F.round(safe_div("daily_views", "_lang_total"), 5).alias("attention_share"))
 
 
-UNMATCHED_COLUMNS = ["date_id", "analysis_key", "title", "page_type", "language_name", "is_mobile", "daily_views",
-                     "smoothed_trend_score"]
 
 
 def unmatched_attention(growth: DataFrame, full_title: bool = False) -> DataFrame:

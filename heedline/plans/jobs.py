@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heedline.operators import incremental, joblog, pageviews, resolve, rollup, series
-from heedline.operators import entities as ent
 from heedline.plans.pipeline import DEFAULT_LOADED_AT, prepare_entity_tables, write_table
 from heedline.session import ensure_utc
 from heedline.sources.payloads import language_dimension, namespace_dimension, payload_problems

@@ -14,9 +14,7 @@ tables instead of walking the graph again.
 
 from __future__ import annotations
 
-import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from heedline.operators import entities as ent
 from heedline.operators import graph, pageviews, resolve, rollup, series
@@ -168,10 +166,3 @@ class AttentionPipeline:
     def growth(self, base: DataFrame) -> DataFrame:
         return series.attention_growth(base)
 
-
-def day_bounds(start, end) -> tuple[dt.datetime, dt.datetime]:
-    return as_utc(start), as_utc(end)
-
-
-def literal_date(d) -> F.Column:
-    return F.lit(as_utc(d).date())

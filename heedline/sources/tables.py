@@ -79,10 +79,6 @@ def scan_pageviews(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: in
     return spread(out.select("wiki", "title", "views", "datehour"))
 
 
-def read_pageviews(spark: SparkSession, root: str) -> DataFrame:
-    """The whole hourly views table (four source columns)."""
-    return read_table(spark, root, "pageviews_hourly").select("wiki", "title", "views", "datehour")
-
 
 def read_lookup_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A lookup table kept as CSV with a header row, read with the table's declared schema.

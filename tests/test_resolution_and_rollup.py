@@ -135,3 +135,18 @@ def test_top_entities_per_group_and_lowest_id_bridge(spark):
                                   _entity("Q5", 5, sitelinks=[("enwiki", "Twin", "Twin")])], schemas.ENTITIES)
     rows = ent.lowest_id_bridge(ent.sitelink_bridge(ents)).collect()
     assert [(r["numeric_id"], r["wiki_code"], r["title"]) for r in rows] == [(4, "en", "Twin")]
+
+
+def test_hour_dimension_spine_and_calendar_columns(spark):
+    spine = resolve.hour_dimension(spark)
+    assert spine.count() == 17497
+    row = spine.where(F.col("date_id") == "2026042510").first()
+    assert (row["year"], row["month"], row["day"], row["hour"], row["day_of_week"], row["is_weekend"],
+            row["day_name"], row["month_name"]) == (2026, 4, 25, 10, 7, True, "Saturday", "April")
+    hours = spark.createDataFrame([(dt.datetime(2026, 4, 25, 10, tzinfo=dt.timezone.utc),),
+                                   (dt.datetime(2024, 1, 1, 3, tzinfo=dt.timezone.utc),)], "datehour TIMESTAMP")
+    computed = resolve.attach_calendar(hours)
+    joined = hours.join(spine.drop("day_of_week", "is_weekend", "month_name"), "datehour", "left")
+    cols = ["datehour", "year", "month", "day", "hour", "day_name", "date_id"]
+    assert sorted(map(tuple, computed.select(*cols).collect()), key=repr) == \
+        sorted(map(tuple, joined.select(*cols).collect()), key=repr)
