@@ -196,11 +196,15 @@ def overall_samples(costs: DataFrame) -> DataFrame:
 
 def total_cost(costs: DataFrame, attributed: DataFrame, usd_per_tb: float = USD_PER_TB,
                free_tb: float = FREE_TB) -> DataFrame:
-    """Daily spend: highest overall charge plus the headline scan cost of successful jobs."""
+    """Daily spend: highest overall charge plus the headline scan cost of successful jobs.
+
+    A day appears when it has an overall sample or any attributed job (a day
+    whose jobs all failed has a scan cost of 0).
+    """
     charges = overall_samples(costs).groupBy(F.to_date("ts").alias("day")).agg(
         F.max("estimated_usd").alias("max_charge_usd"))
-    scans = (attributed.where(F.col("status") == "SUCCESS")
-             .groupBy(F.to_date("creation_time").alias("day")).agg(F.sum("gb_billed").alias("_gb")))
+    scans = (attributed.groupBy(F.to_date("creation_time").alias("day"))
+             .agg(F.sum(F.when(F.col("status") == "SUCCESS", F.col("gb_billed"))).alias("_gb")))
     days = charges.join(scans, "day", "full")
     sc = F.coalesce(headline_cost(F.col("_gb"), usd_per_tb, free_tb), F.lit(0.0))
     return days.select("day", F.round("max_charge_usd", 4).alias("max_charge_usd"),

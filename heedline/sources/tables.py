@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heedline.session import ensure_utc
 from heedline.sources import schemas
 
 DEFAULT_AS_OF = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
@@ -21,7 +22,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read one input table with its declared schema, optionally only some columns."""
+    """Read one input table with its declared schema, optionally only some columns.
+
+    Days, hours and text timestamps of the pipeline are UTC, so the session
+    time zone is pinned to UTC on first read.
+    """
+    ensure_utc(spark)
     df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
     return df.select(*columns) if columns else df
 
@@ -73,6 +79,7 @@ def scan_pageviews(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: in
     The current day (on or after ``as_of``) is excluded; rows are returned
     unchanged, repeats and NULLs included.
     """
+    ensure_utc(spark)
     as_of = as_utc(as_of)
     df = spark.read.schema(schemas.PAGEVIEWS).parquet(table_path(root, "pageviews_hourly"))
     out = window_filter(df, as_of - dt.timedelta(days=days), as_of)

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heedline.session import ensure_utc
 from heedline.sources import schemas
 from heedline.sources.tables import table_path
 
@@ -22,6 +23,7 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     A table stored as a single file is streamed by watching its folder with
     a file-name filter.
     """
+    ensure_utc(spark)
     path = table_path(root, name)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
