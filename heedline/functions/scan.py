@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _ranges(df: DataFrame, order_cols: list[str]) -> DataFrame:
@@ -56,3 +57,62 @@ def previous_running_max(df: DataFrame, order_cols: list[str], value: str, out:
             .select("_pid", "_off"))
     joined = local.join(F.broadcast(tops), "_pid")
     return joined.withColumn(out, F.greatest(F.col(out), F.col("_off"))).drop("_pid", "_off")
+
+
+def previous_max_in_file_order(df: DataFrame, value: str, out: str, max_broadcast_runs: int = 1_000_000) -> DataFrame:
+    """Add ``out``: the largest ``value`` among rows earlier in file order (``_file``, then ``_row``).
+
+    No row is shuffled.  Each task already reads contiguous runs of rows of
+    a file in order, so the running maximum inside a run is computed on the
+    scan itself (Arrow batches, pandas ``cummax``).  One summary row per run
+    (its maximum) then gets the maximum of all earlier runs by the
+    range-partitioned scan above, and those run prefixes (a table with one
+    row per file split, broadcast when its checked size allows) are combined
+    with each row's in-run value.  Reading a split is deterministic, so the
+    two passes over the scan agree.
+    """
+    vtype = df.schema[value].dataType
+    schema = T.StructType(list(df.schema.fields) + [
+        T.StructField("_local", vtype), T.StructField("_run_file", T.StringType()),
+        T.StructField("_run_start", T.LongType())])
+
+    def runs(batches):
+        carry_file, carry_row, carry_start, carry_max = None, None, None, None
+        for b in batches:
+            if b.empty:
+                continue
+            files, rows = b["_file"], b["_row"].astype("int64")
+            new_run = (files != files.shift(1)) | (rows != rows.shift(1) + 1)
+            first_continues = (carry_file is not None and files.iloc[0] == carry_file
+                               and int(rows.iloc[0]) == carry_row + 1)
+            new_run.iloc[0] = not first_continues
+            run_id = new_run.cumsum()
+            start = rows.where(new_run).ffill()
+            if first_continues:
+                start = start.fillna(carry_start)
+            local = b[value].groupby(run_id).cummax().groupby(run_id).shift(1)
+            if first_continues:
+                head = run_id == run_id.iloc[0]
+                local = local.where(~head | (local > carry_max), carry_max) if carry_max is not None else local
+            o = b.copy()
+            o["_local"] = local
+            o["_run_file"] = files
+            o["_run_start"] = start.astype("int64")
+            last = run_id == run_id.iloc[-1]
+            tail_max = b[value][last].max()
+            if first_continues and run_id.iloc[-1] == run_id.iloc[0] and carry_max is not None:
+                tail_max = max(tail_max, carry_max)
+            carry_file, carry_row = files.iloc[-1], int(rows.iloc[-1])
+            carry_start, carry_max = int(o["_run_start"].iloc[-1]), tail_max
+            yield o
+
+    tagged = df.mapInPandas(runs, schema)
+    summary = tagged.groupBy("_run_file", "_run_start").agg(F.max(value).alias("_run_max"))
+    prefix = previous_running_max(summary, ["_run_file", "_run_start"], "_run_max", "_before") \
+        .select("_run_file", "_run_start", "_before")
+    n = prefix.limit(max_broadcast_runs + 1).count()
+    if n <= max_broadcast_runs:
+        prefix = F.broadcast(prefix)
+    joined = tagged.join(prefix, ["_run_file", "_run_start"], "left")
+    return (joined.withColumn(out, F.greatest(F.col("_local"), F.col("_before")))
+            .drop("_local", "_run_file", "_run_start", "_before"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heedline.functions.columns import base_wiki, safe_div, wiki_code_of_site
-from heedline.functions.scan import previous_running_max
+from heedline.functions.scan import previous_max_in_file_order
 from heedline.operators.entities import items_only
 from heedline.operators.pageviews import rule_page_types
 
@@ -48,11 +48,11 @@ def late_pageview_audit(raw_in_file_order: DataFrame, tolerance_hours: int = 1)
     """Per day, rows arriving after a row more than ``tolerance_hours`` newer had been seen.
 
     ``raw_in_file_order`` carries ``_file`` and ``_row`` giving each row's
-    position.  The newest hour seen before each row is a distributed running
-    maximum over that order.
+    position.  The newest hour seen before each row is a running maximum in
+    that order, computed on the scan without shuffling the rows.
     """
-    scanned = previous_running_max(raw_in_file_order.select("_file", "_row", "datehour", "views"),
-                                   ["_file", "_row"], "datehour", "_seen")
+    scanned = previous_max_in_file_order(raw_in_file_order.select("_file", "_row", "datehour", "views"),
+                                         "datehour", "_seen")
     lag_h = (F.unix_micros("_seen") - F.unix_micros("datehour")) / F.lit(3_600_000_000)
     late = scanned.where(F.col("_seen") > F.col("datehour") + F.expr(f"INTERVAL {tolerance_hours} HOURS"))
     return (late.groupBy(F.to_date("datehour").alias("date"))

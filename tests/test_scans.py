@@ -43,3 +43,40 @@ def test_approx_distinct_within_bounds(spark):
     assert abs(est[1] - exact[1]) <= 1
     for d in (2, 3):
         assert abs(est[d] - exact[d]) <= 0.05 * exact[d]
+
+
+def test_file_order_running_max_over_many_splits(spark):
+    import os
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from heedline.functions.scan import previous_max_in_file_order
+    from heedline.operators.audit import with_file_position
+    from heedline.sources import schemas
+
+    rnd = random.Random(11)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{root}/t")
+    expected = {}
+    best = None
+    for f in range(3):
+        hours = [dt.datetime(2026, 4, 1) + dt.timedelta(hours=rnd.randint(0, 500)) for _ in range(3000)]
+        table = pa.table({"wiki": ["en"] * 3000, "title": [f"p{i}" for i in range(3000)],
+                          "views": list(range(3000)), "datehour": pa.array(hours, pa.timestamp("us", tz="UTC"))})
+        pq.write_table(table, f"{root}/t/part-{f}.parquet", row_group_size=200)
+        for i, h in enumerate(hours):
+            expected[(f, i)] = best
+            best = h if best is None or h > best else best
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        df = with_file_position(spark.read.schema(schemas.PAGEVIEWS).parquet(f"{root}/t"))
+        out = previous_max_in_file_order(df.select("_file", "_row", "datehour"), "datehour", "m")
+        got = {(int(r["_file"].rsplit("-", 1)[1].split(".")[0]), r["_row"]): r["m"] for r in out.collect()}
+        splits = df.rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert splits > 3
+    assert got == expected
