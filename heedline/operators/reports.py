@@ -313,3 +313,23 @@ def page_type_mix(base: DataFrame) -> DataFrame:
     total = F.sum("views").over(Window.partitionBy("date_id", "language_name"))
     return per.select("date_id", "language_name", "page_type", "views",
                       F.round(safe_div("views", total), 5).alias("share"))
+
+
+def resolution_gap_by_wiki(fact: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Per wiki code, the pages and views that no sitelink resolves, largest gaps first.
+
+    Points at the wikis where sitelink coverage is missing.  Pages are summed
+    once per (wiki, title) before the join with the distinct bridge keys.
+    """
+    from heedline.functions.columns import base_wiki
+    pages = fact.groupBy("wiki", "title").agg(F.sum("views").alias("views"))
+    keys = bridge.select(F.col("wiki_code").alias("_bw"), F.col("title").alias("_bt")).distinct() \
+        .withColumn("_hit", F.lit(True))
+    flagged = pages.join(keys, (base_wiki("wiki") == F.col("_bw")) & (F.col("title") == F.col("_bt")), "left")
+    miss = F.col("_hit").isNull()
+    per = flagged.groupBy("wiki").agg(
+        F.count("*").alias("pages"), F.count(F.when(miss, 1)).alias("unresolved_pages"),
+        F.sum("views").alias("views"),
+        F.coalesce(F.sum(F.when(miss, F.col("views"))), F.lit(0)).alias("unresolved_views"))
+    return per.select("wiki", "pages", "unresolved_pages", "views", "unresolved_views",
+                      F.round(safe_div("unresolved_views", "views"), 5).alias("unresolved_share"))

@@ -278,6 +278,12 @@ def language_spread_timeline(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
     return reports.language_spread_timeline(AttentionPipeline(spark, root).daily(as_of, days))
 
 
+def resolution_gap_by_wiki(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 10) -> DataFrame:
+    """Unresolved pages and views per wiki code."""
+    p = AttentionPipeline(spark, root)
+    return reports.resolution_gap_by_wiki(p.fact(as_of, days), p.bridge())
+
+
 def page_type_mix(spark: SparkSession, root: str) -> DataFrame:
     """Views by page type per day and language, with shares."""
     return reports.page_type_mix(_base(spark, root))
