@@ -113,7 +113,7 @@ def attention_base(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: in
 def threshold_sweep(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 10,
                     thresholds=None) -> DataFrame:
     """Share of views and key-days below each candidate long-tail threshold."""
-    return rollup.threshold_sweep(AttentionPipeline(spark, root).daily(as_of, days), spark, thresholds)
+    return rollup.threshold_sweep(AttentionPipeline(spark, root).stored_daily(as_of, days), spark, thresholds)
 
 
 def attention_growth(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 10) -> DataFrame:
@@ -254,12 +254,12 @@ def match_rate(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int =
 def entity_attention_leaderboard(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 10,
                                  k: int = 50) -> DataFrame:
     """Entities drawing the most attention across all languages, before bucketing."""
-    return reports.entity_attention_leaderboard(AttentionPipeline(spark, root).daily(as_of, days), k)
+    return reports.entity_attention_leaderboard(AttentionPipeline(spark, root).stored_daily(as_of, days), k)
 
 
 def structural_traffic_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of matched traffic going to structural pages, per day and language."""
-    return reports.structural_traffic_share(AttentionPipeline(spark, root).daily())
+    return reports.structural_traffic_share(AttentionPipeline(spark, root).stored_daily())
 
 
 def mobile_share_by_language(spark: SparkSession, root: str) -> DataFrame:
@@ -275,7 +275,7 @@ def namespace_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 def language_spread_timeline(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """First day of each language's attention to each entity."""
-    return reports.language_spread_timeline(AttentionPipeline(spark, root).daily(as_of, days))
+    return reports.language_spread_timeline(AttentionPipeline(spark, root).stored_daily(as_of, days))
 
 
 def resolution_gap_by_wiki(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 10) -> DataFrame:

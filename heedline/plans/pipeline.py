@@ -26,8 +26,8 @@ DEFAULT_LOADED_AT = DEFAULT_AS_OF
 # Prepared entity tables per (application, source root, load time) in this
 # process: only folder paths are kept, never data.
 _PREPARED: dict[tuple, dict[str, str]] = {}
-# Stored attention bases per (application, source root, load time, window), likewise.
-_BASES: dict[tuple, str] = {}
+# Stored daily roll-ups and bases per (application, source root, load time, window), likewise.
+_STORED: dict[tuple, str] = {}
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -149,19 +149,33 @@ class AttentionPipeline:
     def hourly(self, as_of=DEFAULT_AS_OF, days: int = 10) -> DataFrame:
         return resolve.hourly_attention(self.fact(as_of, days), self.languages, self.entity_side())
 
+    def stored_daily(self, as_of=DEFAULT_AS_OF, days: int = 10) -> DataFrame:
+        """The daily roll-up written to the store once per session and read back.
+
+        It is far smaller than the hourly fact and feeds the base, the
+        threshold sweep and several reports, so it is materialised once.
+        """
+        tag = f"{as_utc(as_of):%Y%m%d%H}-{days}"
+        key = (self.spark.sparkContext.applicationId, self.root.rstrip("/"), self.loaded_at.isoformat(), "daily", tag)
+        if key not in _STORED:
+            path = store_dir(self.spark, self.root, "daily_attention", tag)
+            write_table(self.daily(as_of, days), path)
+            _STORED[key] = path
+        return self.spark.read.parquet(_STORED[key]).select("date_id", *resolve.GROUP_COLUMNS, "daily_views")
+
     def base(self, as_of=DEFAULT_AS_OF, days: int = 10, threshold: int = rollup.DEFAULT_THRESHOLD) -> DataFrame:
-        return rollup.bucket_long_tail(self.daily(as_of, days), threshold)
+        return rollup.bucket_long_tail(self.stored_daily(as_of, days), threshold)
 
     def stored_base(self, as_of=DEFAULT_AS_OF, days: int = 10,
                     threshold: int = rollup.DEFAULT_THRESHOLD) -> DataFrame:
         """The base written to the store and read back (the marts read it from storage)."""
         tag = f"{as_utc(as_of):%Y%m%d%H}-{days}-{threshold}"
         key = (self.spark.sparkContext.applicationId, self.root.rstrip("/"), self.loaded_at.isoformat(), tag)
-        if key not in _BASES:
+        if key not in _STORED:
             path = store_dir(self.spark, self.root, "attention_base", tag)
             write_table(self.base(as_of, days, threshold), path)
-            _BASES[key] = path
-        return self.spark.read.parquet(_BASES[key]).select(*rollup.BASE_COLUMNS)
+            _STORED[key] = path
+        return self.spark.read.parquet(_STORED[key]).select(*rollup.BASE_COLUMNS)
 
     def growth(self, base: DataFrame) -> DataFrame:
         return series.attention_growth(base)
