@@ -292,11 +292,13 @@ def failure_breakdown(attributed: DataFrame, normalised: DataFrame) -> DataFrame
 def asset_cost_ranking(attributed: DataFrame, usd_per_tb: float = USD_PER_TB) -> DataFrame:
     """Assets ranked by scan volume over the whole history, with cost and share of the total."""
     per = attributed.groupBy("asset").agg(F.count("*").alias("jobs"), F.sum("gb_billed").alias("gb_scanned"))
+    total = F.broadcast(per.agg(F.sum("gb_scanned").alias("_total")).withColumn("_one", F.lit(1)))
+    per = per.withColumn("_one", F.lit(1)).join(total, "_one")
+    # One row per model asset: the ranking window orders a table the size of the model list.
     w = Window.orderBy(F.desc("gb_scanned"), F.asc("asset"))
-    total = F.sum("gb_scanned").over(Window.partitionBy())
     return per.select(F.row_number().over(w).cast("int").alias("rank"), "asset", "jobs", "gb_scanned",
                       F.round(F.col("gb_scanned") / F.lit(1024.0) * F.lit(usd_per_tb), 4).alias("cost_usd"),
-                      F.round(safe_div("gb_scanned", total), 5).alias("cost_share"))
+                      F.round(safe_div("gb_scanned", "_total"), 5).alias("cost_share"))
 
 
 def service_charge_windows(costs: DataFrame, hours: int = 6) -> DataFrame:

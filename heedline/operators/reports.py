@@ -37,9 +37,14 @@ def attention_over_time(base: DataFrame, keys: list[str] | None = None) -> DataF
 
 
 def _with_total_share(df: DataFrame, views: str = "views", places: int = 5) -> DataFrame:
-    """Share of each row's views in the whole (small, already aggregated) frame."""
-    total = F.sum(views).over(Window.partitionBy())
-    return df.withColumn("share", F.round(safe_div(views, total), places))
+    """Share of each row's views in the frame's total.
+
+    The total is a one-row aggregate broadcast to every row, so no window
+    gathers the rows into one partition.
+    """
+    total = F.broadcast(df.agg(F.sum(views).alias("_total")).withColumn("_one", F.lit(1)))
+    return (df.withColumn("_one", F.lit(1)).join(total, "_one")
+            .withColumn("share", F.round(safe_div(views, "_total"), places)).drop("_one", "_total"))
 
 
 def attention_by_language(base: DataFrame, languages: list[str] | None = None) -> DataFrame:
