@@ -221,6 +221,14 @@ def run_success_rate(points: DataFrame) -> DataFrame:
         "rate_pct", F.round(safe_div(F.col("successes") * 100, "runs"), 2))
 
 
+def asset_success_rate(attributed: DataFrame) -> DataFrame:
+    """Per UTC day and model asset: attributed jobs, successful ones and the success percentage."""
+    per = attributed.groupBy(F.to_date("creation_time").alias("day"), "asset").agg(
+        F.count("*").alias("jobs"), F.count_if(F.col("status") == "SUCCESS").alias("successes"))
+    return per.select("day", "asset", "jobs", F.col("successes").cast("bigint").alias("successes"),
+                      F.round(safe_div(F.col("successes") * 100, "jobs"), 2).alias("rate_pct"))
+
+
 def _period_spine(spark: SparkSession, start, end, unit_hours: int) -> DataFrame:
     s, e = as_utc(start), as_utc(end)
     n = int((e - s).total_seconds() // (unit_hours * 3600))

@@ -524,6 +524,11 @@ def run_success_rate(spark: SparkSession, root: str) -> DataFrame:
     return joblog.run_success_rate(run_metrics(spark, root))
 
 
+def asset_success_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Percentage of successful attributed jobs per day and model asset."""
+    return joblog.asset_success_rate(_attributed(spark, root))
+
+
 def alarm_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """The four operational alarms over April 2026."""
     return joblog.evaluate_alarms(spark, run_metrics(spark, root), job_metrics(spark, root))
