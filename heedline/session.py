@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -40,8 +42,9 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    Raises if the session has none: iterative jobs cut lineage there and jobs
-    keep their stored tables under it, so it must be a shared file system.
+    Iterative jobs cut lineage there and jobs keep their stored tables under it,
+    so it must be a folder that all machines share.  If none is set, a local
+    session gets a new temporary folder, and a cluster session an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +54,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if re.match(r"local(\[|$)", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="heedline-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
 
 
