@@ -2,9 +2,10 @@
 
 Tasks hash the windows of their documents and send the hashes, packed into one
 binary per hash range, to the tasks that own the ranges.  Those send back the
-places whose hash came from elsewhere, too.  A hash that a task has several
-times is settled there and sent once, so the commonest window of a corpus
-reaches its owner once per chunk of documents, not once per occurrence.
+places whose hash came from elsewhere, too, packed by ranges of documents.  A
+hash that a task has several times is settled there and sent once, so the
+commonest window of a corpus reaches its owner once per chunk of documents, not
+once per occurrence.
 """
 
 from __future__ import annotations
@@ -14,21 +15,36 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK = 1 << 20           # tokens hashed at once
-RANGE_BYTES = 16_000_000  # text whose windows one hash range holds, about
+CHUNK = 1 << 18           # tokens hashed at once
+RANGE_BYTES = 8_000_000   # text whose windows one hash range holds, about
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Places(NamedTuple):
-    """Hashed windows in the order of their documents; ``anchor`` marks those that others may be matched with."""
+class Found(NamedTuple):
+    """Places in documents, each with a small number that says something about it."""
 
     doc: np.ndarray
     place: np.ndarray
+    note: np.ndarray
+
+    def at(self, index: np.ndarray) -> Found:
+        return Found(*(part[index] for part in self))
+
+
+class Question(NamedTuple):
+    """What a chunk of documents settles itself, and what it asks the owners of ``key`` (64 bits) about.
+
+    ``data`` is what an owner needs to answer, one element for each place asked about.
+    """
+
+    settled: Found
+    asked: Found
     key: np.ndarray
-    anchor: np.ndarray
+    data: np.ndarray
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -76,94 +92,130 @@ def within(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(steps)[:n] > 0
 
 
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal values begin, and how long they are."""
+    first = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))[:len(values)])
+    return first, np.diff(np.append(first, len(values)))
+
+
 def _packed(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), "zstd", asbytes=True) if len(values) else b""
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, n * np.dtype(kind).itemsize, "zstd"), kind) if n else np.empty(0, kind)
+    return np.frombuffer(pa.decompress(data, n * np.dtype(kind).itemsize, "zstd"), kind)
+
+
+def _messages(found: Found, to: np.ndarray, data: np.ndarray | None = None) -> Iterator[dict]:
+    """One message for each value of ``to``.  Places are sent in order, as differences, which pack well."""
+    order = np.lexsort((found.place, found.doc, to))
+    for first, n in zip(*runs(to[order])):
+        here = order[first:first + n]
+        doc, place, note = found.at(here)
+        steps = np.where(np.diff(doc, prepend=doc[0] - 1) != 0, place, np.diff(place, prepend=0))
+        yield {"to": int(to[here[0]]), "n": int(n), "doc": _packed(np.diff(doc, prepend=0)),
+               "place": _packed(steps.astype(np.uint32)), "note": _packed(note.astype(np.uint32)),
+               "data": None if data is None else data[here].tobytes()}
+
+
+def _read(message: dict) -> Found:
+    n = message["n"]
+    doc = np.cumsum(_unpacked(message["doc"], n, np.int64))
+    steps = _unpacked(message["place"], n, np.uint32).astype(np.int64)
+    first, size = runs(doc)
+    total = np.cumsum(steps)
+    return Found(doc, total - np.repeat(total[first] - steps[first], size), _unpacked(message["note"], n, np.uint32))
 
 
-def _message(owner: int, found: Places | None, doc: np.ndarray, place: np.ndarray, kind: type) -> dict:
-    """Places sorted by document are sent as differences, which pack well."""
-    new = np.concatenate(([True], doc[1:] != doc[:-1]))
-    steps = np.where(new, place, np.diff(place, prepend=0)).astype(np.uint32)
-    key = b"" if found is None else (found.key.astype(kind) & ~kind(1) | found.anchor.astype(kind)).tobytes()
-    return {"owner": owner, "n": len(doc), "doc": _packed(np.diff(doc, prepend=0)), "place": _packed(steps), "key": key}
+def _joined(parts: list[Found]) -> Found:
+    return Found(*map(np.concatenate, zip(*parts))) if parts else Found(*(np.empty(0, np.int64),) * 3)
 
 
-def _read(doc: bytes, place: bytes, n: int) -> tuple[np.ndarray, np.ndarray]:
-    doc = np.cumsum(_unpacked(doc, n, np.int64))
-    steps = _unpacked(place, n, np.uint32).astype(np.int64)
-    first = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1])))
-    total = np.cumsum(steps)
-    before = np.repeat(total[first] - steps[first], np.diff(np.append(first, n)))
-    return doc, total - before
+def exchange(texts: DataFrame, ask: Callable[[pa.RecordBatch], Iterator[Question]],
+             answer: Callable[[Found, np.ndarray], Found], kind: np.dtype, ranges: int) -> DataFrame:
+    """(doc_id, places, notes): what chunks settle and what owners answer, gathered for each document, unsorted."""
+    schema = pa.schema([("to", pa.int32()), ("n", pa.int32()), ("doc", pa.binary()), ("place", pa.binary()),
+                        ("note", pa.binary()), ("data", pa.binary())])
+    columns = "to int, n int, doc binary, place binary, note binary, data binary"
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for settled, asked, key, data in ask(batch):
+                owner = ((key >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+                yield pa.RecordBatch.from_pylist([*_messages(asked, owner, data), *_messages(settled, settled.doc % ranges)],
+                                                 schema)
+
+    def decide(table: pa.Table) -> pa.Table:
+        messages = table.to_pylist()
+        questions = [m for m in messages if m["data"] is not None]
+        found = [_read(m) for m in messages if m["data"] is None]  # settled already
+        if questions:
+            data = np.frombuffer(b"".join(m["data"] for m in questions), kind)
+            found.append(answer(_joined([_read(m) for m in questions]), data))
+        found = _joined(found)
+        return pa.Table.from_pylist([*_messages(found, found.doc % ranges)], schema)
+
+    def gather(table: pa.Table) -> pa.Table:
+        found = _joined([_read(m) for m in table.to_pylist()])
+        found = found.at(np.argsort(found.doc, kind="stable"))
+        first, _ = runs(found.doc)
+        edges = pa.array(np.append(first, len(found.doc)), pa.int32())
+        lists = [pa.ListArray.from_arrays(edges, pa.array(part, pa.int32())) for part in (found.place, found.note)]
+        return pa.table([pa.array(found.doc[first], pa.int64()), *lists], ["doc_id", "places", "notes"])
+
+    return (texts.mapInArrow(send, columns).groupBy("to").applyInArrow(decide, columns)
+            .groupBy("to").applyInArrow(gather, "doc_id long, places array<int>, notes array<int>"))
+
+
+def found_elsewhere(texts: DataFrame, windows: Callable[[pa.RecordBatch], Iterator[tuple[Found, np.ndarray]]],
+                    ranges: int, kind: type = np.uint64) -> DataFrame:
+    """(doc_id, places): where documents have a window whose hash occurs at another place, too.
+
+    ``windows`` gives places and their hashes; a note of 1 marks an anchor, and
+    at least one place of those with equal hashes must be one.  With ``kind``
+    uint64, hashes are compared on 63 bits.  With uint32, they are on 31 bits and
+    those of the range, which halves what is sent, and a few places too many
+    come back.
+    """
 
-def found_elsewhere(texts: DataFrame, places: Callable[[pa.RecordBatch], Iterator[Places]], ranges: int,
-                    kind: type = np.uint64) -> DataFrame:
-    """(doc_id, places): where documents have a window that occurs at another place, too, unsorted.
+    def ask(batch: pa.RecordBatch) -> Iterator[Question]:
+        for found, key in windows(batch):
+            order = np.argsort(key, kind="stable")
+            first, size = runs(key[order])
+            one = order[first]
+            anchor = np.maximum.reduceat(found.note[order], first).astype(kind) if len(first) else first.astype(kind)
+            yield Question(found.at(order[np.repeat(size > 1, size)]), found.at(one), key[one],
+                           key[one].astype(kind) & ~kind(1) | anchor)
+
+    def answer(found: Found, data: np.ndarray) -> Found:
+        order = np.argsort(data)  # the lowest bit tells anchors, which come last
+        first, size = runs(data[order] >> kind(1))
+        hit = (size > 1) & (data[order][first + size - 1] & kind(1) > 0)
+        return found.at(order[np.repeat(hit, size)])
+
+    return exchange(texts, ask, answer, kind, ranges).select("doc_id", "places")
 
-    ``places`` hashes the rows of a batch.  With ``kind`` uint64, keys are
-    compared on 63 bits.  With uint32, they are on 31 bits and those of the hash
-    range, which halves what is sent, and a few places too many come back.
-    """
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def join_texts(texts: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+    """Join texts (doc_id, data) with ``other`` on doc_id; ``data``, a binary, is compressed while it is shuffled."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", 1)
         for batch in batches:
-            for found in places(batch):
-                if not len(found.key):
-                    continue
-                order = np.argsort(found.key, kind="stable")
-                key = found.key[order]
-                first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
-                often = np.repeat(np.diff(np.append(first, len(key))) > 1, np.diff(np.append(first, len(key))))
-                anchor = np.logical_or.reduceat(found.anchor[order], first)
-                messages = []
-                if often.any():
-                    here = np.sort(order[often])
-                    messages.append(_message(int(key[0]) % ranges, None, found.doc[here], found.place[here], kind))
-                owner = (key[first] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-                edges = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1], [True])))
-                for a, b in zip(edges, edges[1:]):
-                    back = np.argsort(order[first[a:b]])
-                    here = order[first[a:b]][back]
-                    sent = Places(found.doc[here], found.place[here], found.key[here], anchor[a:b][back])
-                    messages.append(_message(int(owner[a]), sent, sent.doc, sent.place, kind))
-                yield pa.RecordBatch.from_pylist(messages, sent_schema)
-
-    def answer(table: pa.Table) -> pa.Table:
-        columns = [table.column(c).to_pylist() for c in ("doc", "place", "n", "key")]
-        docs, spots, keys = [], [], []
-        settled = []
-        for doc, place, n, key in zip(*columns):
-            doc, place = _read(doc, place, n)
-            if key:
-                docs.append(doc), spots.append(place), keys.append(np.frombuffer(key, kind))
-            else:
-                settled.append((doc, place))
-        if keys:
-            doc, place, key = map(np.concatenate, (docs, spots, keys))
-            order = np.argsort(key)  # the lowest bit tells anchors, which come last
-            same = key[order] >> kind(1)
-            first = np.flatnonzero(np.concatenate(([True], same[1:] != same[:-1])))
-            size = np.diff(np.append(first, len(same)))
-            hit = (size > 1) & (key[order][first + size - 1] & kind(1) > 0)
-            here = order[np.repeat(hit, size)]
-            settled.append((doc[here], place[here]))
-        doc, place = (np.concatenate(part) for part in zip(*settled))
-        order = np.argsort(doc, kind="stable")
-        doc, place = doc[order], place[order]
-        first = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1]))) if len(doc) else np.empty(0, np.int64)
-        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(doc)), pa.int32()), pa.array(place, pa.int32()))
-        return pa.table({"doc_id": pa.array(doc[first], pa.int64()), "places": lists})
-
-    sent_schema = pa.schema([("owner", pa.int32()), ("n", pa.int32()), ("doc", pa.binary()), ("place", pa.binary()),
-                             ("key", pa.binary())])
-    answers = (texts.mapInArrow(ask, "owner int, n int, doc binary, place binary, key binary")
-               .groupBy("owner").applyInArrow(answer, "doc_id long, places array<int>"))
-    return answers.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+            size = pc.binary_length(batch.column("data")).cast(pa.int64())
+            small = pa.array([codec.compress(value.as_buffer(), asbytes=True) for value in batch.column("data")], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), size, small], ["doc_id", "size", "data"])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", 1)
+        for batch in batches:
+            pairs = zip(batch.column("data"), batch.column("size"))
+            data = pa.array([codec.decompress(data.as_buffer(), size.as_py(), asbytes=True) for data, size in pairs], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("data"), "data", data).drop_columns("size")
+
+    packed = texts.select("doc_id", "data").mapInArrow(pack, "doc_id long, size long, data binary")
+    joined = packed.join(other, "doc_id", how)
+    return joined.mapInArrow(unpack, joined.drop("size").schema)
 
 
 def hash_ranges(texts: DataFrame, text: str) -> int:

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heedline.llm.common import SPACES, split_words, whole_text
-from heedline.llm.repeats import Places, document_chunks, found_elsewhere, hash_ranges, window_hashes, within
+from heedline.llm.repeats import Found, document_chunks, found_elsewhere, hash_ranges, join_texts, window_hashes, within
 
 WINDOW_WORDS = 35
 
 
-def _windows(batch: pa.RecordBatch, size: int, block: int, near: bool) -> Iterator[Places]:
+def _windows(batch: pa.RecordBatch, size: int, block: int, near: bool) -> Iterator[tuple[Found, np.ndarray]]:
     """Every window of ``size`` words, each ``block``-th of a document an anchor; or, if ``near``, those with a hit."""
     ids = batch.column("doc_id").to_numpy()
     done = 0
@@ -37,18 +37,22 @@ def _windows(batch: pa.RecordBatch, size: int, block: int, near: bool) -> Iterat
             inside &= within(np.maximum(at - size + block, offsets[hit_doc]), at + 1, len(tokens))
         here = np.flatnonzero(inside)
         anchor = np.ones(len(here), bool) if near else place[here] % block == 0
-        yield Places(ids[done + doc[here]], place[here], window_hashes(tokens.view(np.uint64), size)[here], anchor)
+        yield Found(ids[done + doc[here]], place[here], anchor), window_hashes(tokens.view(np.uint64), size)[here]
         done += len(rows)
 
 
+def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).cast("binary").alias("data"))
+
+
 def repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, places): the words at which windows start that also start elsewhere in the corpus."""
     block = (size + 1) // 2
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text")).where("doc_id is not null")
-    words = F.transform(split_words(F.col("text"), SPACES), lambda word: F.xxhash64(word)).alias("words")
-    ranges = hash_ranges(texts, "text")
+    texts = _texts(docs, doc_id, text).where("doc_id is not null")
+    words = F.transform(split_words(F.col("data").cast("string"), SPACES), lambda word: F.xxhash64(word)).alias("words")
+    ranges = hash_ranges(texts, "data")
     hits = found_elsewhere(texts.select("doc_id", words), lambda batch: _windows(batch, block, block, False), ranges, np.uint32)
-    near = texts.join(hits, "doc_id").select("doc_id", words, "places")
+    near = join_texts(texts, hits).select("doc_id", words, "places")
     return found_elsewhere(near, lambda batch: _windows(batch, size, block, True), ranges)
 
 
@@ -65,8 +69,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, places in zip(batch.column("text"), batch.column("places")):
-                words = text.as_py().encode().split()
+            for text, places in zip(batch.column("data"), batch.column("places")):
+                words = text.as_py().split()
                 kept = words
                 if places.is_valid:
                     starts = places.values.to_numpy()
@@ -78,6 +82,5 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                               pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
                                              ["doc_id", "n_words", "n_removed", "kept"])
 
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text"))
-    return (texts.join(repeated_windows(docs, doc_id, text, size), "doc_id", "left")
+    return (join_texts(_texts(docs, doc_id, text), repeated_windows(docs, doc_id, text, size), "left")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string"))

@@ -24,10 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heedline.llm.common import stored, whole_text
-from heedline.llm.repeats import Places, document_chunks, found_elsewhere, hash_ranges, mixed, window_hashes, within
+from heedline.llm.repeats import (Found, Question, document_chunks, exchange, found_elsewhere, hash_ranges, join_texts, mixed,
+                                  runs, window_hashes, within)
 
 STRING_BYTES = 200
-INITIAL_BYTES = 16
+INITIAL_BYTES = 48
+BUCKETS = np.dtype([("initial", "<u8"), ("refined", "<u8")])
 _LOW = np.uint64(0xFFFFFFFF)
 _FACTOR, _INVERSE = 0xD1342543DE82EF95, pow(0xD1342543DE82EF95, -1, 1 << 64)
 
@@ -47,64 +49,87 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
-def _samples(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, size: int, initial: int) -> dict:
-    """The sampled suffixes of a chunk: which strings each stands for (from first to last start), and its buckets."""
+def _samples(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, size: int,
+             initial: int) -> tuple[Found, np.ndarray]:
+    """The sampled suffixes of a chunk and their buckets, initial and refined.
+
+    A sample's place is the first start of the strings that it stands for, its
+    note the number of further ones.
+    """
     bucket = window_hashes(data.astype(np.uint64), initial)
     ranked = bucket & ~_LOW | np.arange(len(bucket), dtype=np.uint64)
     sample = (_smallest(ranked, size - initial + 1) & _LOW).astype(np.int64)
     doc = np.repeat(np.arange(len(rows)), np.diff(offsets))[:len(sample)]
     starts = np.flatnonzero(np.arange(len(sample)) + size <= offsets[doc + 1])
-    new = np.flatnonzero(np.concatenate(([True], (np.diff(sample[starts]) != 0) | (np.diff(starts) != 1)))[:len(starts)])
-    first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1] if len(new) else starts[:0]
+    new, count = runs(sample[starts])
+    first, more = starts[new], count - 1
     # The buckets within a stretch, weighted by place and added up, tell the stretch.
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(bucket * _powers(_FACTOR, len(bucket))[:-1])))
-    stretch = (total[last + size - initial + 1] - total[first]) * _powers(_INVERSE, len(bucket))[first]
-    stretch = mixed(stretch + (last - first).astype(np.uint64) * np.uint64(_FACTOR))
-    return {"doc": doc[first], "first": first - offsets[doc[first]], "last": last - offsets[doc[first]],
-            "bucket": bucket[sample[first]], "stretch": stretch}
+    stretch = (total[first + more + size - initial + 1] - total[first]) * _powers(_INVERSE, len(bucket))[first]
+    buckets = np.empty(len(first), BUCKETS)
+    buckets["initial"], buckets["refined"] = bucket[sample[first]], mixed(stretch + more.astype(np.uint64) * np.uint64(_FACTOR))
+    return Found(rows.column("doc_id").to_numpy()[doc[first]], first - offsets[doc[first]], more), buckets
 
 
-def sampled_suffixes(texts: DataFrame, size: int, initial: int) -> DataFrame:
-    """(doc_id, first, last, bucket, stretch) for texts (doc_id, data)."""
+def _sorted_out(found: Found, buckets: np.ndarray) -> tuple[Found, np.ndarray]:
+    """Sort samples by their buckets, initial before refined, and settle those that share an initial one.
+
+    Stretches that are equal repeat as a whole.  Where an initial bucket has
+    several, one of each is open: its strings are yet to be compared.  Notes come
+    back doubled, plus 1 for open ones.  The second result has one sample of each
+    initial bucket.
+    """
+    order = np.lexsort((buckets["refined"], buckets["initial"]))
+    buckets = buckets[order]
+    stretch, copies = runs(buckets)
+    first, kinds = runs(buckets["initial"][stretch])
+    whole, opened = found.at(order[np.repeat(copies > 1, copies)]), found.at(order[stretch[np.repeat(kinds > 1, kinds)]])
+    settled = Found(np.append(whole.doc, opened.doc), np.append(whole.place, opened.place),
+                    np.append(whole.note * 2, opened.note * 2 + 1))
+    return settled, order[stretch[first]]
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in document_chunks(batch, "data"):
-                if len(data) >= size:
-                    found = _samples(rows, data, offsets, size, initial)
-                    ids = rows.column("doc_id").to_numpy()[found["doc"]]
-                    yield pa.RecordBatch.from_pydict({
-                        "doc_id": ids, "first": found["first"].astype(np.int32), "last": found["last"].astype(np.int32),
-                        "bucket": found["bucket"].view(np.int64), "stretch": found["stretch"].view(np.int64)})
 
-    return texts.mapInArrow(sample, "doc_id long, first int, last int, bucket long, stretch long")
+def sampled_suffixes(texts: DataFrame, size: int, initial: int, ranges: int) -> DataFrame:
+    """(doc_id, places, notes) for the samples of texts (doc_id, data) that share their initial bucket with others."""
 
+    def ask(batch: pa.RecordBatch) -> Iterator[Question]:
+        for rows, data, offsets in document_chunks(batch, "data"):
+            if len(data) >= size:
+                found, buckets = _samples(rows, data, offsets, size, initial)
+                # Of several stretches in a bucket all are open already, so one will do to tell the other chunks.
+                settled, one = _sorted_out(found, buckets)
+                yield Question(settled, found.at(one), buckets["initial"][one], buckets[one])
 
-def _refined(batch: pa.RecordBatch, size: int) -> Iterator[Places]:
-    """The full-length buckets of the strings that start in the open ranges of each document."""
+    def answer(found: Found, buckets: np.ndarray) -> Found:
+        return _sorted_out(found, buckets)[0]
+
+    return exchange(texts, ask, answer, BUCKETS, ranges)
+
+
+def _refined(batch: pa.RecordBatch, size: int) -> Iterator[tuple[Found, np.ndarray]]:
+    """The full-length buckets of the strings that start in the open stretches of each document."""
     for rows, data, offsets in document_chunks(batch, "data"):
-        ranges = rows.column("ranges")
-        doc = np.repeat(np.arange(len(rows)), np.diff(ranges.offsets.to_numpy()))
-        first, last = (part.to_numpy() + offsets[doc] for part in ranges.flatten().flatten())
-        here = np.flatnonzero(within(first, last + 1, len(data)))
+        places, notes = rows.column("places"), rows.column("notes").flatten().to_numpy()
+        first = places.flatten().to_numpy() + np.repeat(offsets[:-1], np.diff(places.offsets.to_numpy()))
+        opened = notes % 2 > 0
+        here = np.flatnonzero(within(first[opened], (first + notes // 2 + 1)[opened], len(data)))
         doc = np.searchsorted(offsets, here, "right") - 1
-        key = window_hashes(data.astype(np.uint64), size)[here]
-        yield Places(rows.column("doc_id").to_numpy()[doc], here - offsets[doc], key, np.ones(len(here), bool))
+        found = Found(rows.column("doc_id").to_numpy()[doc], here - offsets[doc], np.ones(len(here), np.int64))
+        yield found, window_hashes(data.astype(np.uint64), size)[here]
 
 
-def repeated_ranges(texts: DataFrame, size: int = STRING_BYTES, initial: int = INITIAL_BYTES) -> DataFrame:
-    """(doc_id, ranges): ranges (first, last) of the starts of strings that also start elsewhere; they may overlap."""
-    samples = sampled_suffixes(texts, size, initial)
-    stretches = stored(samples.groupBy("bucket", "stretch").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one")))
-    whole = samples.join(stretches.where("n > 1").select("bucket", "stretch"), ["bucket", "stretch"])
-    mixed_buckets = stretches.groupBy("bucket").agg(F.count("*").alias("kinds")).where("kinds > 1").select("bucket")
-    unclear = stretches.join(mixed_buckets, "bucket").select("one.*")
-    ranges = F.collect_list(F.struct("first", "last")).alias("ranges")
-    unclear = texts.join(unclear.groupBy("doc_id").agg(ranges), "doc_id")
-    single = found_elsewhere(unclear, lambda batch: _refined(batch, size), hash_ranges(texts, "data"))
-    single = single.select("doc_id", F.explode("places").alias("first")).select("doc_id", "first", F.col("first").alias("last"))
-    return whole.select("doc_id", "first", "last").unionByName(single).groupBy("doc_id").agg(ranges)
+def repeated_stretches(texts: DataFrame, size: int = STRING_BYTES, initial: int = INITIAL_BYTES) -> DataFrame:
+    """(doc_id, places, notes): where strings start that also start elsewhere.
+
+    An even note says how many further starts follow, times 2; places with odd notes don't count.
+    """
+    ranges = hash_ranges(texts, "data")
+    samples = stored(sampled_suffixes(texts, size, initial, ranges))
+    unclear = join_texts(texts, samples.where(F.exists("notes", lambda note: note % 2 == 1)))
+    single = found_elsewhere(unclear, lambda batch: _refined(batch, size), ranges)
+    single = single.withColumn("notes", F.transform("places", lambda _: F.lit(0)))
+    return samples.unionByName(single).groupBy("doc_id").agg(
+        *(F.flatten(F.collect_list(c)).alias(c) for c in ("places", "notes")))
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = STRING_BYTES) -> DataFrame:
@@ -120,12 +145,13 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for value, ranges in zip(batch.column("data"), batch.column("ranges")):
+            for value, places, notes in zip(*map(batch.column, ("data", "places", "notes"))):
                 data = np.frombuffer(value.as_buffer(), np.uint8)
                 gone = np.zeros(len(data), bool)
-                if ranges.is_valid:
-                    first, last = (part.to_numpy() for part in ranges.values.flatten())
-                    gone = within(first, np.minimum(last + size, len(data)), len(data))
+                if places.is_valid:
+                    first, more = places.values.to_numpy(), notes.values.to_numpy()
+                    first, more = first[more % 2 == 0], more[more % 2 == 0] // 2
+                    gone = within(first, np.minimum(first + more + size, len(data)), len(data))
                 spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].any())
                 rows.append((len(data), int(gone.sum()), int(spans), data[~gone].tobytes()))
             columns = zip(*rows) if rows else ((),) * 4
@@ -134,6 +160,5 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).cast("binary").alias("data"))
-    repeated = repeated_ranges(texts.where("doc_id is not null"), size)
-    return (texts.join(repeated, "doc_id", "left")
+    return (join_texts(texts, repeated_stretches(texts.where("doc_id is not null"), size), "left")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
