@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK = 1 << 18           # tokens hashed at once
+SLICE_ROWS = 1000
 RANGE_BYTES = 8_000_000   # text whose windows one hash range holds, about
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -70,6 +71,11 @@ def window_hashes(tokens: np.ndarray, size: int) -> np.ndarray:
         width *= 2
 
 
+def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of few rows, which bounds what a task has in memory beside them."""
+    return (batch.slice(at, SLICE_ROWS) for batch in batches for at in range(0, len(batch), SLICE_ROWS))
+
+
 def document_chunks(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of a batch with about ``CHUNK`` tokens: (rows, tokens, offsets) of an array or binary column."""
     offsets = np.frombuffer(batch.column(column).buffers()[1], np.int32)[batch.column(column).offset:][:len(batch) + 1]
@@ -139,7 +145,7 @@ def exchange(texts: DataFrame, ask: Callable[[pa.RecordBatch], Iterator[Question
     columns = "to int, n int, doc binary, place binary, note binary, data binary"
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             for settled, asked, key, data in ask(batch):
                 owner = ((key >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
                 yield pa.RecordBatch.from_pylist([*_messages(asked, owner, data), *_messages(settled, settled.doc % ranges)],
@@ -197,7 +203,7 @@ def found_elsewhere(texts: DataFrame, windows: Callable[[pa.RecordBatch], Iterat
 
 
 def join_texts(texts: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-    """Join texts (doc_id, data) with ``other`` on doc_id; ``data``, a binary, is compressed while it is shuffled."""
+    """Join texts (doc_id, data) with ``other`` on doc_id, compressed while they're shuffled; read with ``unpacked``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd", 1)
@@ -206,16 +212,16 @@ def join_texts(texts: DataFrame, other: DataFrame, how: str = "inner") -> DataFr
             small = pa.array([codec.compress(value.as_buffer(), asbytes=True) for value in batch.column("data")], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), size, small], ["doc_id", "size", "data"])
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", 1)
-        for batch in batches:
-            pairs = zip(batch.column("data"), batch.column("size"))
-            data = pa.array([codec.decompress(data.as_buffer(), size.as_py(), asbytes=True) for data, size in pairs], pa.binary())
-            yield batch.set_column(batch.schema.get_field_index("data"), "data", data).drop_columns("size")
-
     packed = texts.select("doc_id", "data").mapInArrow(pack, "doc_id long, size long, data binary")
-    joined = packed.join(other, "doc_id", how)
-    return joined.mapInArrow(unpack, joined.drop("size").schema)
+    return packed.join(other, "doc_id", how)
+
+
+def unpacked(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A batch of joined texts with ``data`` as it was."""
+    codec = pa.Codec("zstd", 1)
+    pairs = zip(batch.column("data"), batch.column("size"))
+    data = pa.array([codec.decompress(data.as_buffer(), size.as_py(), asbytes=True) for data, size in pairs], pa.binary())
+    return batch.set_column(batch.schema.get_field_index("data"), "data", data)
 
 
 def hash_ranges(texts: DataFrame, text: str) -> int:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heedline.llm.common import SPACES, split_words, whole_text
-from heedline.llm.repeats import Found, document_chunks, found_elsewhere, hash_ranges, join_texts, window_hashes, within
+from heedline.llm.repeats import (Found, document_chunks, found_elsewhere, hash_ranges, join_texts, small,
+                                  unpacked, window_hashes, within)
 
 WINDOW_WORDS = 35
 
@@ -52,7 +53,8 @@ def repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     words = F.transform(split_words(F.col("data").cast("string"), SPACES), lambda word: F.xxhash64(word)).alias("words")
     ranges = hash_ranges(texts, "data")
     hits = found_elsewhere(texts.select("doc_id", words), lambda batch: _windows(batch, block, block, False), ranges, np.uint32)
-    near = join_texts(texts, hits).select("doc_id", words, "places")
+    near = join_texts(texts, hits)
+    near = near.mapInArrow(lambda batches: map(unpacked, batches), near.schema).select("doc_id", words, "places")
     return found_elsewhere(near, lambda batch: _windows(batch, size, block, True), ranges)
 
 
@@ -67,7 +69,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(unpacked, small(batches)):
             rows = []
             for text, places in zip(batch.column("data"), batch.column("places")):
                 words = text.as_py().split()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from heedline.llm.common import stored, whole_text
 from heedline.llm.repeats import (Found, Question, document_chunks, exchange, found_elsewhere, hash_ranges, join_texts, mixed,
-                                  runs, window_hashes, within)
+                                  runs, small, unpacked, window_hashes, within)
 
 STRING_BYTES = 200
 INITIAL_BYTES = 48
@@ -108,7 +108,7 @@ def sampled_suffixes(texts: DataFrame, size: int, initial: int, ranges: int) ->
 
 def _refined(batch: pa.RecordBatch, size: int) -> Iterator[tuple[Found, np.ndarray]]:
     """The full-length buckets of the strings that start in the open stretches of each document."""
-    for rows, data, offsets in document_chunks(batch, "data"):
+    for rows, data, offsets in document_chunks(unpacked(batch), "data"):
         places, notes = rows.column("places"), rows.column("notes").flatten().to_numpy()
         first = places.flatten().to_numpy() + np.repeat(offsets[:-1], np.diff(places.offsets.to_numpy()))
         opened = notes % 2 > 0
@@ -143,7 +143,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(unpacked, small(batches)):
             rows = []
             for value, places, notes in zip(*map(batch.column, ("data", "places", "notes"))):
                 data = np.frombuffer(value.as_buffer(), np.uint8)
