@@ -67,15 +67,17 @@ def fit(texts: list[str], toxic: list[int], smoothing: float = 1.0, penalty: flo
     weights, bias = np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share)))
     if len(set(toxic)) < 2:
         return ToxicityModel(weights, bias)
-    rows = [ngram_buckets(text) for text in texts]
-    index, doc = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    in_all, in_toxic = np.bincount(index, minlength=BUCKETS), np.bincount(index, y[doc], BUCKETS)
-    in_others = smoothing + in_all - in_toxic
-    in_toxic += smoothing
-    ratio = np.log(in_toxic / in_toxic.sum()) - np.log(in_others / in_others.sum())
+    rows, in_all, in_toxic = [], np.zeros(BUCKETS, np.float32), np.full(BUCKETS, smoothing, np.float32)
+    for text, label in zip(texts, y):
+        rows.append(ngram_buckets(text).astype(np.int32))
+        in_all[rows[-1]] += 1
+        in_toxic[rows[-1]] += label
+    in_others = in_all + 2 * np.float32(smoothing) - in_toxic
+    ratio = np.log(in_toxic / in_toxic.sum(dtype=np.float64)) - np.log(in_others / in_others.sum(dtype=np.float64))
     telling = (in_all >= least_texts) & (np.abs(ratio) >= least_ratio)
-    features, ratio, n = np.flatnonzero(telling), ratio[telling], int(telling.sum())
-    doc, index = doc[telling[index]], (np.cumsum(telling) - 1)[index[telling[index]]]
+    rows = [row[telling[row]] for row in rows]
+    features, ratio, n = np.flatnonzero(telling), ratio[telling].astype(np.float64), int(telling.sum())
+    doc, index = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.searchsorted(features, np.concatenate(rows))
     # Accelerated gradient descent; a step is the inverse of the curvature's bound, found by power iteration.
     forward = lambda w: np.bincount(doc, (w * ratio)[index], len(y))
     backward = lambda g: np.bincount(index, g[doc], n) * ratio
