@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from heedline.functions.columns import base_wiki, safe_div, wiki_code_of_site
 from heedline.functions.scan import previous_max_in_file_order
 from heedline.operators.entities import items_only
-from heedline.operators.pageviews import rule_page_types
+from heedline.operators.pageviews import with_rule_types
 
 
 def double_classified_wikis(clean: DataFrame, rules: DataFrame) -> DataFrame:
     """Wiki codes matched by two or more project rules, with their views."""
     per_code = clean.groupBy("wiki").agg(F.sum("views").alias("views"))
-    types = per_code.withColumn("_t", rule_page_types(rules))
+    types = with_rule_types(per_code, rules).withColumnRenamed("_types", "_t")
     return (types.where(F.size("_t") >= 2)
             .select("wiki", F.size("_t").cast("bigint").alias("rule_count"),
                     F.array_sort(F.array_distinct("_t")).alias("page_types"), "views"))

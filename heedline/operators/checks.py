@@ -42,35 +42,19 @@ def classification_conservation(clean: DataFrame, classified: DataFrame) -> Data
     return out.select("clean_views", "classified_views", "difference")
 
 
-def resolved_view_total(fact: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Total views after resolution without materialising entity rows.
-
-    Resolution repeats a fact row once per bridge row of its page (and keeps
-    unmatched rows once), so the resolved total is the sum of views times
-    max(1, bridge rows of the page).  Facts are summed per page first.
-    """
-    pages = fact.groupBy(base_wiki("wiki").alias("_w"), "title").agg(F.sum("views").alias("v"))
-    links = bridge.groupBy(F.col("wiki_code").alias("_w"), "title").agg(F.count("*").alias("m"))
-    joined = pages.join(links, ["_w", "title"], "left")
-    return joined.agg(F.sum(F.col("v") * F.coalesce("m", F.lit(1))).cast("bigint").alias("enriched_views"))
-
-
-def resolution_conservation(fact: DataFrame, bridge: DataFrame,
+def resolution_conservation(fact: DataFrame, enriched: DataFrame,
                             tolerance: float = RESOLUTION_TOLERANCE) -> DataFrame:
-    """Resolution keeps total views within a relative tolerance of the fact's total."""
-    both = _one_row(total_views(fact, "views", "fact_views"), resolved_view_total(fact, bridge))
+    """Resolution keeps total views, summed over the enriched rows, within a relative tolerance of the fact's total."""
+    both = _one_row(total_views(fact, "views", "fact_views"), total_views(enriched, "views", "enriched_views"))
     rel = F.try_divide(F.abs(F.col("enriched_views") - F.col("fact_views")).cast("double"),
                        F.col("fact_views").cast("double"))
     return (both.withColumn("relative_error", rel).where(F.col("relative_error") > F.lit(tolerance))
             .select("fact_views", "enriched_views", "relative_error"))
 
 
-def rollup_conservation(enriched_total: DataFrame, base: DataFrame) -> DataFrame:
-    """Roll-up and bucketing keep total views exactly.
-
-    ``enriched_total`` is a one-row frame with column ``enriched_views``.
-    """
-    both = _one_row(enriched_total, total_views(base, "daily_views", "base_views"))
+def rollup_conservation(enriched: DataFrame, base: DataFrame) -> DataFrame:
+    """Roll-up and bucketing keep the total views of the enriched rows exactly."""
+    both = _one_row(total_views(enriched, "views", "enriched_views"), total_views(base, "daily_views", "base_views"))
     return (both.withColumn("difference", F.col("base_views") - F.col("enriched_views"))
             .where(~F.col("base_views").eqNullSafe(F.col("enriched_views")))
             .select("enriched_views", "base_views", "difference"))

@@ -107,7 +107,7 @@ def structural_entities(entities: DataFrame, closure: DataFrame) -> DataFrame:
     return members.unionByName(closure.select("numeric_id")).distinct()
 
 
-def strongly_connected_cycles(spark: SparkSession, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def strongly_connected_cycles(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Ids lying on a directed cycle, grouped by strongly connected component.
 
     Forward–backward colouring: trim ids that cannot lie on a cycle, give
@@ -126,11 +126,7 @@ def strongly_connected_cycles(spark: SparkSession, edges: DataFrame, max_rounds:
     e = e.where(F.col("src") != F.col("dst"))
     e = _trim(e).checkpoint()
     found = []
-    rounds = 0
     while not e.isEmpty():
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("component search did not converge")
         nodes = e.select(F.col("src").alias("id")).unionByName(e.select(F.col("dst").alias("id"))).distinct()
         colour = _propagate_min(nodes, e).checkpoint()
         # Backward reach from each pivot (id == colour) over edges inside one colour.

@@ -21,11 +21,10 @@ ALARM_START = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 ALARM_END = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 BUDGET_LEVELS = [50, 100, 150]
 
-# The first '/*' that is followed (after optional white space) by '{'; the JSON
-# runs from that '{' to the first '}' followed by optional white space and '*/'.
-# The leading group refuses to step over an earlier candidate, so only the first
-# candidate is ever tried.
-NODE_COMMENT_REGEX = r"(?s)^(?:(?!/\*\s*\{).)*/\*\s*(\{.*?\})\s*\*/"
+# The first '/*' that is followed (after optional white space) by '{' begins the
+# comment; its JSON runs to the first '}' followed by optional white space and '*/'.
+COMMENT_START_REGEX = r"/\*\s*(?=\{)"
+COMMENT_JSON_REGEX = r"(?s)^(\{.*?\})\s*\*/"
 
 HISTORY_COLUMNS = ["creation_time", "job_id", "duration_seconds", "status", "error_message", "gb_billed", "query"]
 
@@ -77,7 +76,8 @@ def attribute_jobs(history: DataFrame) -> DataFrame:
     candidate, text that is not a JSON object, no string ``node_id``, fewer
     than three dotted parts or an empty last part are dropped.
     """
-    text = F.regexp_extract(F.coalesce("query", F.lit("")), NODE_COMMENT_REGEX, 1)
+    text = F.regexp_extract(F.coalesce(F.get(F.split("query", COMMENT_START_REGEX, 2), F.lit(1)), F.lit("")),
+                            COMMENT_JSON_REGEX, 1)
     parsed = history.withColumn("_json", F.when(text != "", F.try_parse_json(text)))
     is_obj = F.schema_of_variant("_json").startswith("OBJECT")
     node_var = F.try_variant_get("_json", "$.node_id", "variant")

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heedline.functions.columns import after_first_colon, base_wiki, strip_ws, title_prefix
-from heedline.operators.sizing import broadcast_if_bounded, collect_bounded
+from heedline.operators.sizing import broadcast_if_bounded
 
 # Titles ending in these script extensions (any case) are not page requests.
 SCRIPT_SUFFIX_REGEX = r"\.(php|php3|php4|php5|phtml|cgi)\z"
 DEFAULT_PAGE_TYPE = "article"
 NAMESPACE_PAGE_TYPE = "namespace"
-MAX_RULES = 10_000
+# Up to this many rules are inlined in the scan; more are joined with the distinct wiki codes.
+INLINE_RULES = 1_000
 
 
 def is_page_request():
@@ -37,21 +38,26 @@ def clean_pageviews(pv: DataFrame) -> DataFrame:
     return pv.where(is_page_request())
 
 
-def rule_page_types(rules: DataFrame, wiki: str = "wiki", longest_first: bool = False):
-    """An array column of the page types of every rule whose LIKE pattern matches the wiki.
+def with_rule_types(pv: DataFrame, rules: DataFrame, longest_first: bool = False) -> DataFrame:
+    """Add ``_types``: the page types of every rule whose LIKE pattern matches the wiki.
 
-    The rule table is a small seed; it is inlined as literal LIKE patterns so
-    that Catalyst rewrites them into prefix/suffix tests evaluated in
-    generated code, with no join against the hourly data.
+    A small rule table is inlined as literal LIKE patterns, which Catalyst turns
+    into prefix and suffix tests.  A larger one is matched with the distinct
+    wiki codes, which are few, and the outcome is joined back by code.
     """
-    rows = collect_bounded(rules.select("pattern", "page_type").where(F.col("pattern").isNotNull()),
-                           MAX_RULES, "project rule table")
+    rules = rules.select("pattern", "page_type").where(F.col("pattern").isNotNull())
+    rows = rules.limit(INLINE_RULES + 1).collect()
+    if len(rows) > INLINE_RULES:
+        codes = pv.select(F.col("wiki").alias("_code")).distinct()
+        hit = F.struct((-F.length("pattern")).alias("order"), "page_type")
+        types = (codes.join(broadcast_if_bounded(rules), F.expr("_code LIKE pattern")).groupBy("_code")
+                 .agg(F.sort_array(F.collect_list(hit)).alias("_hits")).select("_code", F.col("_hits.page_type").alias("_types")))
+        return pv.join(broadcast_if_bounded(types), F.col("wiki") == F.col("_code"), "left").drop("_code")
     if longest_first:
         rows = sorted(rows, key=lambda r: -len(r["pattern"]))
-    hits = [F.when(F.col(wiki).like(r["pattern"]), F.lit(r["page_type"])) for r in rows]
-    if not hits:
-        return F.array().cast("array<string>")
-    return F.filter(F.array(*hits), lambda x: x.isNotNull())
+    hits = [F.when(F.col("wiki").like(r["pattern"]), F.lit(r["page_type"])) for r in rows]
+    types = F.filter(F.array(*hits), lambda x: x.isNotNull()) if hits else F.array().cast("array<string>")
+    return pv.withColumn("_types", types)
 
 
 def classify_projects(pv: DataFrame, rules: DataFrame, policy: str = "every") -> DataFrame:
@@ -64,10 +70,10 @@ def classify_projects(pv: DataFrame, rules: DataFrame, policy: str = "every") ->
     """
     if policy not in ("every", "longest"):
         raise ValueError("policy must be 'every' or 'longest'")
-    types = rule_page_types(rules, longest_first=policy == "longest")
+    typed = with_rule_types(pv, rules, longest_first=policy == "longest")
     if policy == "longest":
-        types = F.slice(types, 1, 1)
-    return (pv.withColumn("_types", types)
+        typed = typed.withColumn("_types", F.slice("_types", 1, 1))
+    return (typed
               .withColumn("page_type", F.explode(F.when(F.size("_types") > 0, F.col("_types"))
                                                    .otherwise(F.array(F.lit(DEFAULT_PAGE_TYPE)))))
               .drop("_types"))

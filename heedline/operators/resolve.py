@@ -52,7 +52,8 @@ def attach_calendar(fact: DataFrame, start=CALENDAR_START, end=CALENDAR_END) ->
     the spine's range, exactly as a left join would.
     """
     ts = F.col("datehour")
-    inside = (ts >= ts_lit(start)) & (ts <= ts_lit(end)) & (F.date_trunc("hour", ts) == ts)
+    hour = F.date_trunc("hour", ts)
+    inside = (hour >= ts_lit(start)) & (hour <= ts_lit(end))
     cols = {
         "year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts), "hour": F.hour(ts),
         "day_name": F.date_format(ts, "EEEE"), "date_id": hour_key(ts),

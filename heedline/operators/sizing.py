@@ -19,11 +19,3 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> Data
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small configuration table to the driver, refusing large ones."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; refusing to inline it")
-    return rows

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,7 +128,7 @@ def trend_signals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int
 
 
 def _stored_mart(spark, root, name, df) -> DataFrame:
-    path = store_dir(spark, root, "marts", name)
+    path = store_dir(spark, root, "marts", name, uuid.uuid4().hex)
     write_table(df, path)
     return spark.read.parquet(path)
 
@@ -304,13 +303,13 @@ def classification_conservation(spark: SparkSession, root: str) -> DataFrame:
 def resolution_conservation(spark: SparkSession, root: str) -> DataFrame:
     """Fact and resolved view totals, reported beyond the relative tolerance."""
     p = AttentionPipeline(spark, root)
-    return checks.resolution_conservation(p.fact(), p.bridge())
+    return checks.resolution_conservation(p.fact(), p.enriched())
 
 
 def rollup_conservation(spark: SparkSession, root: str) -> DataFrame:
     """Resolved and base view totals, reported when they differ."""
     p = AttentionPipeline(spark, root)
-    return checks.rollup_conservation(checks.resolved_view_total(p.fact(), p.bridge()), _base(spark, root))
+    return checks.rollup_conservation(p.enriched(), _base(spark, root))
 
 
 def share_sums(spark: SparkSession, root: str) -> DataFrame:
@@ -324,30 +323,16 @@ def structural_matched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def data_test_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Violation counts of the five data tests over one build.
-
-    The build's cleaned rows and fact are computed once and kept (memory,
-    spilling to disk) for all five tests; each test still runs on its own,
-    so one failing test never stops the others.
-    """
+    """Violation counts of the five data tests over one build; one failing test doesn't stop the others."""
     p = AttentionPipeline(spark, root)
-    clean = p.clean().persist(StorageLevel.MEMORY_AND_DISK)
-    classified = pageviews.classify_pageviews(clean, p.rules, p.namespaces)
-    fact = pageviews.pageview_fact(pageviews.canonicalize_titles(classified)).persist(StorageLevel.MEMORY_AND_DISK)
     base = _base(spark, root)
-    cross = series.cross_language_propagation(base)
-    try:
-        return checks.run_suite(spark, {
-            "classification_conservation": lambda: checks.classification_conservation(clean, classified),
-            "resolution_conservation": lambda: checks.resolution_conservation(fact, p.bridge()),
-            "rollup_conservation": lambda: checks.rollup_conservation(
-                checks.resolved_view_total(fact, p.bridge()), base),
-            "share_sums": lambda: checks.share_sums(cross),
-            "structural_matched": lambda: checks.structural_matched(base),
-        })
-    finally:
-        fact.unpersist()
-        clean.unpersist()
+    return checks.run_suite(spark, {
+        "classification_conservation": lambda: checks.classification_conservation(p.clean(), p.classified()),
+        "resolution_conservation": lambda: checks.resolution_conservation(p.fact(), p.enriched()),
+        "rollup_conservation": lambda: checks.rollup_conservation(p.enriched(), base),
+        "share_sums": lambda: checks.share_sums(series.cross_language_propagation(base)),
+        "structural_matched": lambda: checks.structural_matched(base),
+    })
 
 
 def column_tests(spark: SparkSession, root: str) -> DataFrame:
@@ -582,8 +567,9 @@ def fact_upsert(spark: SparkSession, root: str, split="2026-04-20T00:00:00+00:00
 
 
 # -- scheduled jobs ---------------------------------------------------------------------------
-def _job_dir(spark, root, name, fresh=False):
-    return store_dir(spark, root, "jobs", name, uuid.uuid4().hex) if fresh else store_dir(spark, root, "jobs", name)
+def _job_dir(spark, root, name):
+    """A new folder for each run, so that a run never overwrites what an earlier result still reads."""
+    return store_dir(spark, root, "jobs", name, uuid.uuid4().hex)
 
 
 def entity_snapshot_prepare(spark: SparkSession, root: str) -> DataFrame:
@@ -608,7 +594,7 @@ def lookup_seed_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def pageview_fact_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Thirty daily incremental fact loads into an empty table."""
-    return scheduled.pageview_fact_incremental(spark, root, _job_dir(spark, root, "fact", fresh=True))
+    return scheduled.pageview_fact_incremental(spark, root, _job_dir(spark, root, "fact"))
 
 
 def job_telemetry_collect(spark: SparkSession, root: str) -> DataFrame:
@@ -618,14 +604,14 @@ def job_telemetry_collect(spark: SparkSession, root: str) -> DataFrame:
 
 def pageview_stream_daily(spark: SparkSession, root: str) -> DataFrame:
     """Running daily totals per page from a stream of hourly views."""
-    return streams.pageview_stream_daily(spark, root, _job_dir(spark, root, "stream_daily", fresh=True))
+    return streams.pageview_stream_daily(spark, root, _job_dir(spark, root, "stream_daily"))
 
 
 def pageview_stream_fact_merge(spark: SparkSession, root: str) -> DataFrame:
     """Streaming upsert of hourly views into the fact table."""
-    return streams.pageview_stream_fact_merge(spark, root, _job_dir(spark, root, "stream_fact", fresh=True))
+    return streams.pageview_stream_fact_merge(spark, root, _job_dir(spark, root, "stream_fact"))
 
 
 def job_stream_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Streaming per-job metric points."""
-    return streams.job_stream_metrics(spark, root, _job_dir(spark, root, "stream_jobs", fresh=True))
+    return streams.job_stream_metrics(spark, root, _job_dir(spark, root, "stream_jobs"))

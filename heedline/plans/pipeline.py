@@ -9,19 +9,27 @@
 Entity preparation (the class-graph walk in particular) is the one
 iterative step.  Its results are written once per session to the shared
 store and read back, so every query of the session reuses the same prepared
-tables instead of walking the graph again.
+tables instead of walking the graph again.  Stored tables go with the version of
+the source files that they were made from, and each is written to a new folder,
+so results obtained earlier stay readable.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heedline.operators import entities as ent
 from heedline.operators import graph, pageviews, resolve, rollup, series
 from heedline.session import ensure_utc, store_dir
-from heedline.sources.tables import DEFAULT_AS_OF, as_utc, read_table, scan_pageviews
+from heedline.sources.tables import DEFAULT_AS_OF, as_utc, read_table, scan_pageviews, table_path
 
 DEFAULT_LOADED_AT = DEFAULT_AS_OF
+ENTITY_TABLES = ("entities", "structural_roots")
+PAGE_TABLES = ("pageviews_hourly", "wiki_languages", "wiki_namespaces", "project_rules")
 
 # Prepared entity tables per (application, source root, load time) in this
 # process: only folder paths are kept, never data.
@@ -41,6 +49,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def source_version(spark: SparkSession, root: str, *tables: str) -> int:
+    """A number that changes when files of the tables are added, removed or written again; no content is read."""
+    files = [spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(root, name))
+             .select("path", "length", "modificationTime") for name in tables]
+    hashed = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return int(reduce(DataFrame.unionAll, files).agg(F.sum(hashed)).first()[0] or 0)
+
+
 def prepare_entity_tables(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT,
                           out: str | None = None) -> dict[str, str]:
     """Build and store the sitelink bridge, structural set, class levels and entity dimension.
@@ -52,7 +68,7 @@ def prepare_entity_tables(spark: SparkSession, root: str, loaded_at=DEFAULT_LOAD
     if out is None:
         folder = "entity_snapshot" if as_utc(loaded_at) == DEFAULT_LOADED_AT else \
             f"entity_snapshot-{as_utc(loaded_at):%Y%m%d%H%M%S}"
-        out = store_dir(spark, root, "jobs", "warehouse", folder)
+        out = store_dir(spark, root, "jobs", "warehouse", folder, uuid.uuid4().hex)
     cols = ent.ITEM_COLUMNS
     entities = ent.read_entities(spark, root, cols)
     roots = read_table(spark, root, "structural_roots", ["numeric_id"])
@@ -81,6 +97,9 @@ class AttentionPipeline:
         self.root = root
         self.loaded_at = as_utc(loaded_at)
 
+    def version(self) -> int:
+        return source_version(self.spark, self.root, *ENTITY_TABLES, *PAGE_TABLES)
+
     # inputs -------------------------------------------------------------
     def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
         return read_table(self.spark, self.root, name, columns)
@@ -118,7 +137,8 @@ class AttentionPipeline:
 
     # entity side --------------------------------------------------------
     def prepared(self) -> dict[str, str]:
-        key = (self.spark.sparkContext.applicationId, self.root.rstrip("/"), self.loaded_at.isoformat())
+        key = (self.spark.sparkContext.applicationId, self.root.rstrip("/"), self.loaded_at.isoformat(),
+               source_version(self.spark, self.root, *ENTITY_TABLES))
         if key not in _PREPARED:
             _PREPARED[key] = prepare_entity_tables(self.spark, self.root, self.loaded_at)
         return _PREPARED[key]
@@ -156,9 +176,10 @@ class AttentionPipeline:
         threshold sweep and several reports, so it is materialised once.
         """
         tag = f"{as_utc(as_of):%Y%m%d%H}-{days}"
-        key = (self.spark.sparkContext.applicationId, self.root.rstrip("/"), self.loaded_at.isoformat(), "daily", tag)
+        key = (self.spark.sparkContext.applicationId, self.root.rstrip("/"), self.loaded_at.isoformat(), "daily", tag,
+               self.version())
         if key not in _STORED:
-            path = store_dir(self.spark, self.root, "daily_attention", tag)
+            path = store_dir(self.spark, self.root, "daily_attention", tag, uuid.uuid4().hex)
             write_table(self.daily(as_of, days), path)
             _STORED[key] = path
         return self.spark.read.parquet(_STORED[key]).select("date_id", *resolve.GROUP_COLUMNS, "daily_views")
@@ -170,9 +191,10 @@ class AttentionPipeline:
                     threshold: int = rollup.DEFAULT_THRESHOLD) -> DataFrame:
         """The base written to the store and read back (the marts read it from storage)."""
         tag = f"{as_utc(as_of):%Y%m%d%H}-{days}-{threshold}"
-        key = (self.spark.sparkContext.applicationId, self.root.rstrip("/"), self.loaded_at.isoformat(), tag)
+        key = (self.spark.sparkContext.applicationId, self.root.rstrip("/"), self.loaded_at.isoformat(), tag,
+               self.version())
         if key not in _STORED:
-            path = store_dir(self.spark, self.root, "attention_base", tag)
+            path = store_dir(self.spark, self.root, "attention_base", tag, uuid.uuid4().hex)
             write_table(self.base(as_of, days, threshold), path)
             _STORED[key] = path
         return self.spark.read.parquet(_STORED[key]).select(*rollup.BASE_COLUMNS)

@@ -58,21 +58,10 @@ def window_filter(df: DataFrame, start, end, column: str = "datehour") -> DataFr
     start, end = as_utc(start), as_utc(end)
     cond = (F.col(column) >= ts_lit(start)) & (F.col(column) < ts_lit(end))
     if "day" in df.columns:
-        cond = cond & (F.col("day") >= F.lit(start.date())) & (F.col("day") <= F.lit(end.date()))
+        cond = cond & (F.col("day") >= F.lit(start.date())) & (F.col("day") <= F.lit((end - dt.timedelta(microseconds=1)).date()))
     return df.where(cond)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer input splits than cores.
-
-    A large table yields far more splits than cores and is returned as is;
-    a table held in a few unsplittable row groups would otherwise run every
-    per-row step before the first shuffle on a handful of cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def scan_pageviews(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 10) -> DataFrame:
     """Hourly views of the last ``days`` whole days before ``as_of``.
 
@@ -83,7 +72,7 @@ def scan_pageviews(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: in
     as_of = as_utc(as_of)
     df = spark.read.schema(schemas.PAGEVIEWS).parquet(table_path(root, "pageviews_hourly"))
     out = window_filter(df, as_of - dt.timedelta(days=days), as_of)
-    return spread(out.select("wiki", "title", "views", "datehour"))
+    return out.select("wiki", "title", "views", "datehour")
 
 
 

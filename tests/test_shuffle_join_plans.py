@@ -41,4 +41,4 @@ def test_chain_without_size_broadcasts(spark, sf001, no_size_broadcast):
     for name, df in cases.items():
         ok, why = same_rows([tuple(r) for r in df.collect()], duckdb_rows(sf001, ORACLE_SQL[name]))
         assert ok, f"{name}: {why}"
-    assert checks.rollup_conservation(checks.resolved_view_total(p.fact(), p.bridge()), base).count() == 0
+    assert checks.rollup_conservation(p.enriched(), base).count() == 0
