@@ -1,7 +1,7 @@
 """Approximate dashboard aggregates for very large windows.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Spark's
-Greenwald–Khanna summaries; both are mergeable partial aggregates, so every
+Distinct counts use HyperLogLog sketches, which keep small sets as they are,
+and quantiles use Spark's Greenwald–Khanna summaries; both are mergeable partial aggregates, so every
 group is combined map-side and only sketches cross the shuffle.
 """
 
@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DISTINCT_RSD = 0.02
+SKETCH_LOG_SIZE = 13  # standard error about 1%; sets below some 700 titles are kept exactly
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_pages(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct titles per UTC day and wiki."""
+def approx_distinct_pages(clean: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Estimated distinct titles per UTC day and wiki; NULL titles don't count."""
+    title = F.when(F.col("title").isNotNull(), F.xxhash64("title"))  # sketches would skip an empty string
     return (clean.groupBy(F.to_date("datehour").alias("date"), "wiki")
-            .agg(F.approx_count_distinct("title", rsd).cast("bigint").alias("approx_pages")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(title, log_size)).alias("approx_pages")))
 
 
 def approx_daily_view_quantiles(clean_with_language: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

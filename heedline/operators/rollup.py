@@ -13,6 +13,9 @@ DEFAULT_THRESHOLD = 1000
 SWEEP_THRESHOLDS = [1, 2, 3, 4, 5, 10, 25, 50, 100, 250, 500, 750, 1000, 2000, 5000]
 BASE_COLUMNS = ["date_id", "analysis_key", "language_name", "is_mobile", "page_type", "entity_label",
                 "entity_type_label", "is_matched", "is_structural_entity", "daily_views"]
+BASE_SCHEMA = ("date_id DATE, analysis_key STRING, language_name STRING, is_mobile BOOLEAN, page_type STRING, "
+               "entity_label STRING, entity_type_label STRING, is_matched BOOLEAN, is_structural_entity BOOLEAN, "
+               "daily_views BIGINT")
 
 
 def key_day_total(daily: DataFrame) -> DataFrame:

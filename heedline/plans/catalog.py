@@ -549,8 +549,8 @@ def service_charge_windows(spark: SparkSession, root: str) -> DataFrame:
 def incremental_slice(spark: SparkSession, root: str, target_max_hour="2026-04-25T17:00:00+00:00",
                       as_of=DEFAULT_AS_OF) -> DataFrame:
     """Raw rows an incremental run must reprocess."""
-    raw = read_table(spark, root, "pageviews_hourly").select("wiki", "title", "views", "datehour")
-    return incremental.incremental_slice(raw, target_max_hour, as_of)
+    raw = read_table(spark, root, "pageviews_hourly")
+    return incremental.incremental_slice(raw, target_max_hour, as_of).select("wiki", "title", "views", "datehour")
 
 
 def fact_upsert(spark: SparkSession, root: str, split="2026-04-20T00:00:00+00:00",
@@ -560,7 +560,7 @@ def fact_upsert(spark: SparkSession, root: str, split="2026-04-20T00:00:00+00:00
     fact = p.fact(as_of, 30)
     path = store_dir(spark, root, "fact_upsert", uuid.uuid4().hex, "fact_pageviews")
     target = incremental.summed_fact(fact.where(F.col("datehour") < F.lit(split).cast("timestamp")))
-    write_table(target.withColumn("day", F.to_date("datehour")), path, ["day"])
+    incremental.upsert_fact(spark, path, target)
     fresh = incremental.summed_fact(fact.where(F.col("datehour") >= F.lit(fresh_from).cast("timestamp")))
     incremental.upsert_fact(spark, path, fresh)
     return incremental.read_fact(spark, path)

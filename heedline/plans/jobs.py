@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from heedline.operators import incremental, joblog, pageviews, resolve, rollup, series
 from heedline.plans.pipeline import DEFAULT_LOADED_AT, prepare_entity_tables, write_table
 from heedline.session import ensure_utc
+from heedline.sources.loads import add_load, finished_loads, read_loads
 from heedline.sources.payloads import language_dimension, namespace_dimension, payload_problems
 from heedline.sources.tables import DEFAULT_AS_OF, as_utc, read_table, scan_pageviews
 
@@ -72,19 +73,29 @@ def daily_attention_build(spark: SparkSession, root: str, out: str, as_of=DEFAUL
 
 def attention_backfill(spark: SparkSession, root: str, out: str, start="2026-04-01", end="2026-05-01",
                        threshold: int = rollup.DEFAULT_THRESHOLD, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
-    """Rebuild the base for days in [start, end), replacing only those day partitions.
+    """Rebuild the base for days in [start, end), replacing only those days.
 
-    A base day depends only on raw rows of that day, so days are independent;
-    the stored table is partitioned by ``date_id`` and written with dynamic
-    partition overwrite.  Returns the stored rows of the range.
+    A base day depends only on raw rows of that day, so days are independent.
+    Each run is stored as a load that stands for all days of its range, also for
+    those that have no rows any more.  Returns the stored rows of the range.
     """
     ensure_utc(spark)
     paths = _snapshot_paths(spark, root, out, loaded_at)
-    base = _base_for_window(spark, root, paths, start, end, threshold)
-    write_table(base, f"{out}/attention_base_by_day", ["date_id"], dynamic=True)
+    base = _base_for_window(spark, root, paths, start, end, threshold).select(*rollup.BASE_COLUMNS)
     s, e = as_utc(start).date(), as_utc(end).date()
-    stored = spark.read.parquet(f"{out}/attention_base_by_day")
-    return stored.where((F.col("date_id") >= F.lit(s)) & (F.col("date_id") < F.lit(e))).select(*rollup.BASE_COLUMNS)
+    add_load(base, f"{out}/attention_base_by_day", F.lit(s).alias("first_day"), F.lit(e).alias("end_day"),
+             F.current_timestamp().alias("finished_at"), partition_by=("date_id",))
+    stored = backfilled_base(spark, out)
+    return stored.where((F.col("date_id") >= F.lit(s)) & (F.col("date_id") < F.lit(e)))
+
+
+def backfilled_base(spark: SparkSession, out: str) -> DataFrame:
+    """The base as the backfills under ``out`` left it: each day as the latest run that covers it found it."""
+    path = f"{out}/attention_base_by_day"
+    days = F.explode(F.sequence("first_day", F.date_sub("end_day", 1))).alias("date_id")
+    latest = (finished_loads(spark, path).where("first_day < end_day").select("load", "finished_at", days)
+              .groupBy("date_id").agg(F.max_by("load", "finished_at").alias("load")))
+    return read_loads(spark, path, rollup.BASE_SCHEMA, latest).select(*rollup.BASE_COLUMNS)
 
 
 def lookup_seed_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -104,8 +115,8 @@ def pageview_fact_incremental(spark: SparkSession, root: str, out: str, first="2
                               last="2026-05-01") -> DataFrame:
     """Run the daily incremental fact load once per ``as_of`` from ``first`` through ``last``.
 
-    Each run reads the stored newest hour, loads the raw rows from one hour
-    before it up to ``as_of`` and appends strictly newer key groups.
+    Each run looks up the stored newest hour, takes the raw rows from one hour
+    before it up to ``as_of`` and stores strictly newer key groups.
     Returns the stored fact after the last run.
     """
     ensure_utc(spark)
@@ -115,7 +126,7 @@ def pageview_fact_incremental(spark: SparkSession, root: str, out: str, first="2
     day = as_utc(first)
     while day <= as_utc(last):
         newest = incremental.stored_max_hour(spark, path)
-        rows = incremental.incremental_slice(raw, newest, day).where(F.col("datehour") < F.lit(day))
+        rows = incremental.incremental_slice(raw, newest, day, before=day)
         incremental.upsert_fact(spark, path, incremental.summed_fact(pageviews.build_fact(rows, rules, namespaces)))
         day += dt.timedelta(days=1)
     return incremental.read_fact(spark, path)

@@ -136,9 +136,12 @@ class AttentionPipeline:
         return pageviews.pageview_fact(self.canonical(as_of, days))
 
     # entity side --------------------------------------------------------
+    def _entity_key(self) -> tuple:
+        return (self.spark.sparkContext.applicationId, self.root.rstrip("/"), self.loaded_at.isoformat(),
+                source_version(self.spark, self.root, *ENTITY_TABLES))
+
     def prepared(self) -> dict[str, str]:
-        key = (self.spark.sparkContext.applicationId, self.root.rstrip("/"), self.loaded_at.isoformat(),
-               source_version(self.spark, self.root, *ENTITY_TABLES))
+        key = self._entity_key()
         if key not in _PREPARED:
             _PREPARED[key] = prepare_entity_tables(self.spark, self.root, self.loaded_at)
         return _PREPARED[key]
@@ -147,7 +150,15 @@ class AttentionPipeline:
         return self.spark.read.parquet(self.prepared()[name])
 
     def bridge(self) -> DataFrame:
-        return self.stored("bridge")
+        """The sitelink bridge, stored on its own unless the entity tables are prepared: it needs no class graph."""
+        key = self._entity_key()
+        if key in _PREPARED:
+            return self.stored("bridge")
+        if key not in _STORED:
+            path = store_dir(self.spark, self.root, "sitelink_bridge", uuid.uuid4().hex)
+            write_table(ent.sitelink_bridge(self.entities(["numeric_id", "type", "sitelinks"])), path)
+            _STORED[key] = path
+        return self.spark.read.parquet(_STORED[key])
 
     def structural(self) -> DataFrame:
         return self.stored("structural")

@@ -7,8 +7,9 @@ A source root is a folder holding one Parquet dataset per table, named
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heedline.session import ensure_utc
@@ -48,18 +49,23 @@ def ts_lit(ts: dt.datetime | dt.date | str):
     return F.lit(as_utc(ts)).cast("timestamp")
 
 
-def window_filter(df: DataFrame, start, end, column: str = "datehour") -> DataFrame:
-    """Rows with ``start <= column < end``.
+def window_filter(df: DataFrame, start, end=None, column: str = "datehour") -> DataFrame:
+    """Rows with ``start <= column < end``, without an upper bound if ``end`` is None.
 
     The bounds are literals, so the predicate reaches the Parquet scan as a
     pushed filter; when the data is stored partitioned by a ``day`` column the
     same bounds also prune whole partitions.
     """
-    start, end = as_utc(start), as_utc(end)
-    cond = (F.col(column) >= ts_lit(start)) & (F.col(column) < ts_lit(end))
+    start = as_utc(start)
+    bounds = [F.col(column) >= ts_lit(start)]
     if "day" in df.columns:
-        cond = cond & (F.col("day") >= F.lit(start.date())) & (F.col("day") <= F.lit((end - dt.timedelta(microseconds=1)).date()))
-    return df.where(cond)
+        bounds.append(F.col("day") >= F.lit(start.date()))
+    if end is not None:
+        end = as_utc(end)
+        bounds.append(F.col(column) < ts_lit(end))
+        if "day" in df.columns:
+            bounds.append(F.col("day") <= F.lit((end - dt.timedelta(microseconds=1)).date()))
+    return df.where(reduce(Column.__and__, bounds))
 
 
 def scan_pageviews(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 10) -> DataFrame:
@@ -75,7 +81,6 @@ def scan_pageviews(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: in
     return out.select("wiki", "title", "views", "datehour")
 
 
-
 def read_lookup_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A lookup table kept as CSV with a header row, read with the table's declared schema.
 

@@ -3,10 +3,10 @@
 Stateful merges are written as a log of per-batch aggregates: micro-batch
 ``N`` always writes its own folder ``batch_id=N`` (overwriting it), so a
 batch replayed after a failure rewrites the same rows and nothing is counted
-twice.  The merged table is the sum over the log; :func:`compact` folds the
-log into a snapshot so readers touch few files.  No watermark is used: rows
-are never dropped for lateness, however late, and no per-key state is kept
-in the stream.
+twice.  At the end of a run the log's new batches are added to the merged
+table, which is stored whole as a new version; a version that was not finished
+is ignored.  No watermark is used: rows are never dropped for lateness, however
+late, and no per-key state is kept in the stream.
 
 The job-metric stream deduplicates job ids with streaming state
 (``dropDuplicates``) and writes through the file sink, whose metadata log
@@ -15,11 +15,11 @@ commits each batch exactly once.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heedline.operators import joblog, pageviews
+from heedline.sources.loads import add_load, finished_loads, read_loads
 from heedline.sources.tables import read_table
 from heedline.streaming.sources import read_stream
 
@@ -37,50 +37,39 @@ def run_to_end(stream: DataFrame, checkpoint: str, write_batch) -> None:
     q.awaitTermination()
 
 
-def merged(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
-    """The merged table: latest snapshot plus every later batch, summed per key.
+def merged(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The merged table as last stored under ``out``, one row per key with its views summed."""
+    newest = finished_loads(spark, f"{out}/table").orderBy(F.desc("upto")).select("load").limit(1)
+    return read_loads(spark, f"{out}/table", schema, newest)
 
-    Rows are grouped on every non-view column; ``keys`` determine the others.
+
+def merge_log(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """Add the batches that the merged table lacks to it, and return it as stored.
+
+    Call it while no stream writes to the log.  Rows are summed over equal values
+    of all columns but ``views``.
     """
-    parts = []
-    try:
-        snaps = spark.read.parquet(f"{out}/snapshot")
-        newest = snaps.agg(F.max("upto")).first()[0]
-        parts.append(snaps.where(F.col("upto") == newest).drop("upto"))
-    except AnalysisException:  # no snapshot yet
-        newest = -1
-    try:
-        log = spark.read.parquet(f"{out}/log").where(F.col("batch_id") > newest).drop("batch_id")
-        parts.append(log)
-    except AnalysisException:  # no batch yet
-        pass
-    if not parts:
-        return spark.createDataFrame([], schema)
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    group = [c for c in rows.columns if c != "views"]
-    return rows.groupBy(*group).agg(F.sum("views").alias("views"))
-
-
-def compact(spark: SparkSession, out: str, keys: list[str], schema: str) -> None:
-    """Fold the batch log into a snapshot tagged with the last batch it contains."""
-    log = spark.read.parquet(f"{out}/log")
+    log = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(f"{out}/log")
     upto = log.agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        return
-    merged(spark, out, keys, schema).withColumn("upto", F.lit(upto)).write.mode("overwrite") \
-        .parquet(f"{out}/snapshot/upto={upto}")
+    versions = finished_loads(spark, f"{out}/table")
+    stored_upto = None if versions is None else versions.agg(F.max("upto")).first()[0]
+    if stored_upto is None or (upto is not None and upto > stored_upto):
+        rows = log.drop("batch_id")
+        if stored_upto is not None:
+            rows = log.where(F.col("batch_id") > stored_upto).drop("batch_id").unionByName(merged(spark, out, schema))
+        keys = [c for c in rows.columns if c != "views"]
+        add_load(rows.groupBy(*keys).agg(F.sum("views").alias("views")), f"{out}/table",
+                 F.lit(-1 if upto is None else upto).cast("bigint").alias("upto"))
+    return merged(spark, out, schema)
 
 
 DAILY_SCHEMA = "date DATE, wiki STRING, title STRING, views BIGINT"
-DAILY_KEYS = ["date", "wiki", "title"]
 
 
 def pageview_stream_daily(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None):
     """Stream hourly views and keep running daily totals per page (late rows included).
 
-    Returns the merged daily table after the stream has consumed everything
+    Returns the stored daily table after the stream has consumed everything
     available.
     """
     stream = pageviews.clean_pageviews(read_stream(spark, root, "pageviews_hourly", max_files_per_trigger))
@@ -90,11 +79,10 @@ def pageview_stream_daily(spark: SparkSession, root: str, out: str, max_files_pe
                 .agg(F.sum("views").alias("views")))
 
     run_to_end(stream, f"{out}/_checkpoint", _log_writer(out, aggregate))
-    return merged(spark, out, DAILY_KEYS, DAILY_SCHEMA).select("date", "wiki", "title", "views")
+    return merge_log(spark, out, DAILY_SCHEMA)
 
 
 FACT_SCHEMA = "pageview_id STRING, page_type STRING, wiki STRING, title STRING, datehour TIMESTAMP, views BIGINT"
-FACT_KEYS = ["pageview_id", "page_type"]
 
 
 def pageview_stream_fact_merge(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None):
@@ -114,8 +102,7 @@ def pageview_stream_fact_merge(spark: SparkSession, root: str, out: str, max_fil
                 .agg(F.sum("views").alias("views")))
 
     run_to_end(stream, f"{out}/_checkpoint", _log_writer(out, aggregate))
-    return merged(spark, out, FACT_KEYS, FACT_SCHEMA).select("pageview_id", "page_type", "wiki", "title",
-                                                             "datehour", "views")
+    return merge_log(spark, out, FACT_SCHEMA)
 
 
 def job_stream_metrics(spark: SparkSession, root: str, out: str, principal: str = joblog.DEFAULT_PRINCIPAL,

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -36,8 +37,21 @@ def test_backfill_days_equal_base_days(spark, data_dir):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     back = jobs.attention_backfill(spark, root, out, "2026-04-21", "2026-05-01")
     jobs.attention_backfill(spark, root, out, "2026-04-25", "2026-04-27")
-    stored = spark.read.parquet(f"{out}/attention_base_by_day").select(*back.columns)
-    assert _rows(stored) == _rows(catalog.attention_base(spark, root))
+    assert _rows(back) == _rows(jobs.backfilled_base(spark, out)) == _rows(catalog.attention_base(spark, root))
+
+
+def test_backfill_empties_days_that_lost_their_rows(spark, data_dir):
+    source, out = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    before = _rows(jobs.attention_backfill(spark, source, out, "2026-04-25", "2026-04-28"))
+    kept = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("entities", "wiki_languages", "wiki_namespaces", "project_rules", "structural_roots"):
+        os.symlink(f"{source}/{name}.parquet", f"{kept}/{name}.parquet")
+    (read_table(spark, source, "pageviews_hourly").where("to_date(datehour) <> date'2026-04-26'")
+     .write.parquet(f"{kept}/pageviews_hourly.parquet"))
+    assert _rows(jobs.attention_backfill(spark, kept, out, "2026-04-26", "2026-04-27")) == []
+    lost = dt.date(2026, 4, 26)
+    assert any(row[0] == lost for row in before)
+    assert _rows(jobs.backfilled_base(spark, out)) == [row for row in before if row[0] != lost]
 
 
 def test_lookups_from_payloads(spark):

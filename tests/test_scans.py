@@ -45,6 +45,14 @@ def test_approx_distinct_within_bounds(spark):
         assert abs(est[d] - exact[d]) <= 0.05 * exact[d]
 
 
+def test_small_distinct_counts_are_exact(spark):
+    pages = spark.sql("""select concat('w', n) as wiki, if(t = 0, '', concat('Page ', t)) as title, 1L as views,
+                         timestamp'2026-04-01 03:00:00' as datehour
+                         from (select explode(sequence(1, 100)) as n) lateral view explode(sequence(0, n - 1)) as t""")
+    rows = approx.approx_distinct_pages(pages.union(pages)).collect()
+    assert len(rows) == 100 and all(row["approx_pages"] == int(row["wiki"][1:]) for row in rows)
+
+
 def test_file_order_running_max_over_many_splits(spark):
     import os
     import tempfile

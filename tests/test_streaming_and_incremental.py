@@ -40,9 +40,14 @@ def test_stream_daily_equals_batch_and_restarts(spark, data_dir):
     batch = _rows(clean.groupBy(F.to_date("datehour").alias("date"), "wiki", "title").agg(F.sum("views").alias("views")))
     assert first == batch
     assert again == batch
-    streams.compact(spark, out, streams.DAILY_KEYS, streams.DAILY_SCHEMA)
-    assert _rows(streams.merged(spark, out, streams.DAILY_KEYS, streams.DAILY_SCHEMA)
-                 .select("date", "wiki", "title", "views")) == batch
+    # the next file to arrive is added to the stored table, late or not
+    more = pq.read_table(f"{root}/pageviews_hourly.parquet/part-0.parquet").slice(0, 100)
+    pq.write_table(more, f"{root}/pageviews_hourly.parquet/part-2.parquet")
+    grown = streams.pageview_stream_daily(spark, root, out, max_files_per_trigger=1)
+    clean = pageviews.clean_pageviews(read_table(spark, root, "pageviews_hourly"))
+    assert _rows(grown) == _rows(clean.groupBy(F.to_date("datehour").alias("date"), "wiki", "title")
+                                 .agg(F.sum("views").alias("views")))
+    assert _rows(streams.merged(spark, out, streams.DAILY_SCHEMA)) == _rows(grown)
 
 
 def test_stream_fact_merge_equals_batch(spark, data_dir):
@@ -66,3 +71,27 @@ def test_incremental_loads_equal_full_build_and_rerun_is_stable(spark, data_dir)
                                                         read_table(spark, root, "wiki_namespaces")))
     assert first == _rows(full)
     assert again == first
+
+
+def test_a_load_stopped_halfway_is_done_again(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.pageview_fact_incremental(spark, root, out, "2026-04-24", "2026-04-25")
+    # rows of a load that never finished: half of the next day's groups are there, but not on the list of loads
+    whole = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    want = _rows(jobs.pageview_fact_incremental(spark, root, whole, "2026-04-24", "2026-04-26"))
+    half = incremental.read_fact(spark, f"{whole}/fact_pageviews").where("day(datehour) = 25 and hour(datehour) % 2 = 1")
+    assert half.count() > 0
+    half.withColumn("day", F.to_date("datehour")).write.partitionBy("day").parquet(
+        f"{out}/fact_pageviews/rows/load=stopped")
+    assert _rows(jobs.pageview_fact_incremental(spark, root, out, "2026-04-26", "2026-04-26")) == want
+
+
+def test_incremental_slice_opens_only_the_days_it_needs(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/raw"
+    days = spark.sql("select timestamp'2026-04-01 12:00:00' + make_interval(0, 0, 0, cast(id as int)) as datehour from range(9)")
+    days.withColumn("day", F.to_date("datehour")).write.partitionBy("day").parquet(path)
+    part = incremental.incremental_slice(spark.read.parquet(path), "2026-04-07T00:00:00+00:00", None)
+    assert part.count() == 3
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
