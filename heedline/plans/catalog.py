@@ -358,6 +358,9 @@ def column_tests(spark: SparkSession, root: str) -> DataFrame:
         checks.check_accepted_values(p.dimension(), "entity_dimension", "classification_source",
                                      ["instance_of", "subclass_of", "unclassified"]),
         checks.check_accepted_values(p.classified(), "classify_pageviews", "page_type", page_types),
+        checks.check_not_null(p.stored_base(), "attention_base", ["date_id", "analysis_key", "page_type", "daily_views"]),
+        checks.check_unique(p.stored_base(), "attention_base",
+                            ["date_id", "analysis_key", "language_name", "is_mobile", "page_type"]),
     ]
     out = frames[0]
     for f in frames[1:]:
