@@ -2,6 +2,11 @@
 
 For each site, the number of pages that have a line is divided by the number of
 its pages; lines above a ratio are dropped from all pages of that site.
+
+Pages that have nearly the same text besides the line count once, or else a page
+with many copies would lose all its lines.  They are told by the smallest hash of
+three words in a row, which a copy with few changes is likely to keep.  Other
+shared lines can hold the smallest hash, so several orders of hashes are tried.
 """
 
 from __future__ import annotations
@@ -9,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heedline.llm.common import stored, whole_text
+from heedline.llm.common import SPACES, split_words, stored, whole_text
 from heedline.operators.sizing import broadcast_if_bounded
 
 MAX_RATIO = 0.05
@@ -22,24 +27,40 @@ def _line_key(line: Column) -> Column:
     return F.when(line == "", F.lit(0).cast("long")).otherwise(F.xxhash64(line))
 
 
+def _marks(line: Column) -> Column:
+    """The smallest hash of three words in a row (of all words if there are fewer), in each of four orders."""
+    hashes = F.transform(split_words(line, SPACES), lambda word: F.xxhash64(word))
+    later = lambda n: F.slice(hashes, n + 1, F.greatest(F.size(hashes) - n, F.lit(0)))
+    pairs = F.zip_with(hashes, later(1), lambda a, b: F.xxhash64(a, b))
+    runs = F.slice(F.zip_with(pairs, later(2), lambda a, b: F.xxhash64(a, b)), 1, F.greatest(F.size(hashes) - 2, F.lit(1)))
+    again = F.transform(runs, lambda run: F.xxhash64(run))
+    return F.array(*(end for hashed in (runs, again) for end in (F.array_min(hashed), F.bitwise_not(F.array_max(hashed)))))
+
+
 def boilerplate(docs: DataFrame, doc_id: str, text: str, site: str, max_ratio: float = MAX_RATIO,
                 min_pages: int = MIN_PAGES) -> DataFrame:
     """The lines to drop from each document: doc_id and ``dropped``, an array of line keys.
 
     Only documents that lose a line have a row.  A line counts once a page,
-    however often the page repeats it, and blank lines never count.  NULL is a
-    site like any other.
+    however often the page repeats it or is copied, and blank lines never count.
+    NULL is a site like any other.
     """
-    keys = F.array_distinct(F.transform(F.split(whole_text(text), "\n"), _line_key))
-    pages = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(site).alias("site"), keys.alias("keys")))
-    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    lines = pages.select("doc_id", "site", F.explode("keys").alias("key")).where("key <> 0")
-    counts = lines.groupBy("site", "key").agg(F.count("*").alias("on")).where(F.col("on") >= min_pages)
+    lines = F.array_distinct(F.transform(F.split(whole_text(text), "\n"), lambda line: F.struct(
+        _line_key(line).alias("key"), _marks(line).alias("marks"))))
+    pages = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(site).alias("site"), lines.alias("lines")))
+    totals = (pages.select("site", F.xxhash64(F.array_sort("lines.key")).alias("page"))
+              .groupBy("site").agg(F.countDistinct("page").alias("pages")))
+    two = [F.slice(F.array_sort(F.array_distinct(F.transform("lines", lambda line: line["marks"][i]))), 1, 2) for i in range(4)]
+    lines = pages.select("doc_id", "site", F.array(*two).alias("two"), F.inline("lines")).where("key <> 0")
+    first, second = (lambda i: F.get(F.col("two")[i], F.lit(0))), (lambda i: F.get(F.col("two")[i], F.lit(1)))
+    rest = [F.when(F.col("marks")[i] == first(i), second(i)).otherwise(first(i)) for i in range(4)]
+    counts = (lines.groupBy("site", "key").agg(F.greatest(*map(F.countDistinct, rest)).alias("on"))
+              .where(F.col("on") >= min_pages))
     same_site = counts["site"].eqNullSafe(totals["site"])
     common = stored(counts.join(broadcast_if_bounded(totals), same_site)
                     .where(F.col("on") > max_ratio * F.col("pages")).select(counts["site"], "key"))
-    hit = lines.alias("l").join(common.alias("c"), (F.col("l.key") == F.col("c.key"))
-                                & F.col("l.site").eqNullSafe(F.col("c.site")))
+    hit = pages.select("doc_id", "site", F.explode("lines.key").alias("key")).alias("l").join(
+        common.alias("c"), (F.col("l.key") == F.col("c.key")) & F.col("l.site").eqNullSafe(F.col("c.site")))
     return hit.groupBy("doc_id").agg(F.collect_set("l.key").alias("dropped"))
 
 
@@ -48,8 +69,9 @@ def without_boilerplate(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """``docs`` with boilerplate lines taken out of the text, and ``n_dropped``, their number, added.
 
     A line goes when more than ``max_ratio`` of its site's pages, and at least
-    ``min_pages`` of them, have it.  Every row stays, if need be with an empty
-    text; a text that loses nothing, NULL included, stays as it is.
+    ``min_pages`` of them, have it, copies of a page being one page.  Every row
+    stays, if need be with an empty text; a text that loses nothing, NULL
+    included, stays as it is.
     """
     dropped = boilerplate(docs, doc_id, text, site, max_ratio, min_pages).withColumnRenamed("doc_id", "_line_id")
     lines = F.split(F.col(text), "\n")
