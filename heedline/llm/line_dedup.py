@@ -18,7 +18,8 @@ from heedline.llm.common import SPACES, split_words, stored, whole_text
 from heedline.operators.sizing import broadcast_if_bounded
 
 MAX_RATIO = 0.05
-MIN_PAGES = 10
+#: Only tells a repeated line from a chance one; the ratio decides for sites of any size.
+MIN_PAGES = 3
 
 
 def _line_key(line: Column) -> Column:
