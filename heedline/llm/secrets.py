@@ -5,7 +5,7 @@ characters of Base64 is a candidate, judged as hexadecimal digits if it has no
 others.  A window slides over it, and the window's Shannon entropy follows from
 how each step changes the counts of the one character that comes in and the one
 that goes out.  Windows above the limit of the character class are joined to
-spans, unless an allow-list explains the string.
+spans, and those that an allow-list explains are left out.
 """
 
 from __future__ import annotations
@@ -27,8 +27,11 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 WINDOW_CHARS = 20
 #: Bits per character that a window must exceed, for hexadecimal candidates and for others.
 HEX_LIMIT, BASE64_LIMIT = 3.0, 3.7
-#: Candidates like these are placeholders, words, numbers or paths.
-ALLOWED = r"(?i)example|sample|placeholder|changeme|xxxx|abcdefgh|//|^[a-z/_-]+$|^[0-9/_-]+$"
+#: Spans like these are placeholders, hosts of URLs, words, numbers or paths.
+ALLOWED = (r"(?i:example|sample|placeholder|changeme|xxxx|abcdefgh)|^//[A-Za-z0-9_-]*$"
+           r"|^[a-z/_-]+$|^[A-Z/_-]+$|^[0-9/_-]+$")
+#: Folders on the way to a string; their names don't explain it.
+FOLDERS = r"(?<![^/])[A-Z]?[a-z_-]+/"
 ENTROPY = "entropy"
 
 
@@ -56,7 +59,7 @@ def _weight(count: Column) -> Column:
 def random_spans(candidates: DataFrame, size: int = WINDOW_CHARS) -> DataFrame:
     """The spans of candidates (row, start, end, found) that windows of ``size`` with high entropy cover."""
     hexadecimal = F.col("found").rlike("^([0-9a-f]+|[0-9A-F]+)$")
-    chars = (candidates.where(~F.col("found").rlike(ALLOWED))
+    chars = (candidates
              .select("row", "start", F.when(hexadecimal, HEX_LIMIT).otherwise(BASE64_LIMIT).alias("limit"),
                      F.posexplode(F.split("found", "")).alias("at", "char")).where("char <> ''"))
     same = Window.partitionBy("row", "start", "char").orderBy("at")
@@ -70,10 +73,12 @@ def random_spans(candidates: DataFrame, size: int = WINDOW_CHARS) -> DataFrame:
     high = (steps.withColumn("entropy", F.log2(F.lit(float(size))) - total / size)
             .where((F.col("at") >= size - 1) & (F.col("entropy") > F.col("limit"))))
     apart = F.coalesce(F.col("at") - F.lag("at").over(along) >= size, F.lit(True)).cast("int")
-    return (high.withColumn("apart", apart).withColumn("span", F.sum("apart").over(along))
-            .groupBy("row", "start", "span")
-            .agg((F.min("at") + F.col("start") - size + 1).alias("from"), (F.max("at") + F.col("start") + 1).alias("to"))
-            .select("row", F.col("from").alias("start"), F.col("to").alias("end")))
+    spans = (high.withColumn("apart", apart).withColumn("span", F.sum("apart").over(along))
+             .groupBy("row", "start", "span").agg((F.min("at") - size + 1).alias("from"), (F.max("at") + 1).alias("to")))
+    string = F.col("found").substr(F.col("from") + 1, F.col("to") - F.col("from"))
+    return (spans.join(candidates.select("row", "start", "found"), ["row", "start"])
+            .where(~F.regexp_replace(string, FOLDERS, "").rlike(ALLOWED))
+            .select("row", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")))
 
 
 def secret_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
