@@ -37,6 +37,8 @@ TEMPLATES = {
     "licensed under cc by nc 4 0": "cc-by-nc-4.0",
     "licensed under a creative commons attribution 4 0 international license": "cc-by-4.0",
 }
+#: Words that tell one license from another; those of a template must all be there.
+NAMING = {"apache", "mit", "gnu", "bsd", "cc", "by", "sa", "nc", "creative", "commons", "2", "3"}
 MIN_CONTAINMENT = 0.8
 
 
@@ -58,15 +60,17 @@ def _ranked_templates(spark: SparkSession, blocks: DataFrame, vocabulary: list[s
     for wording, label in TEMPLATES.items():
         ranks = sorted(order.index(word) for word in set(wording.split()))
         least = -int(-MIN_CONTAINMENT * len(ranks) // 1)
-        prefixes += [(label, ranks, least, i, rank) for i, rank in enumerate(ranks[:len(ranks) - least + 1])]
-    return order, spark.createDataFrame(prefixes, "label string, template array<int>, least int, place int, rank int")
+        naming = [order.index(word) for word in NAMING.intersection(wording.split())]
+        prefixes += [(label, ranks, naming, least, i, rank) for i, rank in enumerate(ranks[:len(ranks) - least + 1])]
+    return order, spark.createDataFrame(
+        prefixes, "label string, template array<int>, naming array<int>, least int, place int, rank int")
 
 
 def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per input row: doc_id, n_words, places (of all phrases), phrases (labels found so) and notices.
 
     ``notices`` holds (containment, label) for the best template of each block
-    that contains at least ``MIN_CONTAINMENT`` of one.  A NULL or empty text has
+    that contains at least ``MIN_CONTAINMENT`` of one and the words that name it.  A NULL or empty text has
     no words, places or notices.
     """
     vocabulary = sorted({word for wording in TEMPLATES for word in wording.split()})
@@ -88,7 +92,7 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
            .where(F.size("ranks") >= F.col("least"))
            .where(F.least(F.size("ranks") - F.col("own_place"), F.size("template") - F.col("place")) >= F.col("least")))
     common = F.size(F.array_intersect("ranks", "template"))
-    notices = (met.where(common >= F.col("least"))
+    notices = (met.where(common >= F.col("least")).where(F.size(F.array_except("naming", "ranks")) == 0)
                .select("row", "at", F.struct((common / F.size("template")).alias("containment"),
                                              F.size("template").alias("size"), "label").alias("match"))
                .groupBy("row", "at").agg(F.max("match").alias("match"))
