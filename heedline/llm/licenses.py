@@ -1,8 +1,10 @@
 """Find license notices in documents, whole or reworded.
 
 Phrases that name a license are found word by word.  Reworded notices are found
-by an exact set-similarity join of text blocks (lines) with license templates:
-a block matches if it contains a large enough part of a template's words.  The
+by an exact set-similarity join of text blocks with license templates: a block
+matches if it contains a large enough part of a template's words.  Blocks are
+short lines, and windows across line breaks that overlap by the length of a
+notice, so that each notice lies whole in one.  The
 words of templates are put in one order, rarest in the corpus first.  A block
 that holds enough of a template must hold one of the template's first few words
 (prefix filter), must have enough words (length filter), and must have enough
@@ -40,6 +42,8 @@ TEMPLATES = {
 #: Words that tell one license from another; those of a template must all be there.
 NAMING = {"apache", "mit", "gnu", "bsd", "cc", "by", "sa", "nc", "creative", "commons", "2", "3"}
 MIN_CONTAINMENT = 0.8
+#: The windows' length, and the longest notice that is sure to lie whole in one: the longest template and a quarter.
+BLOCK_WORDS, NOTICE_WORDS = 30, 20
 
 
 def phrase_places(words: Column, phrase: str) -> Column:
@@ -69,8 +73,9 @@ def _ranked_templates(spark: SparkSession, blocks: DataFrame, vocabulary: list[s
 def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per input row: doc_id, n_words, places (of all phrases), phrases (labels found so) and notices.
 
-    ``notices`` holds (containment, label) for the best template of each block
-    that contains at least ``MIN_CONTAINMENT`` of one and the words that name it.  A NULL or empty text has
+    ``notices`` holds (containment, label) for the templates of which a block
+    contains at least ``MIN_CONTAINMENT`` and the words that name the license,
+    unless a longer template with the same words matches, too.  A NULL or empty text has
     no words, places or notices.
     """
     vocabulary = sorted({word for wording in TEMPLATES for word in wording.split()})
@@ -78,7 +83,11 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     lines = F.transform(F.split(lower_ascii(whole_text(text)), "\n"), lambda line: split_words(line, PUNCTUATION))
     known = F.array(*map(F.lit, vocabulary))
     texts = docs.select(F.col(doc_id).alias("doc_id"), lines.alias("lines")).withColumn("words", F.flatten("lines"))
-    blocks = F.filter(F.transform("lines", lambda line: F.array_intersect(line, known)), lambda b: F.size(b) >= fewest)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - NOTICE_WORDS - 1, F.lit(0)), F.lit(BLOCK_WORDS - NOTICE_WORDS))
+    windows = F.transform(starts, lambda at: F.slice("words", at + 1, BLOCK_WORDS))
+    short = F.filter("lines", lambda line: F.size(line).between(fewest, BLOCK_WORDS))
+    blocks = F.array_distinct(F.filter(F.transform(F.concat(short, windows), lambda block: F.array_intersect(block, known)),
+                                       lambda block: F.size(block) >= fewest))
     texts = stored(texts.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("long").alias("n_words"),
         *(phrase_places(F.col("words"), phrase).alias(label) for phrase, label in PHRASES.items()), blocks.alias("blocks")))
@@ -92,11 +101,15 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
            .where(F.size("ranks") >= F.col("least"))
            .where(F.least(F.size("ranks") - F.col("own_place"), F.size("template") - F.col("place")) >= F.col("least")))
     common = F.size(F.array_intersect("ranks", "template"))
+    wider = lambda one, other: ((F.size(other["template"]) > F.size(one["template"]))
+                                & (F.size(F.array_except(one["template"], other["template"])) == 0))
+    best = F.filter("matches", lambda one: ~F.exists("matches", lambda other: wider(one, other)))
     notices = (met.where(common >= F.col("least")).where(F.size(F.array_except("naming", "ranks")) == 0)
-               .select("row", "at", F.struct((common / F.size("template")).alias("containment"),
-                                             F.size("template").alias("size"), "label").alias("match"))
-               .groupBy("row", "at").agg(F.max("match").alias("match"))
-               .groupBy("row").agg(F.collect_list(F.struct("match.containment", "match.label")).alias("notices")))
+               .groupBy("row", "at").agg(F.collect_set(F.struct(  # as many as there are templates at most
+                   (common / F.size("template")).alias("containment"), "label", "template")).alias("matches"))
+               .select("row", F.explode(F.transform(best, lambda one: F.struct(
+                   one["containment"].alias("containment"), one["label"].alias("label")))).alias("notice"))
+               .groupBy("row").agg(F.collect_set("notice").alias("notices")))
     none = F.array().cast(notices.schema["notices"].dataType)
     found = F.array(*(F.when(F.size(label) > 0, F.lit(label)) for label in PHRASES.values()))
     return (texts.join(notices, "row", "left")
