@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,14 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` mentions it.
+
+    Inside a higher-order function Spark works out an expression each time it occurs.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def split_words(text: Column, gaps: str) -> Column:
     """The text's words, ``gaps`` being the pattern between them; an empty text has none."""
     return F.array_remove(F.split(text, gaps), "")
