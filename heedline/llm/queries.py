@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heedline.llm import (decontamination, exact_dedup, licenses, line_dedup, mixing, secrets, simhash_dedup,
-                          substring_dedup, suffix_dedup, toxicity)
+from heedline.llm import (decontamination, exact_dedup, language, licenses, line_dedup, mixing, secrets, simhash_dedup,
+                          substring_dedup, suffix_dedup, toxicity, whitening)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -88,3 +88,30 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The embeddings on their first sixteen principal components, each scaled to variance 1.
+
+    Entries are first turned into whole numbers, which keeps the sums behind the result exact.
+    """
+    vectors = _table(spark, root, "embeddings").where(whitening.usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = vectors.select("vec_id", whole.alias("vector"))
+    model = whitening.fit_whitening(vectors, "vector")
+    n, sums = model.moments.n, [int(total) for total in model.moments.sums]
+    total = F.array(*map(F.lit, sums)).cast("array<long>")
+    far = F.aggregate(F.zip_with("vector", total, lambda x, s: (x * n - s) * (x * n - s)), F.lit(0).cast("long"), lambda a, b: a + b)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return (whitening.whitened(vectors, model, "vector")
+            .select("vec_id", F.lit(n).cast("long").alias("n"), far.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+                    F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from four fifths of those that name theirs; the rest is held out."""
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.fit_languages(docs.where(~held_out))
+    return language.languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
