@@ -117,15 +117,13 @@ GROUP_COLUMNS = ["analysis_key", "language_name", "is_mobile", "page_type", "ent
 def daily_attention(fact: DataFrame, languages: DataFrame, side: DataFrame) -> DataFrame:
     """Daily views per analysis key, language, medium and page type (before bucketing).
 
-    Equal to summing the enriched hourly rows per UTC day.  The fact is
-    hash-partitioned once on the resolution key (base wiki code, title) and
-    summed to (day, wiki, title, page type) inside those partitions, so the
-    same partitioning serves the aggregation and the join with the entity
-    side: the hourly rows cross the network once.
+    Equal to summing the enriched hourly rows per UTC day.  The fact is summed
+    to (day, wiki, title, page type) first, before it is shuffled: only day sums
+    cross the network, and a page that is viewed every hour sends one row a task
+    and day.  Adaptive execution can split a hot page in the join that follows.
     """
-    keyed = fact.withColumn("_bw", base_wiki("wiki")).repartition("_bw", "title")
-    daily_fact = (keyed.groupBy("_bw", "title", F.to_date("datehour").alias("date_id"), "wiki", "page_type")
-                  .agg(F.sum("views").alias("views")))
+    daily_fact = (fact.groupBy(base_wiki("wiki").alias("_bw"), "title", F.to_date("datehour").alias("date_id"), "wiki",
+                               "page_type").agg(F.sum("views").alias("views")))
     resolved = _resolve_keyed(attach_language(daily_fact, languages), side)
     return (resolved.groupBy("date_id", *GROUP_COLUMNS).agg(F.sum("views").alias("daily_views"))
             .select("date_id", *GROUP_COLUMNS, "daily_views"))

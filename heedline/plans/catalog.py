@@ -16,7 +16,7 @@ from heedline.operators import (approx, audit, checks, graph, incremental, joblo
                                 rollup, series)
 from heedline.operators import entities as ent
 from heedline.plans import jobs as scheduled
-from heedline.plans.pipeline import DEFAULT_LOADED_AT, AttentionPipeline, write_table
+from heedline.plans.pipeline import DEFAULT_LOADED_AT, AttentionPipeline, warehouse_dir, write_table
 from heedline.session import store_dir
 from heedline.sources import payloads as payload_lookups
 from heedline.sources.tables import DEFAULT_AS_OF, read_table, scan_pageviews
@@ -577,17 +577,17 @@ def _job_dir(spark, root, name):
 
 def entity_snapshot_prepare(spark: SparkSession, root: str) -> DataFrame:
     """Store the prepared entity tables; returns the entity dimension."""
-    return scheduled.entity_snapshot_prepare(spark, root, _job_dir(spark, root, "warehouse"))
+    return scheduled.entity_snapshot_prepare(spark, root, warehouse_dir(spark, root))
 
 
 def daily_attention_build(spark: SparkSession, root: str) -> DataFrame:
     """The scheduled daily build; returns the stored base."""
-    return scheduled.daily_attention_build(spark, root, _job_dir(spark, root, "warehouse"))
+    return scheduled.daily_attention_build(spark, root, warehouse_dir(spark, root))
 
 
 def attention_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Backfill of the base for April 2026."""
-    return scheduled.attention_backfill(spark, root, _job_dir(spark, root, "warehouse"))
+    return scheduled.attention_backfill(spark, root, warehouse_dir(spark, root))
 
 
 def lookup_seed_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -9,39 +9,27 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heedline.operators import incremental, joblog, pageviews, resolve, rollup, series
-from heedline.plans.pipeline import DEFAULT_LOADED_AT, prepare_entity_tables, write_table
+from heedline.plans.pipeline import DEFAULT_LOADED_AT, entity_tables, prepare_entity_tables, write_table
 from heedline.session import ensure_utc
+from heedline.sources.builds import Build
 from heedline.sources.loads import add_load, finished_loads, read_loads
 from heedline.sources.payloads import language_dimension, namespace_dimension, payload_problems
 from heedline.sources.tables import DEFAULT_AS_OF, as_utc, read_table, scan_pageviews
 
-SNAPSHOT_TABLES = ("bridge", "class_levels", "structural", "dimension", "entity_side")
-
 
 def entity_snapshot_prepare(spark: SparkSession, root: str, out: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
     """Store the bridge, class levels, structural set and entity dimension of a snapshot.
 
-    Returns the stored entity dimension.
+    They replace those of the snapshot before.  Returns the stored entity dimension.
     """
-    paths = prepare_entity_tables(spark, root, loaded_at, f"{out}/entity_snapshot")
+    paths = prepare_entity_tables(spark, root, loaded_at, out)
     return spark.read.parquet(paths["dimension"])
 
 
-def _snapshot_paths(spark: SparkSession, root: str, out: str, loaded_at) -> dict[str, str]:
-    paths = {n: f"{out}/entity_snapshot/{n}" for n in SNAPSHOT_TABLES}
-    try:
-        for p in paths.values():
-            spark.read.parquet(p).schema
-    except AnalysisException:  # missing tables are prepared first
-        paths = prepare_entity_tables(spark, root, loaded_at, f"{out}/entity_snapshot")
-    return paths
-
-
 def _base_for_window(spark, root, paths, start, end, threshold) -> DataFrame:
     days = (as_utc(end) - as_utc(start)).days
     fact = pageviews.build_fact(scan_pageviews(spark, root, end, days),
@@ -56,18 +44,21 @@ def daily_attention_build(spark: SparkSession, root: str, out: str, as_of=DEFAUL
     """Build and store the attention base and the trends, cross-language and unmatched marts.
 
     The base is written first and the marts are computed from the stored
-    base.  Returns the stored base.
+    base.  All four replace those of the run before at once; read them with
+    ``sources.builds.built_table(spark, f"{out}/daily_attention", name)``.
+    Returns the stored base.
     """
     ensure_utc(spark)
     as_of = as_utc(as_of)
-    paths = _snapshot_paths(spark, root, out, loaded_at)
-    base = _base_for_window(spark, root, paths, as_of - dt.timedelta(days=days), as_of, threshold)
-    write_table(base, f"{out}/attention_base")
-    stored = spark.read.parquet(f"{out}/attention_base")
+    paths = entity_tables(spark, root, loaded_at, out)
+    build = Build(spark, f"{out}/daily_attention")
+    stored = build.write("attention_base", _base_for_window(spark, root, paths, as_of - dt.timedelta(days=days), as_of,
+                                                            threshold))
     growth = series.attention_growth(stored)
-    write_table(series.semantic_trends(series.trend_signals(growth)), f"{out}/semantic_trends")
-    write_table(series.cross_language_propagation(stored), f"{out}/cross_language_propagation")
-    write_table(series.unmatched_attention(growth), f"{out}/unmatched_attention")
+    build.write("semantic_trends", series.semantic_trends(series.trend_signals(growth)))
+    build.write("cross_language_propagation", series.cross_language_propagation(stored))
+    build.write("unmatched_attention", series.unmatched_attention(growth))
+    build.finish()
     return stored.select(*rollup.BASE_COLUMNS)
 
 
@@ -80,7 +71,7 @@ def attention_backfill(spark: SparkSession, root: str, out: str, start="2026-04-
     those that have no rows any more.  Returns the stored rows of the range.
     """
     ensure_utc(spark)
-    paths = _snapshot_paths(spark, root, out, loaded_at)
+    paths = entity_tables(spark, root, loaded_at, out)
     base = _base_for_window(spark, root, paths, start, end, threshold).select(*rollup.BASE_COLUMNS)
     s, e = as_utc(start).date(), as_utc(end).date()
     add_load(base, f"{out}/attention_base_by_day", F.lit(s).alias("first_day"), F.lit(e).alias("end_day"),

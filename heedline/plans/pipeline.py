@@ -7,17 +7,17 @@
                                                             └→ growth → trends, cross-language, unmatched
 
 Entity preparation (the class-graph walk in particular) is the one
-iterative step.  Its results are written once per session to the shared
-store and read back, so every query of the session reuses the same prepared
-tables instead of walking the graph again.  Stored tables go with the version of
-the source files that they were made from, and each is written to a new folder,
-so results obtained earlier stay readable.
+iterative step.  Its results are written once per snapshot to the shared
+store and read back, so every query and every scheduled job reuses the same
+prepared tables instead of walking the graph again.  Stored tables go with the
+version of the source files that they were made from, and each is written to a new
+folder, so results obtained earlier stay readable.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from heedline.operators import entities as ent
 from heedline.operators import graph, pageviews, resolve, rollup, series
 from heedline.session import ensure_utc, store_dir
+from heedline.sources.builds import Build, latest_build
 from heedline.sources.tables import DEFAULT_AS_OF, as_utc, read_table, scan_pageviews, table_path
 
 DEFAULT_LOADED_AT = DEFAULT_AS_OF
 ENTITY_TABLES = ("entities", "structural_roots")
+SNAPSHOT_TABLES = ("bridge", "class_levels", "structural", "dimension", "entity_side")
 PAGE_TABLES = ("pageviews_hourly", "wiki_languages", "wiki_namespaces", "project_rules")
 
 # Prepared entity tables per (application, source root, load time) in this
@@ -49,43 +51,61 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def source_version(spark: SparkSession, root: str, *tables: str) -> int:
-    """A number that changes when files of the tables are added, removed or written again; no content is read."""
-    files = [spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(root, name))
-             .select("path", "length", "modificationTime") for name in tables]
+def source_versions(spark: SparkSession, root: str, tables: tuple[str, ...]) -> dict[str, int]:
+    """For each table a number that changes when its files are added, removed or written again; no content is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([table_path(root, name) for name in tables]).select("path", "length", "modificationTime"))
     hashed = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
-    return int(reduce(DataFrame.unionAll, files).agg(F.sum(hashed)).first()[0] or 0)
+    of = lambda name: F.sum(F.when(F.contains(F.col("path"), F.lit(f"/{name}.parquet")), hashed)).alias(name)
+    return {name: int(version or 0) for name, version in files.agg(*map(of, tables)).first().asDict().items()}
+
+
+def entity_snapshot_dir(spark: SparkSession, root: str, out: str | None = None) -> str:
+    """Where the prepared entity tables of a source root are built: under ``out``, or else in the shared store."""
+    return f"{out or warehouse_dir(spark, root)}/entity_snapshot"
+
+
+def warehouse_dir(spark: SparkSession, root: str) -> str:
+    """The folder in the shared store where scheduled jobs keep and replace their tables for a source root."""
+    return store_dir(spark, root, "jobs", "warehouse")
+
+
+def _snapshot_source(versions: dict[str, int], loaded_at) -> str:
+    return "-".join([*(str(versions[name]) for name in ENTITY_TABLES), f"{as_utc(loaded_at):%Y%m%d%H%M%S}"])
 
 
 def prepare_entity_tables(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT,
                           out: str | None = None) -> dict[str, str]:
     """Build and store the sitelink bridge, structural set, class levels and entity dimension.
 
-    Returns the stored folders by name.  The snapshot is read with only the
-    columns each step needs.
+    The new tables replace those prepared before as a whole.  Returns the stored
+    folders by name.  The snapshot is read with only the columns each step needs.
     """
     ensure_utc(spark)
-    if out is None:
-        folder = "entity_snapshot" if as_utc(loaded_at) == DEFAULT_LOADED_AT else \
-            f"entity_snapshot-{as_utc(loaded_at):%Y%m%d%H%M%S}"
-        out = store_dir(spark, root, "jobs", "warehouse", folder, uuid.uuid4().hex)
-    cols = ent.ITEM_COLUMNS
-    entities = ent.read_entities(spark, root, cols)
+    source = _snapshot_source(source_versions(spark, root, ENTITY_TABLES), loaded_at)
+    build = Build(spark, entity_snapshot_dir(spark, root, out), source)
+    entities = ent.read_entities(spark, root, ent.ITEM_COLUMNS)
     roots = read_table(spark, root, "structural_roots", ["numeric_id"])
-    levels = graph.class_levels(spark, graph.subclass_edges(entities.select("numeric_id", "type", "subclass_of")),
-                                roots)
-    paths = {name: f"{out}/{name}" for name in ("bridge", "class_levels", "structural", "dimension", "entity_side")}
-    write_table(levels, paths["class_levels"])
-    closure = spark.read.parquet(paths["class_levels"]).select("numeric_id")
-    structural = graph.structural_entities(entities.select("numeric_id", "type", "instance_of", "subclass_of"),
-                                           closure)
-    write_table(structural, paths["structural"])
-    write_table(ent.sitelink_bridge(entities.select("numeric_id", "type", "sitelinks")), paths["bridge"])
-    items = ent.entity_items(entities, loaded_at)
-    write_table(ent.entity_dimension(items, spark.read.parquet(paths["structural"])), paths["dimension"])
-    write_table(ent.entity_side(spark.read.parquet(paths["bridge"]), spark.read.parquet(paths["dimension"])),
-                paths["entity_side"])
-    return paths
+    edges = graph.subclass_edges(entities.select("numeric_id", "type", "subclass_of"))
+    levels = build.write("class_levels", graph.class_levels(spark, edges, roots))
+    structural = build.write("structural", graph.structural_entities(
+        entities.select("numeric_id", "type", "instance_of", "subclass_of"), levels.select("numeric_id")))
+    bridge = build.write("bridge", ent.sitelink_bridge(entities.select("numeric_id", "type", "sitelinks")))
+    dimension = build.write("dimension", ent.entity_dimension(ent.entity_items(entities, loaded_at), structural))
+    build.write("entity_side", ent.entity_side(bridge, dimension))
+    return _snapshot_paths(build.finish())
+
+
+def _snapshot_paths(folder: str) -> dict[str, str]:
+    return {name: f"{folder}/{name}" for name in SNAPSHOT_TABLES}
+
+
+def entity_tables(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT, out: str | None = None,
+                  versions: dict[str, int] | None = None) -> dict[str, str]:
+    """The folders of the prepared entity tables, which are made first unless there are some of the same source files."""
+    source = _snapshot_source(versions or source_versions(spark, root, ENTITY_TABLES), loaded_at)
+    folder = latest_build(spark, entity_snapshot_dir(spark, root, out), source)
+    return _snapshot_paths(folder) if folder else prepare_entity_tables(spark, root, loaded_at, out)
 
 
 class AttentionPipeline:
@@ -97,8 +117,13 @@ class AttentionPipeline:
         self.root = root
         self.loaded_at = as_utc(loaded_at)
 
+    @cached_property
+    def versions(self) -> dict[str, int]:
+        """The state of all source files when this pipeline first asked for it."""
+        return source_versions(self.spark, self.root, (*ENTITY_TABLES, *PAGE_TABLES))
+
     def version(self) -> int:
-        return source_version(self.spark, self.root, *ENTITY_TABLES, *PAGE_TABLES)
+        return sum(self.versions.values())
 
     # inputs -------------------------------------------------------------
     def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -138,12 +163,12 @@ class AttentionPipeline:
     # entity side --------------------------------------------------------
     def _entity_key(self) -> tuple:
         return (self.spark.sparkContext.applicationId, self.root.rstrip("/"), self.loaded_at.isoformat(),
-                source_version(self.spark, self.root, *ENTITY_TABLES))
+                *(self.versions[name] for name in ENTITY_TABLES))
 
     def prepared(self) -> dict[str, str]:
         key = self._entity_key()
         if key not in _PREPARED:
-            _PREPARED[key] = prepare_entity_tables(self.spark, self.root, self.loaded_at)
+            _PREPARED[key] = entity_tables(self.spark, self.root, self.loaded_at, versions=self.versions)
         return _PREPARED[key]
 
     def stored(self, name: str) -> DataFrame:

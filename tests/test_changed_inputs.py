@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -13,17 +14,26 @@ from heedline.plans import catalog
 from heedline.sources.tables import window_filter
 
 
+def _copy(source, target, leave_out=()):
+    """Copy table files one by one: the source may be read-only, and its folders' modes must not come along."""
+    for path in Path(source).rglob("*"):
+        to = Path(target, path.relative_to(source))
+        if path.is_file() and to.relative_to(target).parts[0] not in leave_out:
+            to.parent.mkdir(parents=True, exist_ok=True)
+            shutil.copyfile(path, to)
+
+
 def test_base_follows_its_source_and_old_results_stay(spark, data_dir, tmp_path):
     root = f"{tmp_path}/tables"
-    shutil.copytree(f"{data_dir}/sf0.001", root, copy_function=shutil.copyfile)
+    _copy(f"{data_dir}/sf0.001", root)
     total = lambda df: df.agg(F.sum("daily_views")).first()[0]
     first = catalog.attention_base(spark, root)
     before = total(first)
     rows = spark.read.parquet(f"{root}/pageviews_hourly.parquet")
     rows.unionAll(rows).write.parquet(f"{tmp_path}/doubled")
     changed = f"{tmp_path}/changed"
-    shutil.copytree(root, changed, ignore=shutil.ignore_patterns("pageviews_hourly.parquet"))
-    shutil.copytree(f"{tmp_path}/doubled", f"{changed}/pageviews_hourly.parquet")
+    _copy(root, changed, leave_out=["pageviews_hourly.parquet"])
+    _copy(f"{tmp_path}/doubled", f"{changed}/pageviews_hourly.parquet")
     assert total(catalog.attention_base(spark, changed)) == 2 * before
     extra = [f for f in (tmp_path / "doubled").iterdir() if f.suffix == ".parquet"]
     shutil.copyfile(extra[0], f"{changed}/pageviews_hourly.parquet/more.parquet")

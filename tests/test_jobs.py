@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from heedline.operators import joblog
 from heedline.plans import catalog, jobs
 from heedline.sources import payloads, schemas
+from heedline.sources.builds import built_table
 from heedline.sources.tables import read_table
 from heedline.streaming import jobs as streams
 
@@ -28,7 +29,7 @@ def test_daily_build_rerun_is_identical_and_equals_base(spark, data_dir):
     again = _rows(jobs.daily_attention_build(spark, root, out))
     assert first == again
     assert first == _rows(catalog.attention_base(spark, root))
-    trends = spark.read.parquet(f"{out}/semantic_trends")
+    trends = built_table(spark, f"{out}/daily_attention", "semantic_trends")
     assert _rows(trends) == _rows(catalog.semantic_trends(spark, root))
 
 

@@ -58,9 +58,8 @@ def test_resolution_cases(spark):
         ("en", "Twin", "E:4", "Four", "unclassified", "English", False, True, "2026042510"),
         ("en", "Twin", "E:5", "Five", "unclassified", "English", False, False, "2026042510"),
     ])
-    assert checks.resolution_conservation(fact, ent.sitelink_bridge(spark.createDataFrame(
-        [_entity("Q4", 4, sitelinks=[("enwiki", "Twin", "Twin")]), _entity("Q5", 5, sitelinks=[("enwiki", "Twin", "Twin")])],
-        schemas.ENTITIES))).count() == 1
+    assert checks.resolution_conservation(fact, out).count() == 1  # the page that two items link counts twice
+    assert checks.resolution_conservation(fact, out.where("analysis_key <> 'E:5'")).count() == 0
 
 
 def test_daily_equals_enriched_summed(spark):
@@ -101,7 +100,9 @@ def test_buckets_shares_and_coverage(spark):
     unmatched = {r["analysis_key"]: r["title"] for r in
                  series.unmatched_attention(series.attention_growth(base)).collect()}
     assert unmatched == {"T:en:Special:Search": "Special", "OTHER_UNMATCHED": None}
-    assert checks.rollup_conservation(daily.agg(F.sum("daily_views").alias("enriched_views")), base).count() == 0
+    enriched = daily.withColumnRenamed("daily_views", "views")
+    assert checks.rollup_conservation(enriched, base).count() == 0
+    assert checks.rollup_conservation(enriched, base.where("analysis_key <> 'E:1'")).count() == 1
 
 
 def test_series_with_gap(spark):
