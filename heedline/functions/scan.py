@@ -20,6 +20,19 @@ def _ranges(df: DataFrame, order_cols: list[str]) -> DataFrame:
     return df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id()).checkpoint()
 
 
+def dense_keys(df: DataFrame, order_cols: list[str], out: str) -> DataFrame:
+    """The distinct combinations of ``order_cols``, numbered 1..n in ascending order (NULL first) in ``out``."""
+    n = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = (df.select(*order_cols).distinct().repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+               .withColumn("_at", F.monotonically_increasing_id()).checkpoint())
+    # The id counts up within each range from a first id of its own, which rises from range to range.
+    ranges = ordered.groupBy(F.shiftright("_at", 33).alias("_pid")).agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select("_pid", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return (ordered.join(F.broadcast(offsets), F.shiftright("_at", 33) == F.col("_pid"))
+            .select((F.col("_at") - F.col("_first") + F.col("_before") + 1).alias(out), *order_cols))
+
+
 def average_ranks(df: DataFrame, value: str, out: str) -> DataFrame:
     """Add ``out``: the 1-based rank of ``value`` in ascending order, ties sharing their average rank.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heedline.functions.columns import base_wiki
@@ -101,6 +101,31 @@ def check_accepted_values(df: DataFrame, table: str, col: str, values: list) ->
                 F.lit(col).alias("column_name"), "value", "rows")
 
 
+def count_violations(tables: dict[str, DataFrame], tests: dict[str, list[tuple[str, str, Column]]]) -> DataFrame:
+    """Run declared tests, one aggregation for each table, and report every test, passed or not.
+
+    ``tests`` lists for each table (column, test, condition) triples made by ``not_null``
+    and ``accepted``; a row violates the test if its condition holds.  Repeated rows count each time.
+    """
+    results = []
+    for table, declared in tests.items():
+        counts = tables[table].agg(*(F.count_if(broken).alias(f"v{i}") for i, (_, _, broken) in enumerate(declared)))
+        results.append(counts.select(F.inline(F.array(*(F.struct(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(test).alias("test_name"),
+            F.col(f"v{i}").alias("violations")) for i, (column, test, _) in enumerate(declared))))))
+    return reduce(DataFrame.unionAll, results).withColumn("passed", F.col("violations") == 0)
+
+
+def not_null(*columns: str) -> list[tuple[str, str, Column]]:
+    """The tests that these columns have no NULL."""
+    return [(column, "not_null", F.col(column).isNull()) for column in columns]
+
+
+def accepted(column: str, values: list) -> list[tuple[str, str, Column]]:
+    """The test that a column's values, apart from NULL, are all among ``values``."""
+    return [(column, "accepted_values", F.col(column).isNotNull() & ~F.col(column).isin(values))]
+
+
 def check_freshness(pv: DataFrame, checked_at, warn_after: float = 24, error_after: float = 48) -> DataFrame:
     """Age in hours of the newest hour, graded 'pass', 'warn' or 'error'."""
     from heedline.sources.tables import ts_lit

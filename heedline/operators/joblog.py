@@ -315,3 +315,19 @@ def service_charge_windows(costs: DataFrame, hours: int = 6) -> DataFrame:
     return costs.groupBy("service", w.alias("w")).agg(
         F.max("estimated_usd").alias("max_usd"), F.count("*").alias("samples")) \
         .select("service", F.col("w.start").alias("window_start"), "max_usd", "samples")
+
+
+def run_duration_trend(attributed: DataFrame, days: int = 7) -> DataFrame:
+    """Per model asset and day, the jobs' summed duration against the median of the ``days`` calendar days before.
+
+    Days without jobs are skipped, not counted as 0.  The median is exact: a frame
+    holds at most ``days`` values.
+    """
+    daily = (attributed.where(F.col("duration_seconds").isNotNull())
+             .groupBy(F.to_date("creation_time").alias("day"), "asset").agg(F.sum("duration_seconds").alias("duration_seconds")))
+    before = Window.partitionBy("asset").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    earlier = daily.withColumn("_earlier", F.sort_array(F.collect_list("duration_seconds").over(before)))
+    n = F.size("_earlier")
+    middle = (F.get("_earlier", F.floor((n - 1) / 2).cast("int")) + F.get("_earlier", F.floor(n / 2).cast("int"))) / 2
+    return (earlier.withColumn("median_7d", F.when(n > 0, middle).cast("double"))
+            .select("day", "asset", "duration_seconds", "median_7d", safe_div("duration_seconds", "median_7d").alias("ratio")))

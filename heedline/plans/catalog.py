@@ -12,10 +12,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heedline.operators import (approx, audit, checks, graph, incremental, joblog, pageviews, reports, resolve,
-                                rollup, series)
+from heedline.operators import (approx, audit, checks, graph, hierarchy, incremental, joblog, names, reach, reports,
+                                resolve, rollup, series)
 from heedline.operators import entities as ent
 from heedline.plans import jobs as scheduled
+from heedline.plans import marts
 from heedline.plans.pipeline import DEFAULT_LOADED_AT, AttentionPipeline, warehouse_dir, write_table
 from heedline.session import store_dir
 from heedline.sources import payloads as payload_lookups
@@ -293,6 +294,61 @@ def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
     return reports.hourly_profile(AttentionPipeline(spark, root).hourly())
 
 
+def language_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """Which language communities look at the same entities, whatever their size."""
+    return reach.language_similarity(AttentionPipeline(spark, root).stored_daily())
+
+
+def entity_language_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Each entity's views per day, language by language in one common order."""
+    return reach.entity_language_matrix(AttentionPipeline(spark, root).stored_daily())
+
+
+def attention_half_life(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Each entity's peak day, and how fast attention rose to it and fell again."""
+    return reach.attention_half_life(AttentionPipeline(spark, root).stored_daily(as_of, days), as_of, days)
+
+
+def class_attention_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Viewed entities and their views for every class, classes above included."""
+    p = AttentionPipeline(spark, root)
+    items = p.entities(["numeric_id", "type", "instance_of", "subclass_of"])
+    return hierarchy.class_attention_rollup(spark, p.stored_daily(), items, p.dimension())
+
+
+def unmatched_causes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 10) -> DataFrame:
+    """Why each unmatched page stays unmatched, with the items of its name that lack a link to it."""
+    p = AttentionPipeline(spark, root)
+    items = p.entities(["numeric_id", "type", "sitelinks", *ent.LABEL_FALLBACK])
+    return names.unmatched_causes(p.fact(as_of, days), p.bridge(), items)
+
+
+# -- published marts --------------------------------------------------------------------------
+def published_marts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 10,
+                    threshold: int = rollup.DEFAULT_THRESHOLD) -> DataFrame:
+    """Build all marts, make them readable in SQL under their names and report what each name holds."""
+    built = marts.build_marts(spark, root, warehouse_dir(spark, root), as_of, days, threshold)
+    marts.publish(spark, built)
+    return marts.mart_summary(built)
+
+
+def mart_column_tests(spark: SparkSession, root: str) -> DataFrame:
+    """The declared column tests of the fact, the enriched rows and the marts, with their violations."""
+    p = AttentionPipeline(spark, root)
+    base = p.stored_base()
+    growth = series.attention_growth(base)
+    tables = {"attention_base": base, "attention_growth": growth, "trend_signals": series.trend_signals(growth),
+              "unmatched_attention": series.unmatched_attention(growth),
+              "cross_language_propagation": series.cross_language_propagation(base),
+              "pageview_fact": p.fact(), "enriched_pageviews": p.enriched()}
+    return checks.count_violations(tables, marts.column_tests())
+
+
+def bi_model_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the base as a star of whole-number keys; returns its facts."""
+    return marts.bi_model_export(spark, _base(spark, root), f"{warehouse_dir(spark, root)}/bi_model")
+
+
 # -- checks -----------------------------------------------------------------------------------
 def classification_conservation(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned and classified view totals, reported when they differ."""
@@ -338,7 +394,7 @@ def data_test_suite(spark: SparkSession, root: str) -> DataFrame:
 def column_tests(spark: SparkSession, root: str) -> DataFrame:
     """Declared column tests on inputs and pipeline tables, as violating values."""
     p = AttentionPipeline(spark, root)
-    page_types = sorted(set(_page_types()))
+    page_types = marts.PAGE_TYPES
     frames = [
         checks.check_not_null(p.clean(), "clean_pageviews", ["wiki", "title", "datehour"]),
         checks.check_not_null(p.entities(["id", "numeric_id", "type"]), "entities", ["id", "numeric_id", "type"]),
@@ -368,12 +424,6 @@ def column_tests(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def _page_types() -> list[str]:
-    """The fourteen page types a classified row may carry."""
-    return ["article", "namespace", "wikiquote", "wiktionary", "mediawiki", "wikisource", "wikibooks",
-            "wikiversity", "wikivoyage", "wikinews", "donation", "commons", "wikispecies", "portal"]
-
-
 def pageview_freshness(spark: SparkSession, root: str, checked_at="2026-05-01T12:00:00+00:00",
                        warn_after: float = 24, error_after: float = 48) -> DataFrame:
     """Age of the newest hour of the source, graded against warn and error limits."""
@@ -538,6 +588,11 @@ def failure_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return joblog.failure_breakdown(attributed, history)
 
 
+def run_duration_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each model asset's daily job duration against its median of the seven days before."""
+    return joblog.run_duration_trend(_attributed(spark, root))
+
+
 def asset_cost_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Assets ranked by scan cost over the whole history."""
     return joblog.asset_cost_ranking(_attributed(spark, root))
