@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 
 from heedline.llm.common import stored, whole_text
 from heedline.llm.components import components
+from heedline.operators.sizing import broadcast_if_bounded
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _BLOCK = 1 << 16
+#: The hashes of rows to leave out are broadcast up to this number (8 bytes each).
+MAX_BROADCAST_ROWS = 5_000_000
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -48,18 +51,24 @@ def fingerprint(text: str, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > n, bitorder="little").tobytes(), "little")
 
 
+def _row_key(doc_id: Column, text: Column) -> Column:
+    """What tells rows apart that have the same id or none: a hash of id and text."""
+    return F.xxhash64(doc_id.isNull(), doc_id, text.isNull(), text)
+
+
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 4) -> DataFrame:
-    """(doc_id, fingerprint), the fingerprint as a signed 64-bit number."""
+    """(doc_id, row_key, fingerprint), the fingerprint as a signed 64-bit number."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(x.as_py(), shingle_words) for x in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), pa.array(found.view(np.int64))],
+                                             ["doc_id", "row_key", "fingerprint"])
 
-    narrow = docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"))
+    narrow = docs.select(F.col(doc_id).alias("doc_id"), _row_key(F.col(doc_id), F.col(text)).alias("row_key"),
+                         whole_text(text).alias("text"))
     kind = narrow.schema["doc_id"].dataType.simpleString()
-    return narrow.mapInArrow(sign, f"doc_id {kind}, fingerprint long")
+    return narrow.mapInArrow(sign, f"doc_id {kind}, row_key long, fingerprint long")
 
 
 def position_sets(equal_bytes: int, width: int) -> list[tuple[int, ...]]:
@@ -125,6 +134,17 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return postings.repartition("key").sortWithinPartitions("key").mapInArrow(link, "node long, other long")
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of each row, and for each distinct fingerprint its component (a fingerprint) and component_id."""
+    signed = stored(fingerprints(docs, doc_id, text, shingle_words))
+    classes = stored(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    reached = components(fingerprint_links(classes.select("fingerprint"), max_bits))
+    classes = stored(classes.join(reached, F.col("fingerprint") == F.col("node"), "left")
+                     .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
+    first = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return signed, stored(classes.join(first, "component").select("fingerprint", "component", "component_id"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 4,
                     max_bits: int = 4) -> DataFrame:
     """Group documents: doc_id, fingerprint (16 hexadecimal digits) and component_id, one row per input row.
@@ -133,19 +153,29 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     over fingerprints differing in at most ``max_bits`` (0 to 7) bits.  Texts
     without words, NULL included, have fingerprint 0, which links like any other.
     """
-    signed = stored(fingerprints(docs, doc_id, text, shingle_words))
-    classes = stored(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    reached = components(fingerprint_links(classes.select("fingerprint"), max_bits))
-    classes = stored(classes.join(reached, F.col("fingerprint") == F.col("node"), "left")
-                     .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
-    first = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = stored(classes.join(first, "component").select("fingerprint", "component_id"))
+    signed, classes = _grouped(docs, doc_id, text, shingle_words, max_bits)
     return (signed.join(classes, "fingerprint")
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
 
 
-def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` whose document is the first of its group; rows without an id stay."""
-    grouped = near_duplicates(docs, doc_id, **options)
-    later = grouped.where("doc_id <> component_id").select(F.col("doc_id").alias("_later_id")).distinct()
-    return docs.join(later, F.col(doc_id) == F.col("_later_id"), "left_anti")
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 4,
+                            max_bits: int = 4) -> DataFrame:
+    """One row of ``docs`` for each group: the one with the smallest id, or any one if none of them has an id.
+
+    Of rows that repeat that id, one stays as well.  Only hashes of the rows that
+    go are joined with the documents, not their fingerprints.
+    """
+    signed, classes = _grouped(docs, doc_id, text, shingle_words, max_bits)
+    rows = stored(signed.join(classes, "fingerprint").groupBy("component", "row_key")
+                  .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))
+    first = rows.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    first = first.select("component", F.col("first.row_key").alias("stays"))
+    judged = stored(rows.join(first, "component").where("row_key <> stays or n > 1")
+                    .select(F.col("row_key").alias("gone"), (F.col("row_key") == F.col("stays")).alias("repeated")))
+    key = _row_key(docs[doc_id], docs[text])
+    kept = docs.join(broadcast_if_bounded(judged, MAX_BROADCAST_ROWS), key == judged["gone"], "left_anti")
+    repeated = judged.where("repeated")
+    if repeated.isEmpty():
+        return kept
+    again = docs.join(repeated, key == judged["gone"], "left_semi").withColumn("_row_key", key)
+    return kept.unionAll(again.dropDuplicates(["_row_key"]).drop("_row_key"))
