@@ -169,7 +169,7 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     rows = stored(signed.join(classes, "fingerprint").groupBy("component", "row_key")
                   .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))
     first = rows.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
-    first = first.select("component", F.col("first.row_key").alias("stays"))
+    first = stored(first.select("component", F.col("first.row_key").alias("stays")))  # so that a join with a large group can be split
     judged = stored(rows.join(first, "component").where("row_key <> stays or n > 1")
                     .select(F.col("row_key").alias("gone"), (F.col("row_key") == F.col("stays")).alias("repeated")))
     key = _row_key(docs[doc_id], docs[text])
