@@ -1,8 +1,10 @@
 """Audits of the pipeline's known weak spots: double classification, ambiguous
-sitelinks, unknown wiki codes, late rows, sitelink coverage and near misses."""
+sitelinks, unknown wiki codes, late rows, missing hours, sitelink coverage and near misses."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from heedline.functions.columns import base_wiki, safe_div, wiki_code_of_site
 from heedline.functions.scan import previous_max_in_file_order
 from heedline.operators.entities import items_only
 from heedline.operators.pageviews import with_rule_types
+from heedline.sources.tables import as_utc, ts_lit
 
 
 def double_classified_wikis(clean: DataFrame, rules: DataFrame) -> DataFrame:
@@ -60,6 +63,34 @@ def late_pageview_audit(raw_in_file_order: DataFrame, tolerance_hours: int = 1)
                  F.max(F.floor(lag_h)).cast("bigint").alias("max_lag_hours")))
 
 
+def source_gaps(raw: DataFrame, as_of, days: int = 10) -> DataFrame:
+    """Runs of hours for which the source delivered no row of a wiki, with the views usually seen then.
+
+    ``raw`` holds the window of ``days`` days before ``as_of``, uncleaned: an hour with
+    rows counts as delivered, whatever they hold.  The log is summed to one row per wiki
+    and hour before the shuffle; each wiki's delivered hours then fit in one array.
+    Usual views are the mean, at that hour of day, over the days that have rows then.
+    """
+    start = as_utc(as_of) - dt.timedelta(days=days)
+    hour = F.floor((F.unix_seconds("datehour") - F.lit(int(start.timestamp()))) / 3600).cast("int")
+    delivered = (raw.where(F.col("wiki") != "").groupBy("wiki", hour.alias("hour"))
+                 .agg(F.coalesce(F.sum("views"), F.lit(0)).alias("views")))
+    by_hour_of_day = (delivered.groupBy("wiki", (F.col("hour") % 24).alias("hour_of_day"))
+                      .agg(F.avg("views").alias("usual"), F.collect_list("hour").alias("hours")))
+    wikis = by_hour_of_day.groupBy("wiki").agg(
+        F.map_from_entries(F.collect_list(F.struct("hour_of_day", "usual"))).alias("usual"),
+        F.array_sort(F.flatten(F.collect_list("hours"))).alias("hours"))
+    # a gap lies between two delivered hours, or between one and an edge of the window
+    after = F.concat(F.array(F.lit(-1)), "hours")
+    before = F.concat("hours", F.array(F.lit(days * 24)))
+    gaps = F.filter(F.arrays_zip(after.alias("after"), before.alias("before")), lambda g: g["before"] - g["after"] > 1)
+    missing = F.sequence(F.col("gap.after") + 1, F.col("gap.before") - 1)
+    usual_views = F.aggregate(missing, F.lit(0.0), lambda total, h: total + F.coalesce(F.try_element_at("usual", h % 24), F.lit(0.0)))
+    return wikis.select("wiki", "usual", F.explode(gaps).alias("gap")).select(
+        "wiki", (ts_lit(start) + F.make_dt_interval(hours=F.col("gap.after") + 1)).alias("gap_start"),
+        F.size(missing).alias("gap_hours"), usual_views.alias("usual_views"))
+
+
 def sitelink_coverage(entities: DataFrame) -> DataFrame:
     """Per site: items with a page there, their share of all items, and unusable links."""
     items = items_only(entities)

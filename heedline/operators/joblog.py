@@ -20,6 +20,9 @@ MAX_ASSET_CHARS = 255
 ALARM_START = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 ALARM_END = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 BUDGET_LEVELS = [50, 100, 150]
+# A runner's line about one built model, such as '3 of 12 OK created table model attention.fct_hits in 4s'.
+BUILD_LINE_REGEX = r"^[0-9]+ of [0-9]+ (OK|ERROR) "
+BUILT_ASSET_REGEX = r" model attention\.([^ ]*)"
 
 # The first '/*' that is followed (after optional white space) by '{' begins the
 # comment; its JSON runs to the first '}' followed by optional white space and '*/'.
@@ -331,3 +334,23 @@ def run_duration_trend(attributed: DataFrame, days: int = 7) -> DataFrame:
     middle = (F.get("_earlier", F.floor((n - 1) / 2).cast("int")) + F.get("_earlier", F.floor(n / 2).cast("int"))) / 2
     return (earlier.withColumn("median_7d", F.when(n > 0, middle).cast("double"))
             .select("day", "asset", "duration_seconds", "median_7d", safe_div("duration_seconds", "median_7d").alias("ratio")))
+
+
+def run_log_reconciliation(logs: DataFrame, attributed: DataFrame) -> DataFrame:
+    """Per day and model asset, the builds that the runner's log reports next to those that telemetry has.
+
+    A log line repeated in all columns counts once.  Both sides are put below each
+    other and counted together, so what only one of them has shows up with zeros.
+    """
+    lines = (logs.where(F.col("log_stream").startswith(RUN_STREAM_PREFIX) & F.col("message").rlike(BUILD_LINE_REGEX)
+                        & F.col("message").rlike(BUILT_ASSET_REGEX)).distinct())
+    logged = lines.select(F.to_date("ts").alias("day"),
+                          F.substring(F.regexp_extract("message", BUILT_ASSET_REGEX, 1), 1, MAX_ASSET_CHARS).alias("asset"),
+                          F.concat(F.lit("logged_"), F.regexp_extract("message", BUILD_LINE_REGEX, 1)).alias("outcome"))
+    jobs = attributed.where(F.col("node_type") == "model").select(F.to_date("creation_time").alias("day"), "asset",
+                                                                  F.col("status").alias("outcome"))
+    count = lambda outcome, name: F.count_if(F.col("outcome") == outcome).alias(name)
+    return (logged.unionByName(jobs).groupBy("day", "asset")
+            .agg(count("logged_OK", "logged_ok"), count("logged_ERROR", "logged_errors"),
+                 count("SUCCESS", "jobs_ok"), count("FAILURE", "jobs_failed"))
+            .withColumn("agrees", (F.col("logged_ok") == F.col("jobs_ok")) & (F.col("logged_errors") == F.col("jobs_failed"))))

@@ -114,6 +114,11 @@ def classify_pageviews(clean: DataFrame, rules: DataFrame, namespaces: DataFrame
     return classify_namespaces(classify_projects(clean, rules, policy), namespaces)
 
 
+def title_in_namespace(canonical, title="title"):
+    """The title with its local namespace name replaced by the canonical one."""
+    return F.concat(canonical, F.lit(":"), strip_ws(after_first_colon(title)))
+
+
 def canonicalize_titles(classified: DataFrame) -> DataFrame:
     """Spell namespace titles with the canonical namespace name.
 
@@ -122,8 +127,7 @@ def canonicalize_titles(classified: DataFrame) -> DataFrame:
     """
     canon = F.col("canonical_namespace")
     rewrite = (F.col("page_type") == NAMESPACE_PAGE_TYPE) & canon.isNotNull() & (canon != "")
-    title = F.when(rewrite, F.concat(canon, F.lit(":"), strip_ws(after_first_colon("title")))) \
-             .otherwise(F.col("title"))
+    title = F.when(rewrite, title_in_namespace(canon)).otherwise(F.col("title"))
     return classified.select("wiki", title.alias("title"), "views", "datehour", "page_type")
 
 

@@ -1,6 +1,6 @@
 """How attention to entities spreads over languages and days.
 
-All operators take the daily roll-up before long-tail bucketing.
+The operators take the daily or hourly roll-up before long-tail bucketing.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from heedline.functions.columns import safe_div
 from heedline.operators.sizing import broadcast_if_bounded
 from heedline.sources.tables import as_utc
 
 
-def _entity_rows(daily: DataFrame) -> DataFrame:
-    return daily.where(F.col("analysis_key").startswith("E:"))
+def _entity_rows(rollup: DataFrame) -> DataFrame:
+    return rollup.where(F.col("analysis_key").startswith("E:"))
 
 
 def language_similarity(daily: DataFrame) -> DataFrame:
@@ -82,3 +83,48 @@ def attention_half_life(daily: DataFrame, as_of, days: int = 30) -> DataFrame:
     return peaked.select("analysis_key", "entity_label", "total_views", "peak_views",
                          F.date_add(F.lit(first), F.col("peak")).alias("peak_date"),
                          (F.col("peak") - before).alias("rise_days"), (after - F.col("peak")).alias("decay_days"))
+
+
+def language_lead_lag(hourly: DataFrame) -> DataFrame:
+    """For every two languages, how often attention to an entity peaks earlier in one, and by how many hours.
+
+    A peak is the earliest of the hours with the most views that an entity has in a
+    language; structural entities are left out.  An entity's peaks are gathered in one
+    array with an element per language, and the median is exact: lags are whole
+    hours, so each pair of languages only counts how often it saw each lag.
+    """
+    at = F.unix_date("date_id") * 24 + F.col("hour")
+    views = (_entity_rows(hourly).where(~F.col("is_structural_entity"))
+             .groupBy("analysis_key", "language_name", at.alias("at")).agg(F.sum("hourly_views").alias("views"))
+             .where("views > 0"))
+    peaks = (views.groupBy("analysis_key", "language_name")
+             .agg(F.max(F.struct("views", (-F.col("at")).alias("minus_at"))).alias("top"))
+             .groupBy("analysis_key")
+             .agg(F.array_sort(F.collect_list(F.struct("language_name", (-F.col("top.minus_at")).alias("at")))).alias("peaks")))
+    later = lambda i: F.slice("peaks", i + 2, F.size("peaks"))
+    pairs = F.flatten(F.transform("peaks", lambda a, i: F.transform(later(i), lambda b: F.struct(
+        a["language_name"].alias("language_a"), b["language_name"].alias("language_b"), (b["at"] - a["at"]).alias("lag")))))
+    return (peaks.select(F.inline(pairs)).groupBy("language_a", "language_b")
+            .agg(F.count("*").alias("entities"), F.count_if(F.col("lag") > 0).alias("a_first"),
+                 F.count_if(F.col("lag") < 0).alias("b_first"), F.count_if(F.col("lag") == 0).alias("same_hour"),
+                 F.median("lag").alias("median_lag_hours")))
+
+
+def attention_change_drivers(daily: DataFrame, as_of, days: int = 14) -> DataFrame:
+    """What made each language's views rise or fall between the two halves of the window.
+
+    Every key is new, gone, up, down or unchanged.  ``contribution`` is a group's change
+    relative to all views of the language in the first half, so a language's contributions
+    add up to its growth.  The totals per language come from the few result rows.
+    """
+    middle = F.lit(as_utc(as_of).date() - dt.timedelta(days=days // 2))
+    views_where = lambda half: F.coalesce(F.sum(F.when(half, F.col("daily_views"))), F.lit(0))
+    keys = (daily.groupBy("language_name", "is_matched", "analysis_key")
+            .agg(views_where(F.col("date_id") < middle).alias("before"), views_where(F.col("date_id") >= middle).alias("after"))
+            .where("before <> 0 OR after <> 0"))
+    driver = (F.when(F.col("before") == 0, "new").when(F.col("after") == 0, "gone")
+              .when(F.col("after") > F.col("before"), "up").when(F.col("after") < F.col("before"), "down").otherwise("unchanged"))
+    groups = (keys.groupBy("language_name", "is_matched", driver.alias("driver"))
+              .agg(F.count("*").alias("keys"), F.sum("before").alias("views_before"), F.sum("after").alias("views_after")))
+    whole = F.sum("views_before").over(Window.partitionBy("language_name"))
+    return groups.withColumn("contribution", safe_div(F.col("views_after") - F.col("views_before"), whole))

@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heedline.operators import (approx, audit, checks, graph, hierarchy, incremental, joblog, names, reach, reports,
-                                resolve, rollup, series)
+from heedline.operators import (approx, audit, checks, graph, hierarchy, incremental, joblog, names, reach, refresh,
+                                reports, resolve, rollup, series)
 from heedline.operators import entities as ent
 from heedline.plans import jobs as scheduled
 from heedline.plans import marts
@@ -309,6 +309,16 @@ def attention_half_life(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, day
     return reach.attention_half_life(AttentionPipeline(spark, root).stored_daily(as_of, days), as_of, days)
 
 
+def language_lead_lag(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Which of every two languages turns to an entity first, and by how many hours."""
+    return reach.language_lead_lag(AttentionPipeline(spark, root).hourly(as_of, days))
+
+
+def attention_change_drivers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 14) -> DataFrame:
+    """New, vanished, rising and falling keys behind each language's change since the week before."""
+    return reach.attention_change_drivers(AttentionPipeline(spark, root).stored_daily(as_of, days), as_of, days)
+
+
 def class_attention_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Viewed entities and their views for every class, classes above included."""
     p = AttentionPipeline(spark, root)
@@ -456,6 +466,11 @@ def late_pageview_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit.late_pageview_audit(raw)
 
 
+def source_gaps(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 10) -> DataFrame:
+    """Hours for which the source delivered nothing for a wiki, with the views usually seen then."""
+    return audit.source_gaps(scan_pageviews(spark, root, as_of, days), as_of, days)
+
+
 def sitelink_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Items linked per site and unusable links."""
     return audit.sitelink_coverage(ent.read_entities(spark, root, ["id", "type", "sitelinks"]))
@@ -499,6 +514,13 @@ def namespace_dimension(spark: SparkSession, root: str) -> DataFrame:
     return payload_lookups.namespace_dimension(read_table(spark, root, "site_payloads"))
 
 
+def lookup_refresh_impact(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 10) -> DataFrame:
+    """Page views that rebuilt lookups would read differently; the tables in use stay as they are."""
+    p = AttentionPipeline(spark, root)
+    return refresh.lookup_refresh_impact(p.clean(as_of, days), p.languages, p.namespaces, language_dimension(spark, root),
+                                         namespace_dimension(spark, root))
+
+
 # -- job telemetry ----------------------------------------------------------------------------
 def _jobs(spark, root) -> DataFrame:
     return read_table(spark, root, "query_jobs")
@@ -593,6 +615,11 @@ def run_duration_trend(spark: SparkSession, root: str) -> DataFrame:
     return joblog.run_duration_trend(_attributed(spark, root))
 
 
+def run_log_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Builds per day and model asset by the runner's log and by job telemetry, side by side."""
+    return joblog.run_log_reconciliation(read_table(spark, root, "container_logs"), _attributed(spark, root))
+
+
 def asset_cost_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Assets ranked by scan cost over the whole history."""
     return joblog.asset_cost_ranking(_attributed(spark, root))
@@ -670,6 +697,11 @@ def pageview_stream_fact_merge(spark: SparkSession, root: str) -> DataFrame:
     return streams.pageview_stream_fact_merge(spark, root, _job_dir(spark, root, "stream_fact"))
 
 
+def attention_live(spark: SparkSession, root: str) -> DataFrame:
+    """The attention base kept current by a stream of hourly views, for every day that it holds."""
+    return streams.attention_live(spark, root, _job_dir(spark, root, "attention_live"))
+
+
 def job_stream_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Streaming per-job metric points."""
     return streams.job_stream_metrics(spark, root, _job_dir(spark, root, "stream_jobs"))

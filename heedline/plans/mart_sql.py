@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the published marts and the reports on reach, causes and hierarchy."""
+"""Reference SQL (DuckDB dialect) for the published marts, the reports on reach, causes and hierarchy, and later audits."""
 
 from heedline.plans import oracle_sql as sql
 
@@ -128,9 +128,91 @@ RUN_DURATION_TREND = sql._ATTRIBUTED + r"""
 )
 SELECT day, asset, d, m, d / nullif(m, 0) FROM trend"""
 
+LANGUAGE_LEAD_LAG = _MONTH + r"""
+, per AS (
+    SELECT analysis_key, language_name, datehour, sum(views) AS v FROM enriched
+    WHERE analysis_key LIKE 'E:%' AND NOT is_structural_entity GROUP BY ALL HAVING sum(views) > 0
+), peaks AS (
+    SELECT * FROM per QUALIFY row_number() OVER (PARTITION BY analysis_key, language_name ORDER BY v DESC, datehour) = 1
+)
+SELECT a.language_name, b.language_name, count(*), count(*) FILTER (a.datehour < b.datehour),
+       count(*) FILTER (a.datehour > b.datehour), count(*) FILTER (a.datehour = b.datehour),
+       CAST(median(epoch(b.datehour) - epoch(a.datehour)) AS DOUBLE) / 3600
+FROM peaks a JOIN peaks b ON a.analysis_key = b.analysis_key AND a.language_name < b.language_name GROUP BY 1, 2"""
+
+ATTENTION_CHANGE_DRIVERS = _FULL.replace("TIMESTAMPTZ '2026-04-21 00:00:00+00'", "TIMESTAMPTZ '2026-04-17 00:00:00+00'") + r"""
+, weeks AS (
+    SELECT language_name, is_matched, analysis_key, coalesce(sum(daily_views) FILTER (date_id < DATE '2026-04-24'), 0) AS b,
+           coalesce(sum(daily_views) FILTER (date_id >= DATE '2026-04-24'), 0) AS a
+    FROM daily GROUP BY ALL
+), whole AS (SELECT language_name, sum(b) AS total FROM weeks GROUP BY 1)
+SELECT language_name, is_matched,
+       CASE WHEN b = 0 THEN 'new' WHEN a = 0 THEN 'gone' WHEN a = b THEN 'unchanged' WHEN a > b THEN 'up' ELSE 'down' END AS driver,
+       count(*), CAST(sum(b) AS BIGINT), CAST(sum(a) AS BIGINT), CAST(sum(a) - sum(b) AS DOUBLE) / nullif(any_value(total), 0)
+FROM weeks JOIN whole USING (language_name) WHERE a <> 0 OR b <> 0 GROUP BY ALL"""
+
+SOURCE_GAPS = "WITH" + sql._PAGE_CHAIN + r"""
+, arrived AS (
+    SELECT wiki, date_trunc('hour', datehour) AS h, coalesce(sum(views), 0) AS v FROM raw WHERE wiki <> '' GROUP BY ALL
+), usual AS (SELECT wiki, hour(h) AS hod, sum(v) / count(*) AS v FROM arrived GROUP BY ALL),
+missing AS (
+    SELECT wiki, h, h - to_hours(row_number() OVER (PARTITION BY wiki ORDER BY h)) AS run
+    FROM (SELECT DISTINCT wiki FROM arrived),
+         (SELECT unnest(range(TIMESTAMPTZ '2026-04-21 00:00:00+00', TIMESTAMPTZ '2026-05-01 00:00:00+00', INTERVAL 1 HOUR)) AS h)
+    WHERE (wiki, h) NOT IN (SELECT (wiki, h) FROM arrived)
+)
+SELECT m.wiki, min(h) AT TIME ZONE 'UTC', CAST(count(*) AS INTEGER), CAST(coalesce(sum(u.v), 0) AS DOUBLE)
+FROM missing m LEFT JOIN usual u ON u.wiki = m.wiki AND u.hod = hour(h) GROUP BY m.wiki, run"""
+
+RUN_LOG_RECONCILIATION = sql._ATTRIBUTED + r"""
+, lines AS (
+    SELECT DISTINCT * FROM container_logs
+    WHERE log_stream LIKE 'runner/attention/%' AND regexp_matches(message, '^\d+ of \d+ (OK|ERROR) ')
+      AND contains(message, ' model attention.')
+), logged AS (
+    SELECT CAST(ts AS DATE) AS day,
+           left(split_part(substr(message, strpos(message, ' model attention.') + 17), ' ', 1), 255) AS asset,
+           count(*) FILTER (split_part(message, ' ', 4) = 'OK') AS ok, count(*) FILTER (split_part(message, ' ', 4) = 'ERROR') AS bad
+    FROM lines GROUP BY ALL
+), jobs AS (
+    SELECT CAST(creation_time AS DATE) AS day, asset, count(*) FILTER (status = 'SUCCESS') AS ok,
+           count(*) FILTER (status = 'FAILURE') AS bad
+    FROM attributed WHERE node_type = 'model' GROUP BY ALL
+)
+SELECT day, asset, coalesce(l.ok, 0), coalesce(l.bad, 0), coalesce(j.ok, 0), coalesce(j.bad, 0),
+       coalesce(l.ok, 0) = coalesce(j.ok, 0) AND coalesce(l.bad, 0) = coalesce(j.bad, 0)
+FROM logged l FULL JOIN jobs j USING (day, asset)"""
+
+# The titles that a page may get with one version of the namespace table; no row if its prefix is no namespace.
+_TITLES = r"""(
+    SELECT p.wiki, p.title, list(DISTINCT CASE WHEN coalesce(n.canonical_namespace, '') = '' THEN p.title
+        ELSE n.canonical_namespace || ':' || regexp_replace(substr(p.title, strpos(p.title, ':') + 1), '^\s+|\s+$', '', 'g') END) AS names
+    FROM pages p JOIN {table} n ON n.wiki_code = split_part(p.wiki, '.', 1) AND n.namespace_name <> ''
+     AND strpos(p.title, ':') > 0 AND lower(n.namespace_name) = lower(regexp_replace(split_part(p.title, ':', 1), '^\s+|\s+$', '', 'g'))
+    GROUP BY ALL
+)"""
+LOOKUP_REFRESH_IMPACT = f"""WITH{sql._PAGE_CHAIN}
+, new_languages AS ({sql.LANGUAGE_DIMENSION}), new_namespaces AS ({sql.NAMESPACE_DIMENSION}),
+pages AS (SELECT wiki, title, coalesce(sum(views), 0) AS views FROM clean GROUP BY ALL),
+now AS {_TITLES.format(table="wiki_namespaces")}, soon AS {_TITLES.format(table="new_namespaces")},
+changes AS (
+    SELECT DISTINCT p.*, 'language' AS change FROM pages p
+    LEFT JOIN wiki_languages a ON a.wiki_code = p.wiki LEFT JOIN new_languages b ON b.wiki_code = p.wiki
+    WHERE coalesce(a.language_name, 'other') <> coalesce(b.language_name, 'other')
+       OR coalesce(a.is_mobile, false) <> coalesce(b.is_mobile, false)
+    UNION ALL
+    SELECT pages.*, CASE WHEN now.names IS NULL OR soon.names IS NULL THEN 'namespace' ELSE 'title' END
+    FROM now FULL JOIN soon USING (wiki, title) JOIN pages USING (wiki, title)
+    WHERE list_sort(now.names) IS DISTINCT FROM list_sort(soon.names)
+)
+SELECT wiki, change, count(*), CAST(sum(views) AS BIGINT) FROM changes GROUP BY ALL"""
+
 MART_SQL: dict[str, str] = {
     "published_marts": PUBLISHED_MARTS, "mart_column_tests": MART_COLUMN_TESTS, "bi_model_export": BI_MODEL_EXPORT,
     "class_attention_rollup": CLASS_ATTENTION_ROLLUP, "unmatched_causes": UNMATCHED_CAUSES,
     "language_similarity": LANGUAGE_SIMILARITY, "entity_language_matrix": ENTITY_LANGUAGE_MATRIX,
     "attention_half_life": ATTENTION_HALF_LIFE, "run_duration_trend": RUN_DURATION_TREND,
+    "language_lead_lag": LANGUAGE_LEAD_LAG, "attention_change_drivers": ATTENTION_CHANGE_DRIVERS, "source_gaps": SOURCE_GAPS,
+    "run_log_reconciliation": RUN_LOG_RECONCILIATION, "lookup_refresh_impact": LOOKUP_REFRESH_IMPACT,
+    "attention_live": sql._over(sql.ATTENTION_BASE, "true"),
 }

@@ -4,9 +4,12 @@ Stateful merges are written as a log of per-batch aggregates: micro-batch
 ``N`` always writes its own folder ``batch_id=N`` (overwriting it), so a
 batch replayed after a failure rewrites the same rows and nothing is counted
 twice.  At the end of a run the log's new batches are added to the merged
-table, which is stored whole as a new version; a version that was not finished
-is ignored.  No watermark is used: rows are never dropped for lateness, however
-late, and no per-key state is kept in the stream.
+table: the days that got rows are stored anew, all others stay as they are, and
+a version that was not finished is ignored.  No watermark is used: rows are never
+dropped for lateness, however late, and no per-key state is kept in the stream.
+
+The live attention base works batch by batch instead: each one stores the days
+that it touches anew while the stream runs.
 
 The job-metric stream deduplicates job ids with streaming state
 (``dropDuplicates``) and writes through the file sink, whose metadata log
@@ -18,7 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heedline.operators import joblog, pageviews
+from heedline.operators import joblog, pageviews, resolve, rollup
+from heedline.operators.sizing import broadcast_if_bounded
+from heedline.plans.pipeline import AttentionPipeline
 from heedline.sources.loads import add_load, finished_loads, read_loads
 from heedline.sources.tables import read_table
 from heedline.streaming.sources import read_stream
@@ -37,29 +42,41 @@ def run_to_end(stream: DataFrame, checkpoint: str, write_batch) -> None:
     q.awaitTermination()
 
 
-def merged(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """The merged table as last stored under ``out``, one row per key with its views summed."""
-    newest = finished_loads(spark, f"{out}/table").orderBy(F.desc("upto")).select("load").limit(1)
-    return read_loads(spark, f"{out}/table", schema, newest)
+def _store_days(rows: DataFrame, path: str, upto) -> None:
+    """Store all rows of some days, by their column ``day``, as the state after batch ``upto``."""
+    add_load(rows.hint("rebalance", "day"), path, F.lit(upto).cast("bigint").alias("upto"), F.collect_set("day").alias("days"),
+             partition_by=("day",))
+
 
+def merged(spark: SparkSession, out: str, schema: str, days: DataFrame | None = None) -> DataFrame:
+    """The merged table under ``out``, each day as last stored; with ``days``, only those."""
+    latest = (finished_loads(spark, f"{out}/table").select("load", "upto", F.explode("days").alias("day"))
+              .groupBy("day").agg(F.max_by("load", "upto").alias("load")))
+    if days is not None:
+        latest = latest.join(days, "day", "left_semi")
+    return read_loads(spark, f"{out}/table", f"{schema}, day DATE", latest).drop("day")
 
-def merge_log(spark: SparkSession, out: str, schema: str) -> DataFrame:
+
+def merge_log(spark: SparkSession, out: str, schema: str, hour: str) -> DataFrame:
     """Add the batches that the merged table lacks to it, and return it as stored.
 
     Call it while no stream writes to the log.  Rows are summed over equal values
-    of all columns but ``views``.
+    of all columns but ``views``.  Only days, by the column ``hour``, that the new
+    batches have rows of are read and written; rows without one share a day of their own.
     """
     log = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(f"{out}/log")
     upto = log.agg(F.max("batch_id")).first()[0]
     versions = finished_loads(spark, f"{out}/table")
     stored_upto = None if versions is None else versions.agg(F.max("upto")).first()[0]
     if stored_upto is None or (upto is not None and upto > stored_upto):
+        day = F.coalesce(F.to_date(hour), F.lit("1970-01-01").cast("date")).alias("day")
         rows = log.drop("batch_id")
         if stored_upto is not None:
-            rows = log.where(F.col("batch_id") > stored_upto).drop("batch_id").unionByName(merged(spark, out, schema))
+            rows = log.where(F.col("batch_id") > stored_upto).drop("batch_id")
+            rows = rows.unionByName(merged(spark, out, schema, rows.select(day).distinct()))
         keys = [c for c in rows.columns if c != "views"]
-        add_load(rows.groupBy(*keys).agg(F.sum("views").alias("views")), f"{out}/table",
-                 F.lit(-1 if upto is None else upto).cast("bigint").alias("upto"))
+        _store_days(rows.groupBy(*keys).agg(F.sum("views").alias("views")).select("*", day), f"{out}/table",
+                    -1 if upto is None else upto)
     return merged(spark, out, schema)
 
 
@@ -79,7 +96,7 @@ def pageview_stream_daily(spark: SparkSession, root: str, out: str, max_files_pe
                 .agg(F.sum("views").alias("views")))
 
     run_to_end(stream, f"{out}/_checkpoint", _log_writer(out, aggregate))
-    return merge_log(spark, out, DAILY_SCHEMA)
+    return merge_log(spark, out, DAILY_SCHEMA, "date")
 
 
 FACT_SCHEMA = "pageview_id STRING, page_type STRING, wiki STRING, title STRING, datehour TIMESTAMP, views BIGINT"
@@ -102,7 +119,37 @@ def pageview_stream_fact_merge(spark: SparkSession, root: str, out: str, max_fil
                 .agg(F.sum("views").alias("views")))
 
     run_to_end(stream, f"{out}/_checkpoint", _log_writer(out, aggregate))
-    return merge_log(spark, out, FACT_SCHEMA)
+    return merge_log(spark, out, FACT_SCHEMA, "datehour")
+
+
+def attention_live(spark: SparkSession, root: str, out: str, threshold: int = rollup.DEFAULT_THRESHOLD,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the attention base current while hourly views arrive, the running day included.
+
+    Every batch is resolved and summed to daily rows, which go to a log by day.  The
+    days that it has rows of are then bucketed again from all of their logged rows: a key
+    that reaches the threshold late takes its earlier views out of the bucket.  A batch
+    costs as much as those days, however long the stream has run; a batch done again
+    after a failure writes the same rows.  Read the base with ``merged(spark, out,
+    rollup.BASE_SCHEMA)`` at any time.
+    """
+    p = AttentionPipeline(spark, root)
+    languages, side = p.languages, p.entity_side()
+    stream = pageviews.build_fact(read_stream(spark, root, "pageviews_hourly", max_files_per_trigger), p.rules, p.namespaces)
+    by = ["date_id", *resolve.GROUP_COLUMNS]
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        (resolve.daily_attention(batch, languages, side).withColumn("day", F.col("date_id")).hint("rebalance", "day")
+         .write.partitionBy("day").mode("overwrite").parquet(f"{out}/log/batch_id={batch_id}"))
+        log = (spark.read.schema(f"{rollup.BASE_SCHEMA}, batch_id BIGINT, day DATE").parquet(f"{out}/log")
+               .where(F.col("batch_id") <= batch_id))
+        days = log.where(F.col("batch_id") == batch_id).select("day").distinct()
+        daily = (log.join(broadcast_if_bounded(days), "day", "left_semi")
+                 .groupBy(*by).agg(F.sum("daily_views").alias("daily_views")))
+        _store_days(rollup.bucket_long_tail(daily, threshold).withColumn("day", F.col("date_id")), f"{out}/table", batch_id)
+
+    run_to_end(stream, f"{out}/_checkpoint", update)
+    return merged(spark, out, rollup.BASE_SCHEMA)
 
 
 def job_stream_metrics(spark: SparkSession, root: str, out: str, principal: str = joblog.DEFAULT_PRINCIPAL,

@@ -8,8 +8,9 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from heedline.operators import incremental, pageviews
+from heedline.operators import incremental, pageviews, resolve, rollup
 from heedline.plans import jobs
+from heedline.plans.pipeline import AttentionPipeline
 from heedline.sources.tables import read_table
 from heedline.streaming import jobs as streams
 
@@ -17,7 +18,7 @@ from heedline.streaming import jobs as streams
 def _split_copy(src_root: str) -> str:
     """A copy of the small tables with the hourly views split into two files (arrival order kept)."""
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for name in ("project_rules", "wiki_namespaces", "query_jobs"):
+    for name in ("project_rules", "wiki_namespaces", "wiki_languages", "query_jobs", "entities", "structural_roots"):
         pq.write_table(pq.read_table(f"{src_root}/{name}.parquet"), f"{root}/{name}.parquet")
     pv = pq.read_table(f"{src_root}/pageviews_hourly.parquet")
     half = pv.num_rows // 2
@@ -59,6 +60,27 @@ def test_stream_fact_merge_equals_batch(spark, data_dir):
     assert got == _rows(incremental.summed_fact(fact))
 
 
+def test_live_base_moves_keys_out_of_their_bucket(spark, data_dir):
+    root = _split_copy(f"{data_dir}/sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    p = AttentionPipeline(spark, root)
+
+    def whole():
+        fact = pageviews.build_fact(read_table(spark, root, "pageviews_hourly"), p.rules, p.namespaces)
+        return _rows(rollup.bucket_long_tail(resolve.daily_attention(fact, p.languages, p.entity_side()), 50))
+
+    live = lambda: streams.attention_live(spark, root, out, threshold=50, max_files_per_trigger=1)
+    before = live()
+    assert _rows(before) == whole()
+    # late rows for days that are already stored; a stopped batch left rows that were never listed
+    late = pq.read_table(f"{root}/pageviews_hourly.parquet/part-0.parquet").slice(0, 2000)
+    pq.write_table(late, f"{root}/pageviews_hourly.parquet/part-2.parquet")
+    before.withColumn("day", F.col("date_id")).write.partitionBy("day").parquet(f"{out}/table/rows/load=stopped")
+    assert _rows(live()) == whole() == _rows(streams.merged(spark, out, rollup.BASE_SCHEMA))
+    first_day = spark.read.parquet(f"{out}/table/loads").orderBy(F.desc("upto")).first()["days"]
+    assert 0 < len(first_day) < 20  # only the days with new rows were stored again
+
+
 def test_incremental_loads_equal_full_build_and_rerun_is_stable(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
