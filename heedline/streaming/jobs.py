@@ -11,9 +11,8 @@ dropped for lateness, however late, and no per-key state is kept in the stream.
 The live attention base works batch by batch instead: each one stores the days
 that it touches anew while the stream runs.
 
-The job-metric stream deduplicates job ids with streaming state
-(``dropDuplicates``) and writes through the file sink, whose metadata log
-commits each batch exactly once.
+The job-metric stream looks for repeated jobs among the stored points of the
+days on which a batch's jobs were created, so it keeps no job ids in streaming state.
 """
 
 from __future__ import annotations
@@ -152,13 +151,38 @@ def attention_live(spark: SparkSession, root: str, out: str, threshold: int = ro
     return merged(spark, out, rollup.BASE_SCHEMA)
 
 
+POINTS_SCHEMA = ("metric_name STRING, ts TIMESTAMP, value DOUBLE, unit STRING, run_id STRING, asset STRING, node_type STRING, "
+                 "status STRING, job_id STRING, day DATE")
+
+
+def stored_points(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
+    """Metric points of the job stream under ``out``, of all batches or those ``before`` one; None without any.
+
+    A batch that was done again after a failure is listed twice with equal rows, of which one load counts.
+    """
+    loads = finished_loads(spark, f"{out}/points")
+    if loads is None:
+        return None
+    if before is not None:
+        loads = loads.where(F.col("batch_id") < before)
+    return read_loads(spark, f"{out}/points", POINTS_SCHEMA, loads.groupBy("batch_id").agg(F.min("load").alias("load")).select("load"))
+
+
 def job_stream_metrics(spark: SparkSession, root: str, out: str, principal: str = joblog.DEFAULT_PRINCIPAL,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream warehouse job records into per-job metric points, each job id once."""
-    jobs = read_stream(spark, root, "query_jobs", max_files_per_trigger)
-    history = joblog.normalise_jobs(jobs, principal)
-    points = joblog.job_metrics(joblog.attribute_jobs(history), "stream")
-    q = (points.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoint")
-         .outputMode("append").trigger(availableNow=True).start(f"{out}/points"))
-    q.awaitTermination()
-    return spark.read.parquet(f"{out}/points")
+    """Stream warehouse job records into per-job metric points, each job id once.
+
+    Copies of a job have the same creation time, so only the stored days of a batch's own jobs are searched for them.
+    """
+    def add_points(batch: DataFrame, batch_id: int) -> None:
+        history = joblog.normalise_jobs(batch, principal)
+        points = (joblog.job_metrics(joblog.attribute_jobs(history), "stream").select(*joblog.METRIC_COLUMNS)
+                  .withColumn("day", F.to_date("ts")))
+        seen = stored_points(spark, out, batch_id)
+        if seen is not None:
+            days = broadcast_if_bounded(batch.select(F.to_date("creation_time").alias("day")).distinct())
+            points = points.join(seen.join(days, "day", "left_semi").select("day", "job_id"), ["day", "job_id"], "left_anti")
+        add_load(points, f"{out}/points", F.lit(batch_id).cast("bigint").alias("batch_id"), partition_by=("day",))
+
+    run_to_end(read_stream(spark, root, "query_jobs", max_files_per_trigger), f"{out}/_checkpoint", add_points)
+    return stored_points(spark, out).select(*joblog.METRIC_COLUMNS)

@@ -8,7 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from heedline.operators import incremental, pageviews, resolve, rollup
+from heedline.operators import incremental, joblog, pageviews, resolve, rollup
 from heedline.plans import jobs
 from heedline.plans.pipeline import AttentionPipeline
 from heedline.sources.tables import read_table
@@ -81,6 +81,20 @@ def test_live_base_moves_keys_out_of_their_bucket(spark, data_dir):
     assert 0 < len(first_day) < 20  # only the days with new rows were stored again
 
 
+def test_job_stream_takes_each_job_once_across_batches(spark, data_dir):
+    root, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    jobs_table = pq.read_table(f"{data_dir}/sf0.001/query_jobs.parquet")
+    half = jobs_table.num_rows // 2
+    os.makedirs(f"{root}/query_jobs.parquet")
+    pq.write_table(jobs_table.slice(0, half + 50), f"{root}/query_jobs.parquet/part-0.parquet")
+    pq.write_table(jobs_table.slice(half - 50), f"{root}/query_jobs.parquet/part-1.parquet")  # an overlapping export
+    want = _rows(joblog.job_metrics(joblog.attribute_jobs(joblog.normalise_jobs(
+        read_table(spark, root, "query_jobs"))), "stream").select(*joblog.METRIC_COLUMNS))
+    assert _rows(streams.job_stream_metrics(spark, root, out, max_files_per_trigger=1)) == want
+    pq.write_table(jobs_table, f"{root}/query_jobs.parquet/part-2.parquet")  # nothing but repeats
+    assert _rows(streams.job_stream_metrics(spark, root, out, max_files_per_trigger=1)) == want
+
+
 def test_incremental_loads_equal_full_build_and_rerun_is_stable(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
