@@ -3,14 +3,16 @@
 Tasks hash the windows of their documents and send the hashes, packed into one
 binary per hash range, to the tasks that own the ranges.  Those send back the
 places whose hash came from elsewhere, too, packed by ranges of documents.  A
-hash that a task has several times is settled there and sent once, so the
-commonest window of a corpus reaches its owner once per chunk of documents, not
-once per occurrence.
+hash that a chunk of documents has several times is settled there and sent once,
+and a task that has sent a frequent hash twice settles the rest itself.  So the
+commonest window of a corpus reaches its owner a few times per task, not once
+per occurrence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -48,6 +50,37 @@ class Question(NamedTuple):
     data: np.ndarray
 
 
+class Frequent:
+    """Counts the keys that a task meets, in so few slots that rare keys make room for frequent ones.
+
+    A count can be too low, never too high.
+    """
+
+    def __init__(self, slots: int = 1 << 19):
+        self._key, self._note = np.zeros((2, slots), np.uint64)
+        self._times = np.zeros(slots, np.int32)
+
+    def _slots(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slot = (key % np.uint64(len(self._key))).astype(np.int64)
+        return slot, (self._key[slot] == key) & (self._times[slot] > 0)
+
+    def seen(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each key was added, and the note that it came with when it got its slot."""
+        slot, held = self._slots(key)
+        return np.where(held, self._times[slot], 0), self._note[slot]
+
+    def add(self, key: np.ndarray, note: np.ndarray | None = None) -> None:
+        """Count each of the keys once, however often it is among them."""
+        slot, held = self._slots(key)
+        self._times[slot[held]] += 1  # first, so that no key takes the slot of one that is there again
+        self._times[slot[~held]] -= 1
+        new = np.flatnonzero(~held & (self._times[slot] < 1))
+        self._key[slot[new]], self._times[slot[new]] = key[new], 1
+        if note is not None:
+            new = new[self._key[slot[new]] == key[new]]  # of several keys for a slot, one got it
+            self._note[slot[new]] = note[new]
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> np.uint64(32)) * _MIX
     return values ^ values >> np.uint64(29)
@@ -137,19 +170,25 @@ def _joined(parts: list[Found]) -> Found:
     return Found(*map(np.concatenate, zip(*parts))) if parts else Found(*(np.empty(0, np.int64),) * 3)
 
 
-def exchange(texts: DataFrame, ask: Callable[[pa.RecordBatch], Iterator[Question]],
+def exchange(texts: DataFrame, ask: Callable[[Iterator[pa.RecordBatch]], Iterator[Question]],
              answer: Callable[[Found, np.ndarray], Found], kind: np.dtype, ranges: int) -> DataFrame:
-    """(doc_id, places, notes): what chunks settle and what owners answer, gathered for each document, unsorted."""
+    """(doc_id, places, notes): what tasks settle and what owners answer, gathered for each document, unsorted.
+
+    What a task settles depends on the order of its rows, so ``texts`` must come
+    in the same order when a task is run again.
+    """
     schema = pa.schema([("to", pa.int32()), ("n", pa.int32()), ("doc", pa.binary()), ("place", pa.binary()),
                         ("note", pa.binary()), ("data", pa.binary())])
     columns = "to int, n int, doc binary, place binary, note binary, data binary"
 
+    def home(found: Found) -> np.ndarray:
+        """Where the places of a document are gathered; hashed, as ids may have a common step."""
+        return (mixed(found.doc.astype(np.int64).view(np.uint64)) % np.uint64(ranges)).astype(np.int64)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small(batches):
-            for settled, asked, key, data in ask(batch):
-                owner = ((key >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-                yield pa.RecordBatch.from_pylist([*_messages(asked, owner, data), *_messages(settled, settled.doc % ranges)],
-                                                 schema)
+        for settled, asked, key, data in ask(small(batches)):
+            owner = ((key >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+            yield pa.RecordBatch.from_pylist([*_messages(asked, owner, data), *_messages(settled, home(settled))], schema)
 
     def decide(table: pa.Table) -> pa.Table:
         messages = table.to_pylist()
@@ -159,7 +198,7 @@ def exchange(texts: DataFrame, ask: Callable[[pa.RecordBatch], Iterator[Question
             data = np.frombuffer(b"".join(m["data"] for m in questions), kind)
             found.append(answer(_joined([_read(m) for m in questions]), data))
         found = _joined(found)
-        return pa.Table.from_pylist([*_messages(found, found.doc % ranges)], schema)
+        return pa.Table.from_pylist([*_messages(found, home(found))], schema)
 
     def gather(table: pa.Table) -> pa.Table:
         found = _joined([_read(m) for m in table.to_pylist()])
@@ -184,14 +223,20 @@ def found_elsewhere(texts: DataFrame, windows: Callable[[pa.RecordBatch], Iterat
     come back.
     """
 
-    def ask(batch: pa.RecordBatch) -> Iterator[Question]:
-        for found, key in windows(batch):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Question]:
+        asked = Frequent()
+        for found, key in chain.from_iterable(map(windows, batches)):
             order = np.argsort(key, kind="stable")
             first, size = runs(key[order])
             one = order[first]
-            anchor = np.maximum.reduceat(found.note[order], first).astype(kind) if len(first) else first.astype(kind)
-            yield Question(found.at(order[np.repeat(size > 1, size)]), found.at(one), key[one],
-                           key[one].astype(kind) & ~kind(1) | anchor)
+            anchor = np.maximum.reduceat(found.note[order], first).astype(np.uint64) if len(first) else first.astype(np.uint64)
+            # Anchors count by themselves, so that the owner hears of one if there is any.
+            marked = key[one] & ~np.uint64(1) | anchor
+            known = asked.seen(marked)[0] > 1
+            asked.add(marked)
+            new = one[~known]
+            yield Question(found.at(order[np.repeat((size > 1) | known, size)]), found.at(new), key[new],
+                           key[new].astype(kind) & ~kind(1) | anchor[~known].astype(kind))
 
     def answer(found: Found, data: np.ndarray) -> Found:
         order = np.argsort(data)  # the lowest bit tells anchors, which come last

@@ -53,7 +53,7 @@ def repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     words = F.transform(split_words(F.col("data").cast("string"), SPACES), lambda word: F.xxhash64(word)).alias("words")
     ranges = hash_ranges(texts, "data")
     hits = found_elsewhere(texts.select("doc_id", words), lambda batch: _windows(batch, block, block, False), ranges, np.uint32)
-    near = join_texts(texts, hits)
+    near = join_texts(texts, hits).sortWithinPartitions("doc_id")
     near = near.mapInArrow(lambda batches: map(unpacked, batches), near.schema).select("doc_id", words, "places")
     return found_elsewhere(near, lambda batch: _windows(batch, size, block, True), ranges)
 

@@ -17,6 +17,7 @@ edges of copies, each string in them is refined to its full length.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heedline.llm.common import stored, whole_text
-from heedline.llm.repeats import (Found, Question, document_chunks, exchange, found_elsewhere, hash_ranges, join_texts, mixed,
-                                  runs, small, unpacked, window_hashes, within)
+from heedline.llm.repeats import (Found, Frequent, Question, document_chunks, exchange, found_elsewhere, hash_ranges,
+                                  join_texts, mixed, runs, small, unpacked, window_hashes, within)
 
 STRING_BYTES = 200
 INITIAL_BYTES = 48
@@ -89,16 +90,41 @@ def _sorted_out(found: Found, buckets: np.ndarray) -> tuple[Found, np.ndarray]:
     return settled, order[stretch[first]]
 
 
+def _met_before(buckets: np.ndarray, stretches: Frequent, asked: Frequent) -> tuple[np.ndarray, np.ndarray]:
+    """Which samples, one of each initial bucket, a task can settle by what it met earlier: as a whole, or as open.
+
+    A stretch that came twice before repeats as a whole.  Once the task has asked
+    about two stretches of an initial bucket, the owner opens one of each that it
+    hears of, so any other one is open, too.  ``asked`` keeps the first stretch
+    asked about in each bucket and counts those that differ from it.
+    """
+    initial, refined = buckets["initial"], buckets["refined"]
+    stretch = mixed(initial + refined * np.uint64(_FACTOR))
+    whole = stretches.seen(stretch)[0] > 1
+    stretches.add(stretch)
+    times, first = asked.seen(initial)
+    opened = ~whole & (times > 1)
+    new = ~whole & ~opened & ((times == 0) | (first != refined))
+    asked.add(initial[new], refined[new])
+    return whole, opened
+
+
 def sampled_suffixes(texts: DataFrame, size: int, initial: int, ranges: int) -> DataFrame:
     """(doc_id, places, notes) for the samples of texts (doc_id, data) that share their initial bucket with others."""
 
-    def ask(batch: pa.RecordBatch) -> Iterator[Question]:
-        for rows, data, offsets in document_chunks(batch, "data"):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Question]:
+        stretches, asked = Frequent(1 << 16), Frequent(1 << 16)  # a chunk has a few thousand samples
+        for rows, data, offsets in chain.from_iterable(document_chunks(batch, "data") for batch in batches):
             if len(data) >= size:
                 found, buckets = _samples(rows, data, offsets, size, initial)
                 # Of several stretches in a bucket all are open already, so one will do to tell the other chunks.
                 settled, one = _sorted_out(found, buckets)
-                yield Question(settled, found.at(one), buckets["initial"][one], buckets[one])
+                whole, opened = _met_before(buckets[one], stretches, asked)
+                new = one[~(whole | opened)]
+                notes = np.concatenate((settled.note, found.note[one[whole]] * 2, found.note[one[opened]] * 2 + 1))
+                known = found.at(np.concatenate((one[whole], one[opened])))
+                settled = Found(np.append(settled.doc, known.doc), np.append(settled.place, known.place), notes)
+                yield Question(settled, found.at(new), buckets["initial"][new], buckets[new])
 
     def answer(found: Found, buckets: np.ndarray) -> Found:
         return _sorted_out(found, buckets)[0]
@@ -125,7 +151,7 @@ def repeated_stretches(texts: DataFrame, size: int = STRING_BYTES, initial: int
     """
     ranges = hash_ranges(texts, "data")
     samples = stored(sampled_suffixes(texts, size, initial, ranges))
-    unclear = join_texts(texts, samples.where(F.exists("notes", lambda note: note % 2 == 1)))
+    unclear = join_texts(texts, samples.where(F.exists("notes", lambda note: note % 2 == 1))).sortWithinPartitions("doc_id")
     single = found_elsewhere(unclear, lambda batch: _refined(batch, size), ranges)
     single = single.withColumn("notes", F.transform("places", lambda _: F.lit(0)))
     return samples.unionByName(single).groupBy("doc_id").agg(
