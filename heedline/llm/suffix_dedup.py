@@ -124,7 +124,8 @@ def sampled_suffixes(texts: DataFrame, size: int, initial: int, ranges: int) ->
                 notes = np.concatenate((settled.note, found.note[one[whole]] * 2, found.note[one[opened]] * 2 + 1))
                 known = found.at(np.concatenate((one[whole], one[opened])))
                 settled = Found(np.append(settled.doc, known.doc), np.append(settled.place, known.place), notes)
-                yield Question(settled, found.at(new), buckets["initial"][new], buckets[new])
+                # Samples have small initial buckets, which would all go to the first owners.
+                yield Question(settled, found.at(new), mixed(buckets["initial"][new]), buckets[new])
 
     def answer(found: Found, buckets: np.ndarray) -> Found:
         return _sorted_out(found, buckets)[0]
