@@ -9,7 +9,9 @@ bytes meet in a posting.  Pairs that meet are kept if the count of equal bytes
 reaches the guaranteed minimum, and then verified bit by bit.
 
 Equal fingerprints are one class before the index is built.  A posting gives
-back links that connect what belongs together, never all its pairs.
+back links that connect what belongs together, never all its pairs.  Large
+postings are dealt again under one more byte: a pair that agrees in more bytes
+than a set has positions meets under one of the others, too.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from heedline.operators.sizing import broadcast_if_bounded
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _BLOCK = 1 << 16
+#: Postings with more fingerprints are dealt again under a further byte.
+POSTING_ROWS = 4096
 #: The hashes of rows to leave out are broadcast up to this number (8 bytes each).
 MAX_BROADCAST_ROWS = 5_000_000
 
@@ -89,6 +93,28 @@ def _posting_key(number: int, positions: tuple[int, ...]) -> Column:
     return F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(F.lit(mask)))
 
 
+def postings(prints: DataFrame, max_bits: int, most: int = POSTING_ROWS) -> DataFrame:
+    """(key, fingerprint): any two fingerprints within ``max_bits`` bits share a key; more than ``most`` rarely do.
+
+    Only where close fingerprints may have no further byte in common (``max_bits``
+    of 5 or more) do larger postings stay as they are.
+    """
+    equal_bytes = 8 - max_bits
+    sets = position_sets(equal_bytes, min(3, equal_bytes))
+    keys = F.array(*(_posting_key(i, s) for i, s in enumerate(sets)))
+    posted = prints.select("fingerprint", F.posexplode(keys).alias("set", "key"))
+    if equal_bytes <= len(sets[0]):
+        return posted.select("key", "fingerprint")
+    large = stored(posted.groupBy("key").count().where(F.col("count") > most).select("key"))
+    if large.isEmpty():
+        return posted.select("key", "fingerprint")
+    large = broadcast_if_bounded(large, MAX_BROADCAST_ROWS)
+    finer = F.array(*(F.array(*(_posting_key(len(sets) + 8 * i + p, (*s, p)) for p in range(8) if p not in s))
+                      for i, s in enumerate(sets)))
+    return (posted.join(large, "key", "left_anti").select("key", "fingerprint")
+            .unionAll(posted.join(large, "key", "left_semi").select(F.explode(F.get(finer, F.col("set"))).alias("key"), "fingerprint")))
+
+
 def _connect(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
     """Links (i, j) that join all members of a posting which are within ``max_bits`` of each other, step by step.
 
@@ -111,27 +137,26 @@ def _connect(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
 
 def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (node, other) that connect distinct fingerprints, one a row, that are within ``max_bits`` bits."""
-    sets = position_sets(8 - max_bits, min(3, 8 - max_bits))
-    keys = F.explode(F.array(*(_posting_key(i, s) for i, s in enumerate(sets))))
-    postings = prints.select(keys.alias("key"), "fingerprint")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((2, 0), np.int64)
+        parts = [np.empty((2, 0), np.int64)]
         for batch in chain(batches, [None]):
-            if batch is not None:
-                held = np.concatenate([held, np.stack([column.to_numpy() for column in batch.columns])], axis=1)
-            key, members = held
+            if batch is not None and len(batch):
+                parts.append(np.stack([column.to_numpy() for column in batch.columns]))
+                if parts[0].size and parts[0][0, 0] == parts[-1][0, -1]:
+                    continue  # still the same posting
+            key, members = np.concatenate(parts, axis=1)
             edges = np.concatenate(([0], np.flatnonzero(key[1:] != key[:-1]) + 1, [len(key)]))
             if batch is not None:  # the last posting may go on in the next batch
                 edges = edges[:-1]
             found = [(members[edges[k] + i], members[edges[k] + j]) for k in np.flatnonzero(np.diff(edges) > 1)
                      for i, j in _connect(members[edges[k]:edges[k + 1]].view(np.uint64), max_bits)]
-            held = held[:, edges[-1]:]
+            parts = [np.stack([key[edges[-1]:], members[edges[-1]:]])]
             if found:
                 ends = np.array(found, np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["node", "other"])
 
-    return postings.repartition("key").sortWithinPartitions("key").mapInArrow(link, "node long, other long")
+    return postings(prints, max_bits).repartition("key").sortWithinPartitions("key").mapInArrow(link, "node long, other long")
 
 
 def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
