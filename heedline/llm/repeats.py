@@ -11,7 +11,7 @@ per occurrence.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 from typing import NamedTuple
 
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 CHUNK = 1 << 18           # tokens hashed at once
 SLICE_ROWS = 1000
 RANGE_BYTES = 8_000_000   # text whose windows one hash range holds, about
+SENT_PLACES = 1 << 19     # places that a task sends at once
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -166,10 +167,32 @@ def _read(message: dict) -> Found:
     return Found(doc, total - np.repeat(total[first] - steps[first], size), _unpacked(message["note"], n, np.uint32))
 
 
-def _joined(parts: list[Found]) -> Found:
+def _joined(parts: Sequence[Found]) -> Found:
     return Found(*map(np.concatenate, zip(*parts))) if parts else Found(*(np.empty(0, np.int64),) * 3)
 
 
+def _together(questions: Iterator[Question], places: int) -> Iterator[Question]:
+    """The questions of consecutive chunks joined to ones of about ``places`` places.
+
+    A question is sent as one message to each owner, and there are as many owners as the corpus is large.  So the
+    number of messages would grow with the square of the corpus if every chunk sent its own.
+    """
+    waiting, n = [], 0
+    for question in questions:
+        waiting.append(question)
+        n += len(question.settled.doc) + len(question.asked.doc)
+        if n >= places:
+            yield _one_question(waiting)
+            waiting, n = [], 0
+    if waiting:
+        yield _one_question(waiting)
+
+
+def _one_question(parts: list[Question]) -> Question:
+    settled, asked, key, data = zip(*parts)
+    return Question(_joined(settled), _joined(asked), np.concatenate(key), np.concatenate(data))
+
+
 def exchange(texts: DataFrame, ask: Callable[[Iterator[pa.RecordBatch]], Iterator[Question]],
              answer: Callable[[Found, np.ndarray], Found], kind: np.dtype, ranges: int) -> DataFrame:
     """(doc_id, places, notes): what tasks settle and what owners answer, gathered for each document, unsorted.
@@ -186,7 +209,7 @@ def exchange(texts: DataFrame, ask: Callable[[Iterator[pa.RecordBatch]], Iterato
         return (mixed(found.doc.astype(np.int64).view(np.uint64)) % np.uint64(ranges)).astype(np.int64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for settled, asked, key, data in ask(small(batches)):
+        for settled, asked, key, data in _together(ask(small(batches)), SENT_PLACES):
             owner = ((key >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
             yield pa.RecordBatch.from_pylist([*_messages(asked, owner, data), *_messages(settled, home(settled))], schema)
 

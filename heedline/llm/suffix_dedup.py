@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heedline.llm.common import stored, whole_text
-from heedline.llm.repeats import (Found, Frequent, Question, document_chunks, exchange, found_elsewhere, hash_ranges,
+from heedline.llm.repeats import (RANGE_BYTES, Found, Frequent, Question, document_chunks, exchange, found_elsewhere, hash_ranges,
                                   join_texts, mixed, runs, small, unpacked, window_hashes, within)
 
 STRING_BYTES = 200
 INITIAL_BYTES = 48
+RANGE_STARTS = 1 << 20    # strings or samples that one hash range holds, about
 BUCKETS = np.dtype([("initial", "<u8"), ("refined", "<u8")])
 _LOW = np.uint64(0xFFFFFFFF)
 _FACTOR, _INVERSE = 0xD1342543DE82EF95, pow(0xD1342543DE82EF95, -1, 1 << 64)
@@ -150,10 +151,13 @@ def repeated_stretches(texts: DataFrame, size: int = STRING_BYTES, initial: int
 
     An even note says how many further starts follow, times 2; places with odd notes don't count.
     """
-    ranges = hash_ranges(texts, "data")
-    samples = stored(sampled_suffixes(texts, size, initial, ranges))
+    # A sample stands for half as many strings as it can, on average.
+    apart = max((size - initial) // 2, 1)
+    samples = stored(sampled_suffixes(texts, size, initial, 1 + hash_ranges(texts, "data") * RANGE_BYTES // (apart * RANGE_STARTS)))
+    opened = F.filter("notes", lambda note: note % 2 == 1)
+    strings = samples.agg(F.sum(F.aggregate(opened, F.lit(0).cast("long"), lambda n, note: n + F.shiftright(note, 1) + 1))).first()[0]
     unclear = join_texts(texts, samples.where(F.exists("notes", lambda note: note % 2 == 1))).sortWithinPartitions("doc_id")
-    single = found_elsewhere(unclear, lambda batch: _refined(batch, size), ranges)
+    single = found_elsewhere(unclear, lambda batch: _refined(batch, size), 1 + (strings or 0) // RANGE_STARTS)
     single = single.withColumn("notes", F.transform("places", lambda _: F.lit(0)))
     return samples.unionByName(single).groupBy("doc_id").agg(
         *(F.flatten(F.collect_list(c)).alias(c) for c in ("places", "notes")))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from heedline.llm import substring_dedup, suffix_dedup
-from heedline.llm.repeats import Frequent
+from heedline.llm.repeats import Found, Frequent, Question, _together
 from tests.llm import plain
 
 
@@ -58,3 +58,16 @@ def test_counts_of_frequent_keys_are_never_too_high():
         met.add(keys, keys * np.uint64(3))
         counts.update(keys.tolist())
     assert (met.seen(np.array([7, 8], np.uint64))[0] > 100).all()
+
+
+def test_messages_grow_with_the_places_and_not_with_the_chunks():
+    found = lambda doc: Found(np.full(3, doc), np.arange(3), np.ones(3, np.int64))
+    key = lambda doc: np.arange(3, dtype=np.uint64) + np.uint64(doc)
+    chunks = [Question(found(doc), found(doc), key(doc), key(doc)) for doc in range(100)]
+    sent = list(_together(iter(chunks), 60))
+    assert len(sent) == 10
+    for part in ("doc", "place", "note"):
+        for side in ("settled", "asked"):
+            assert (np.concatenate([getattr(getattr(q, side), part) for q in sent])
+                    == np.concatenate([getattr(getattr(q, side), part) for q in chunks])).all()
+    assert (np.concatenate([q.key for q in sent]) == np.concatenate([q.key for q in chunks])).all()
