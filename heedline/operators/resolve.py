@@ -83,14 +83,9 @@ def resolve_entities(df: DataFrame, side: DataFrame) -> DataFrame:
     for both); no match keeps one row with NULL entity columns.  Adds
     ``is_matched`` and ``analysis_key``.
     """
-    return _resolve_keyed(df.withColumn("_bw", base_wiki("wiki")), side)
-
-
-def _resolve_keyed(df: DataFrame, side: DataFrame) -> DataFrame:
-    """``resolve_entities`` for rows that already carry their base wiki code in ``_bw``."""
-    joined = df.join(side, (df["_bw"] == side["_b_wiki"]) & (df["title"] == side["_b_title"]), "left")
+    joined = df.join(side, (base_wiki("wiki") == side["_b_wiki"]) & (df["title"] == side["_b_title"]), "left")
     matched = F.col("numeric_id").isNotNull()
-    return (joined.drop("_bw", "_b_wiki", "_b_title")
+    return (joined.drop("_b_wiki", "_b_title")
             .withColumn("entity_type_label", F.coalesce("entity_type_label", F.lit("unclassified")))
             .withColumn("is_structural_entity", F.coalesce("is_structural_entity", F.lit(False)))
             .withColumn("is_matched", matched)
@@ -121,10 +116,10 @@ def daily_attention(fact: DataFrame, languages: DataFrame, side: DataFrame) -> D
     to (day, wiki, title, page type) first, before it is shuffled: only day sums
     cross the network, and a page that is viewed every hour sends one row a task
     and day.  Adaptive execution can split a hot page in the join that follows.
+    What follows from the wiki code is added after that join, so it isn't shuffled.
     """
-    daily_fact = (fact.groupBy(base_wiki("wiki").alias("_bw"), "title", F.to_date("datehour").alias("date_id"), "wiki",
-                               "page_type").agg(F.sum("views").alias("views")))
-    resolved = _resolve_keyed(attach_language(daily_fact, languages), side)
+    daily_fact = fact.groupBy("title", F.to_date("datehour").alias("date_id"), "wiki", "page_type").agg(F.sum("views").alias("views"))
+    resolved = attach_language(resolve_entities(daily_fact, side), languages)
     return (resolved.groupBy("date_id", *GROUP_COLUMNS).agg(F.sum("views").alias("daily_views"))
             .select("date_id", *GROUP_COLUMNS, "daily_views"))
 

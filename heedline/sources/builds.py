@@ -26,7 +26,7 @@ class Build:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Store one table of the build and read it back, so that later tables are made from it."""
-        rows.write.parquet(f"{self.folder}/{table}")
+        rows.write.option("compression", "zstd").parquet(f"{self.folder}/{table}")
         return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{table}")
 
     def finish(self) -> str:

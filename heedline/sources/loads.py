@@ -25,7 +25,7 @@ def add_load(rows: DataFrame, path: str, *summary: Column, partition_by: tuple[s
     """Store ``rows`` as one load and list it, with aggregates of its stored rows as ``summary``."""
     load = uuid.uuid4().hex
     folder = f"{path}/rows/load={load}"
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.partitionBy(*partition_by).option("compression", "zstd").parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     (stored.agg(F.lit(load).alias("load"), F.count("*").alias("n_rows"), *summary)
      .coalesce(1).write.mode("append").parquet(f"{path}/loads"))

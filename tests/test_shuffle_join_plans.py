@@ -4,8 +4,9 @@ as on a cluster where both sides of the resolution join are large."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from heedline.operators import checks, reports, rollup, series
+from heedline.operators import checks, reports, resolve, rollup, series
 from heedline.plans.oracle_sql import ORACLE_SQL
 from heedline.plans.pipeline import AttentionPipeline
 from tests.compare import duckdb_rows, same_rows
@@ -42,3 +43,18 @@ def test_chain_without_size_broadcasts(spark, sf001, no_size_broadcast):
         ok, why = same_rows([tuple(r) for r in df.collect()], duckdb_rows(sf001, ORACLE_SQL[name]))
         assert ok, f"{name}: {why}"
     assert checks.rollup_conservation(p.enriched(), base).count() == 0
+
+
+def test_languages_are_attached_after_the_shuffled_join(spark, no_size_broadcast):
+    fact = spark.createDataFrame([("en.m", "A", 2, "article"), ("en", "B", 3, "article")],
+                                 "wiki string, title string, views long, page_type string")
+    fact = fact.withColumn("datehour", F.lit("2026-04-01 05:00:00").cast("timestamp"))
+    side = spark.createDataFrame([("en", "A", 7, "a", "thing", False)], "_b_wiki string, _b_title string, numeric_id long, "
+                                 "entity_label string, entity_type_label string, is_structural_entity boolean")
+    languages = spark.createDataFrame([("en.m", "English", True)], "wiki_code string, language_name string, is_mobile boolean")
+    daily = resolve.daily_attention(fact, languages, side)
+    daily.createOrReplaceTempView("daily_with_languages")
+    plan = spark.sql("EXPLAIN SELECT * FROM daily_with_languages").first()[0]
+    assert plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")  # plans are printed from the last step to the first
+    assert {(r["analysis_key"], r["language_name"], r["is_mobile"], r["daily_views"]) for r in daily.collect()} == {
+        ("E:7", "English", True, 2), ("T:en:B", "other", False, 3)}
