@@ -99,19 +99,31 @@ def lowest_id_bridge(bridge: DataFrame) -> DataFrame:
             .select("numeric_id", "wiki_code", "site", "title_raw", "title"))
 
 
-def entity_side(bridge: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The bridge with each entity's label, type label and structural flag pre-joined.
+def page_links(bridge: DataFrame) -> DataFrame:
+    """The bridge's columns that pages are resolved with: wiki code, title and entity number."""
+    return bridge.select(F.col("wiki_code").alias("_b_wiki"), F.col("title").alias("_b_title"), "numeric_id")
 
-    Joining once here means the pageview fact is shuffled a single time to
-    resolve pages.  The type-label join is on the hot first-type key; its
-    right side is one row per used class, joined by broadcast when the
-    measured size allows and otherwise by a skew-split shuffle join.
+
+def entity_labels(dimension: DataFrame) -> DataFrame:
+    """Each entity's first type, label, type label and structural flag.
+
+    The type-label join is on the hot first-type key; its right side is one row
+    per used class, joined by broadcast when the measured size allows and
+    otherwise by a skew-split shuffle join.
     """
     dim = dimension.select("numeric_id", "first_instance_of_id", "entity_label", "is_structural")
     labels = broadcast_if_bounded(type_labels(dimension), TYPE_LABELS_MAX_ROWS)
-    dim = (dim.join(labels, dim["first_instance_of_id"] == labels["type_id"], "left")
-              .select("numeric_id", "first_instance_of_id", "entity_label",
-                      F.coalesce("type_label", F.lit("unclassified")).alias("entity_type_label"),
-                      F.coalesce("is_structural", F.lit(False)).alias("is_structural_entity")))
-    br = bridge.select(F.col("wiki_code").alias("_b_wiki"), F.col("title").alias("_b_title"), "numeric_id")
-    return br.join(dim, "numeric_id", "left")
+    return (dim.join(labels, dim["first_instance_of_id"] == labels["type_id"], "left")
+            .select("numeric_id", "first_instance_of_id", "entity_label",
+                    F.coalesce("type_label", F.lit("unclassified")).alias("entity_type_label"),
+                    F.coalesce("is_structural", F.lit(False)).alias("is_structural_entity")))
+
+
+def entity_side(bridge: DataFrame, labels: DataFrame) -> DataFrame:
+    """The page links with each entity's labels and flag pre-joined, so that hourly rows are shuffled once to resolve them.
+
+    ``labels`` are those of ``entity_labels`` or the entity dimension that they are made from.
+    """
+    if "entity_type_label" not in labels.columns:
+        labels = entity_labels(labels)
+    return page_links(bridge).join(labels, "numeric_id", "left")

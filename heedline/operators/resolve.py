@@ -76,23 +76,36 @@ def attach_language(fact: DataFrame, languages: DataFrame) -> DataFrame:
             .drop("_l_code", "_l_name", "_l_mobile"))
 
 
-def resolve_entities(df: DataFrame, side: DataFrame) -> DataFrame:
-    """Left join on (base wiki code, exact title) to the pre-joined entity side.
+def entity_key(numeric_id="numeric_id"):
+    """The analysis key of an entity."""
+    return F.concat(F.lit("E:"), F.col(numeric_id).cast("string"))
+
+
+def link_entities(df: DataFrame, links: DataFrame) -> DataFrame:
+    """Left join on (base wiki code, exact title) to page links, with any columns that these carry.
 
-    Each matching bridge row yields a row (a page linked by two items counts
-    for both); no match keeps one row with NULL entity columns.  Adds
+    Each matching link yields a row (a page linked by two items counts for
+    both); no match keeps one row with NULL entity columns.  Adds
     ``is_matched`` and ``analysis_key``.
     """
-    joined = df.join(side, (base_wiki("wiki") == side["_b_wiki"]) & (df["title"] == side["_b_title"]), "left")
+    joined = df.join(links, (base_wiki("wiki") == links["_b_wiki"]) & (df["title"] == links["_b_title"]), "left")
     matched = F.col("numeric_id").isNotNull()
     return (joined.drop("_b_wiki", "_b_title")
-            .withColumn("entity_type_label", F.coalesce("entity_type_label", F.lit("unclassified")))
-            .withColumn("is_structural_entity", F.coalesce("is_structural_entity", F.lit(False)))
             .withColumn("is_matched", matched)
-            .withColumn("analysis_key", F.when(matched, F.concat(F.lit("E:"), F.col("numeric_id").cast("string")))
+            .withColumn("analysis_key", F.when(matched, entity_key())
                         .otherwise(F.concat(F.lit("T:"), F.col("wiki"), F.lit(":"), F.col("title")))))
 
 
+def _fill_labels(df: DataFrame) -> DataFrame:
+    return (df.withColumn("entity_type_label", F.coalesce("entity_type_label", F.lit("unclassified")))
+            .withColumn("is_structural_entity", F.coalesce("is_structural_entity", F.lit(False))))
+
+
+def resolve_entities(df: DataFrame, side: DataFrame) -> DataFrame:
+    """Link pages to the pre-joined entity side; rows without an entity are 'unclassified' and not structural."""
+    return _fill_labels(link_entities(df, side))
+
+
 ENRICHED_COLUMNS = ["pageview_id", "datehour", "wiki", "title", "views", "page_type", "language_name",
                     "is_mobile", "year", "month", "day", "hour", "day_name", "date_id", "numeric_id",
                     "first_instance_of_id", "entity_label", "entity_type_label", "is_structural_entity",
@@ -109,7 +122,7 @@ GROUP_COLUMNS = ["analysis_key", "language_name", "is_mobile", "page_type", "ent
                  "entity_type_label", "is_matched", "is_structural_entity"]
 
 
-def daily_attention(fact: DataFrame, languages: DataFrame, side: DataFrame) -> DataFrame:
+def daily_attention(fact: DataFrame, languages: DataFrame, side: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Daily views per analysis key, language, medium and page type (before bucketing).
 
     Equal to summing the enriched hourly rows per UTC day.  The fact is summed
@@ -117,9 +130,17 @@ def daily_attention(fact: DataFrame, languages: DataFrame, side: DataFrame) -> D
     cross the network, and a page that is viewed every hour sends one row a task
     and day.  Adaptive execution can split a hot page in the join that follows.
     What follows from the wiki code is added after that join, so it isn't shuffled.
+
+    ``side`` is the entity side, or just page links if ``labels`` has the entities' labels: these
+    are then joined once for each entity, not shuffled with each of its pages.  Rows are dealt by
+    analysis key before that, and the sums here and per key and day later need no further shuffle.
     """
     daily_fact = fact.groupBy("title", F.to_date("datehour").alias("date_id"), "wiki", "page_type").agg(F.sum("views").alias("views"))
-    resolved = attach_language(resolve_entities(daily_fact, side), languages)
+    linked = link_entities(daily_fact, side).repartition("analysis_key")
+    if labels is not None:
+        labels = labels.select(entity_key().alias("analysis_key"), "entity_label", "entity_type_label", "is_structural_entity")
+        linked = linked.join(labels, "analysis_key", "left")
+    resolved = attach_language(_fill_labels(linked), languages)
     return (resolved.groupBy("date_id", *GROUP_COLUMNS).agg(F.sum("views").alias("daily_views"))
             .select("date_id", *GROUP_COLUMNS, "daily_views"))
 

@@ -33,7 +33,8 @@ def bucket_long_tail(daily: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Da
 
     Matched keys go to OTHER_MATCHED (labels 'other'), unmatched ones to
     OTHER_UNMATCHED (labels NULL); buckets are never structural.  A total of
-    exactly the threshold, or a NULL total, keeps its key.  The re-sum uses
+    exactly the threshold, or a NULL total, keeps its key.  Totals that
+    ``daily`` brings along as ``key_day_views`` are used.  The re-sum uses
     partial aggregation, so the large bucket groups are combined map-side
     before the shuffle.
     """
@@ -44,7 +45,7 @@ def bucket_long_tail(daily: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Da
             .otherwise(F.col("analysis_key")))
     is_m = F.col("analysis_key") == OTHER_MATCHED
     is_u = F.col("analysis_key") == OTHER_UNMATCHED
-    relabelled = (key_day_total(daily)
+    relabelled = ((daily if "key_day_views" in daily.columns else key_day_total(daily))
                   .withColumn("analysis_key", key)
                   .withColumn("entity_label", F.when(is_m, "other").when(is_u, None).otherwise(F.col("entity_label")))
                   .withColumn("entity_type_label", F.when(is_m, "other").when(is_u, None)

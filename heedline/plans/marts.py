@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from heedline.functions.scan import dense_keys
 from heedline.operators import pageviews, resolve, rollup, series
+from heedline.operators import entities as ent
 from heedline.operators.checks import accepted, not_null
 from heedline.plans.pipeline import DEFAULT_LOADED_AT, entity_tables
 from heedline.session import ensure_utc
@@ -46,11 +47,13 @@ def build_marts(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF, d
     """
     ensure_utc(spark)
     prepared = entity_tables(spark, root, loaded_at, out)
-    side, languages = spark.read.parquet(prepared["entity_side"]), read_table(spark, root, "wiki_languages")
+    bridge, labels = spark.read.parquet(prepared["bridge"]), spark.read.parquet(prepared["entity_labels"])
+    languages = read_table(spark, root, "wiki_languages")
     build = Build(spark, f"{out}/marts")
     fact = build.write("pageview_fact", pageviews.build_fact(
         scan_pageviews(spark, root, as_of, days), read_table(spark, root, "project_rules"), read_table(spark, root, "wiki_namespaces")))
-    base = build.write("attention_base", rollup.bucket_long_tail(resolve.daily_attention(fact, languages, side), threshold))
+    base = build.write("attention_base", rollup.bucket_long_tail(
+        resolve.daily_attention(fact, languages, ent.page_links(bridge), labels), threshold))
     growth = build.write("attention_growth", series.attention_growth(base))
     signals = build.write("trend_signals", series.trend_signals(growth))
     marts = {
@@ -59,7 +62,8 @@ def build_marts(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF, d
         "cross_language_propagation": build.write("cross_language_propagation", series.cross_language_propagation(base)),
         "unmatched_attention": build.write("unmatched_attention", series.unmatched_attention(growth)),
         "pageview_fact": fact,
-        "enriched_pageviews": build.write("enriched_pageviews", resolve.enrich_pageviews(fact, languages, side)),
+        "enriched_pageviews": build.write("enriched_pageviews", resolve.enrich_pageviews(
+            fact, languages, ent.entity_side(bridge, labels))),
         "entity_dimension": build.write("entity_dimension", spark.read.parquet(prepared["dimension"])),
     }
     build.finish()

@@ -3,6 +3,8 @@ as on a cluster where both sides of the resolution join are large."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +60,17 @@ def test_languages_are_attached_after_the_shuffled_join(spark, no_size_broadcast
     assert plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")  # plans are printed from the last step to the first
     assert {(r["analysis_key"], r["language_name"], r["is_mobile"], r["daily_views"]) for r in daily.collect()} == {
         ("E:7", "English", True, 2), ("T:en:B", "other", False, 3)}
+
+
+def test_day_totals_reuse_the_shuffle_of_the_daily_sums(spark, sf001, no_size_broadcast):
+    p = AttentionPipeline(spark, sf001)
+    plan = rollup.bucket_long_tail(p.daily())._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan
+    assert not re.search(r"hashpartitioning\(date_id#\d+, analysis_key#\d+, \d+\)", plan)
+    assert "Window" not in p.base()._jdf.queryExecution().executedPlan().toString()  # stored with the daily roll-up
+
+
+def test_labels_apart_give_the_same_days_as_the_joined_entity_side(spark, sf001):
+    p = AttentionPipeline(spark, sf001)
+    joined = resolve.daily_attention(p.fact(), p.languages, p.entity_side())
+    assert joined.exceptAll(p.daily()).count() == p.daily().exceptAll(joined).count() == 0
