@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from heedline.plans import catalog
+from heedline.plans.pipeline import AttentionPipeline
 
 
 def test_suite_counts_equal_individual_tests(spark, sf001):
@@ -13,3 +14,10 @@ def test_suite_counts_equal_individual_tests(spark, sf001):
     for name in names:
         n = getattr(catalog, name)(spark, sf001).count()
         assert suite[name] == (n, n == 0)
+
+
+def test_hourly_rows_are_resolved_once_for_the_whole_suite(spark, data_dir, monkeypatch):
+    calls, enriched = [], AttentionPipeline.enriched
+    monkeypatch.setattr(AttentionPipeline, "enriched", lambda self, *args: calls.append(1) or enriched(self, *args))
+    assert catalog.data_test_suite(spark, f"{data_dir}/sf0.001").count() == 5
+    assert len(calls) == 1
