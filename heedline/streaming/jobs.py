@@ -30,7 +30,7 @@ from heedline.streaming.sources import read_stream
 
 def _log_writer(out: str, aggregate):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        aggregate(batch).write.mode("overwrite").parquet(f"{out}/log/batch_id={batch_id}")
+        aggregate(batch).write.mode("overwrite").option("compression", "zstd").parquet(f"{out}/log/batch_id={batch_id}")
     return write_batch
 
 
@@ -98,27 +98,25 @@ def pageview_stream_daily(spark: SparkSession, root: str, out: str, max_files_pe
     return merge_log(spark, out, DAILY_SCHEMA, "date")
 
 
-FACT_SCHEMA = "pageview_id STRING, page_type STRING, wiki STRING, title STRING, datehour TIMESTAMP, views BIGINT"
+#: The stored fact: its text id follows from wiki, title and hour and is added when the table is read.
+FACT_SCHEMA = "page_type STRING, wiki STRING, title STRING, datehour TIMESTAMP, views BIGINT"
 
 
 def pageview_stream_fact_merge(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None):
     """Stream hourly views into the fact table keyed by (pageview_id, page_type).
 
     Each row is cleaned, classified (stream-static joins against the broadcast
-    lookups) and canonicalised; every batch's groups are added to the stored
-    rows of the same key.
+    lookups) and canonicalised; every batch's rows are added to the stored
+    rows of the same key.  Hourly views hold few rows of one key, so a batch is
+    logged as it is and summed only once, when the log is merged.
     """
     rules = read_table(spark, root, "project_rules")
     namespaces = read_table(spark, root, "wiki_namespaces")
     stream = pageviews.build_fact(read_stream(spark, root, "pageviews_hourly", max_files_per_trigger),
                                   rules, namespaces)
 
-    def aggregate(batch: DataFrame) -> DataFrame:
-        return (batch.groupBy("pageview_id", "page_type", "wiki", "title", "datehour")
-                .agg(F.sum("views").alias("views")))
-
-    run_to_end(stream, f"{out}/_checkpoint", _log_writer(out, aggregate))
-    return merge_log(spark, out, FACT_SCHEMA, "datehour")
+    run_to_end(stream, f"{out}/_checkpoint", _log_writer(out, lambda batch: batch.drop("pageview_id")))
+    return merge_log(spark, out, FACT_SCHEMA, "datehour").select(pageviews.pageview_id().alias("pageview_id"), "*")
 
 
 def attention_live(spark: SparkSession, root: str, out: str, threshold: int = rollup.DEFAULT_THRESHOLD,

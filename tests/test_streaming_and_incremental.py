@@ -58,6 +58,8 @@ def test_stream_fact_merge_equals_batch(spark, data_dir):
     fact = pageviews.build_fact(read_table(spark, root, "pageviews_hourly"), read_table(spark, root, "project_rules"),
                                 read_table(spark, root, "wiki_namespaces"))
     assert got == _rows(incremental.summed_fact(fact))
+    for stored in (f"{out}/log", f"{out}/table/rows"):  # the text id follows from the other columns
+        assert "pageview_id" not in spark.read.parquet(stored).columns
 
 
 def test_live_base_moves_keys_out_of_their_bucket(spark, data_dir):
