@@ -119,6 +119,12 @@ def pageview_stream_fact_merge(spark: SparkSession, root: str, out: str, max_fil
     return merge_log(spark, out, FACT_SCHEMA, "datehour").select(pageviews.pageview_id().alias("pageview_id"), "*")
 
 
+def summed_log(log: DataFrame) -> DataFrame:
+    """Logged daily rows summed over their batches, dealt by analysis key: totals per key and day need no further shuffle."""
+    return (log.repartition("analysis_key").groupBy("date_id", *resolve.GROUP_COLUMNS)
+            .agg(F.sum("daily_views").alias("daily_views")))
+
+
 def attention_live(spark: SparkSession, root: str, out: str, threshold: int = rollup.DEFAULT_THRESHOLD,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the attention base current while hourly views arrive, the running day included.
@@ -131,18 +137,16 @@ def attention_live(spark: SparkSession, root: str, out: str, threshold: int = ro
     rollup.BASE_SCHEMA)`` at any time.
     """
     p = AttentionPipeline(spark, root)
-    languages, side = p.languages, p.entity_side()
+    languages, (links, labels) = p.languages, p.links_and_labels()
     stream = pageviews.build_fact(read_stream(spark, root, "pageviews_hourly", max_files_per_trigger), p.rules, p.namespaces)
-    by = ["date_id", *resolve.GROUP_COLUMNS]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        (resolve.daily_attention(batch, languages, side).withColumn("day", F.col("date_id")).hint("rebalance", "day")
-         .write.partitionBy("day").mode("overwrite").parquet(f"{out}/log/batch_id={batch_id}"))
+        (resolve.daily_attention(batch, languages, links, labels).withColumn("day", F.col("date_id")).hint("rebalance", "day")
+         .write.partitionBy("day").mode("overwrite").option("compression", "zstd").parquet(f"{out}/log/batch_id={batch_id}"))
         log = (spark.read.schema(f"{rollup.BASE_SCHEMA}, batch_id BIGINT, day DATE").parquet(f"{out}/log")
                .where(F.col("batch_id") <= batch_id))
         days = log.where(F.col("batch_id") == batch_id).select("day").distinct()
-        daily = (log.join(broadcast_if_bounded(days), "day", "left_semi")
-                 .groupBy(*by).agg(F.sum("daily_views").alias("daily_views")))
+        daily = summed_log(log.join(broadcast_if_bounded(days), "day", "left_semi"))
         _store_days(rollup.bucket_long_tail(daily, threshold).withColumn("day", F.col("date_id")), f"{out}/table", batch_id)
 
     run_to_end(stream, f"{out}/_checkpoint", update)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pyarrow.parquet as pq
@@ -62,6 +63,16 @@ def test_stream_fact_merge_equals_batch(spark, data_dir):
         assert "pageview_id" not in spark.read.parquet(stored).columns
 
 
+def test_live_day_totals_reuse_the_shuffle_of_the_sums(spark):
+    log = spark.createDataFrame([(None, "E:1", "English", False, "article", "one", "t", True, False, v)
+                                 for v in (600, 500)],
+                                rollup.BASE_SCHEMA).withColumn("date_id", F.lit("2026-04-25").cast("date"))
+    base = rollup.bucket_long_tail(streams.summed_log(log), 1000)
+    assert [(r["analysis_key"], r["daily_views"]) for r in base.collect()] == [("E:1", 1100)]
+    plan = base._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(date_id#\d+, analysis_key#\d+, \d+\)", plan)
+
+
 def test_live_base_moves_keys_out_of_their_bucket(spark, data_dir):
     root = _split_copy(f"{data_dir}/sf0.001")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
