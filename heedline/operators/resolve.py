@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heedline.functions.columns import base_wiki, hour_key
@@ -122,7 +122,12 @@ GROUP_COLUMNS = ["analysis_key", "language_name", "is_mobile", "page_type", "ent
                  "entity_type_label", "is_matched", "is_structural_entity"]
 
 
-def daily_attention(fact: DataFrame, languages: DataFrame, side: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+# Stands in for the keys of unmatched pages that are summed together.
+OTHER_UNMATCHED = "OTHER_UNMATCHED"
+
+
+def daily_attention(fact: DataFrame, languages: DataFrame, side: DataFrame, labels: DataFrame | None = None,
+                    rare_below: int | None = None) -> DataFrame:
     """Daily views per analysis key, language, medium and page type (before bucketing).
 
     Equal to summing the enriched hourly rows per UTC day.  The fact is summed
@@ -134,9 +139,22 @@ def daily_attention(fact: DataFrame, languages: DataFrame, side: DataFrame, labe
     ``side`` is the entity side, or just page links if ``labels`` has the entities' labels: these
     are then joined once for each entity, not shuffled with each of its pages.  Rows are dealt by
     analysis key before that, and the sums here and per key and day later need no further shuffle.
+
+    With ``rare_below``, pages without an entity that have fewer views on a day are summed together under
+    OTHER_UNMATCHED: most pages are such, and their titles then cross the network no more once they are
+    resolved.  No wiki code may hold a colon then, or two pages could share a key and its total.
     """
     daily_fact = fact.groupBy("title", F.to_date("datehour").alias("date_id"), "wiki", "page_type").agg(F.sum("views").alias("views"))
-    linked = link_entities(daily_fact, side).repartition("analysis_key")
+    if rare_below is None:
+        linked = link_entities(daily_fact, side)
+    else:
+        page = [base_wiki("wiki"), F.col("title")]  # dealt as the join needs them
+        totals = F.sum("views").over(Window.partitionBy(*page, "wiki", "date_id"))
+        linked = link_entities(daily_fact.repartition(*page).withColumn("_page_views", totals), side)
+        rare = ~F.col("is_matched") & (F.col("_page_views") < F.lit(rare_below))
+        linked = (linked.withColumn("analysis_key", F.when(rare, F.lit(OTHER_UNMATCHED)).otherwise(F.col("analysis_key")))
+                  .groupBy("date_id", "analysis_key", "wiki", "page_type", "is_matched", "numeric_id").agg(F.sum("views").alias("views")))
+    linked = linked.repartition("analysis_key")
     if labels is not None:
         labels = labels.select(entity_key().alias("analysis_key"), "entity_label", "entity_type_label", "is_structural_entity")
         linked = linked.join(labels, "analysis_key", "left")

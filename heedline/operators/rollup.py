@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heedline.functions.columns import safe_div
+from heedline.operators.resolve import OTHER_UNMATCHED
 
 OTHER_MATCHED = "OTHER_MATCHED"
-OTHER_UNMATCHED = "OTHER_UNMATCHED"
 DEFAULT_THRESHOLD = 1000
 SWEEP_THRESHOLDS = [1, 2, 3, 4, 5, 10, 25, 50, 100, 250, 500, 750, 1000, 2000, 5000]
 BASE_COLUMNS = ["date_id", "analysis_key", "language_name", "is_mobile", "page_type", "entity_label",

@@ -74,3 +74,28 @@ def test_labels_apart_give_the_same_days_as_the_joined_entity_side(spark, sf001)
     p = AttentionPipeline(spark, sf001)
     joined = resolve.daily_attention(p.fact(), p.languages, p.entity_side())
     assert joined.exceptAll(p.daily()).count() == p.daily().exceptAll(joined).count() == 0
+
+
+def test_rare_pages_are_summed_before_keys_are_dealt_and_leave_the_base_as_it_is(spark, no_size_broadcast):
+    rows = [("en", "A", 2, "article"), ("en.m", "A", 3, "article"),  # an entity: its pages count together
+            ("en", "Rare", 4, "article"), ("fr", "Rare", 1, "article"), ("fr", "Rare", None, "article"),
+            ("en", "Two:types", 3, "article"), ("en", "Two:types", 2, "namespace"),  # only together as many as the threshold
+            ("en", "Unknown", None, "article"), ("en", "Often", 9, "article")]
+    fact = (spark.createDataFrame(rows, "wiki string, title string, views long, page_type string")
+            .withColumn("datehour", F.lit("2026-04-01 05:00:00").cast("timestamp")))
+    links = spark.createDataFrame([("en", "A", 7)], "_b_wiki string, _b_title string, numeric_id long")
+    labels = spark.createDataFrame([(7, "a", "thing", False)], "numeric_id long, entity_label string, "
+                                   "entity_type_label string, is_structural_entity boolean")
+    languages = spark.createDataFrame([("en.m", "English", True)], "wiki_code string, language_name string, is_mobile boolean")
+    whole = resolve.daily_attention(fact, languages, links, labels)
+    summed = resolve.daily_attention(fact, languages, links, labels, rare_below=5)
+    assert {r["analysis_key"] for r in summed.collect()} == {
+        "E:7", "OTHER_UNMATCHED", "T:en:Two:types", "T:en:Unknown", "T:en:Often"}
+    sort = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert sort(rollup.bucket_long_tail(summed, 5)) == sort(rollup.bucket_long_tail(whole, 5))
+
+
+def test_base_is_made_from_a_roll_up_without_rare_pages(spark, sf001):
+    p = AttentionPipeline(spark, sf001)
+    rare = lambda df: df.where(F.col("analysis_key").startswith("T:") & (F.col("key_day_views") < 321)).count()
+    assert rare(p._daily_with_totals("2026-04-30", 9, 321)) == 0 < rare(p._daily_with_totals("2026-04-30", 9))
