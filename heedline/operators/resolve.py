@@ -3,7 +3,7 @@
 Resolution joins the fact to the entity side on (base wiki code, exact
 title).  For daily tables the fact is first summed to (day, wiki, title,
 page type), which gives the same sums (every join here only repeats rows)
-with up to 24 times fewer rows crossing the shuffle.
+and joins up to 24 times fewer rows.
 """
 
 from __future__ import annotations
@@ -81,14 +81,17 @@ def entity_key(numeric_id="numeric_id"):
     return F.concat(F.lit("E:"), F.col(numeric_id).cast("string"))
 
 
-def link_entities(df: DataFrame, links: DataFrame) -> DataFrame:
+def link_entities(df: DataFrame, links: DataFrame, base: str | None = None) -> DataFrame:
     """Left join on (base wiki code, exact title) to page links, with any columns that these carry.
 
+    ``base`` names a column that holds the base wiki code already.
+
     Each matching link yields a row (a page linked by two items counts for
     both); no match keeps one row with NULL entity columns.  Adds
     ``is_matched`` and ``analysis_key``.
     """
-    joined = df.join(links, (base_wiki("wiki") == links["_b_wiki"]) & (df["title"] == links["_b_title"]), "left")
+    code = df[base] if base else base_wiki("wiki")
+    joined = df.join(links, (code == links["_b_wiki"]) & (df["title"] == links["_b_title"]), "left")
     matched = F.col("numeric_id").isNotNull()
     return (joined.drop("_b_wiki", "_b_title")
             .withColumn("is_matched", matched)
@@ -126,15 +129,27 @@ GROUP_COLUMNS = ["analysis_key", "language_name", "is_mobile", "page_type", "ent
 OTHER_UNMATCHED = "OTHER_UNMATCHED"
 
 
+def page_days(fact: DataFrame) -> DataFrame:
+    """Views per day, wiki, title and page type, with the base wiki code as ``_base``.
+
+    A page's rows are gathered under its base wiki code and title, so its title is shuffled once for each task, not with
+    every day, and the sums then lie as the join with page links needs them.  The gathered rows are one page's hours on
+    its few wiki codes, however many pages there are.
+    """
+    hours = F.struct(F.to_date("datehour").alias("date_id"), "wiki", "page_type", "views")
+    pages = fact.groupBy(base_wiki("wiki").alias("_base"), "title").agg(F.collect_list(hours).alias("_hours"))
+    return (pages.select("_base", "title", F.inline("_hours"))
+            .groupBy("_base", "title", "date_id", "wiki", "page_type").agg(F.sum("views").alias("views")))
+
+
 def daily_attention(fact: DataFrame, languages: DataFrame, side: DataFrame, labels: DataFrame | None = None,
                     rare_below: int | None = None) -> DataFrame:
     """Daily views per analysis key, language, medium and page type (before bucketing).
 
     Equal to summing the enriched hourly rows per UTC day.  The fact is summed
-    to (day, wiki, title, page type) first, before it is shuffled: only day sums
-    cross the network, and a page that is viewed every hour sends one row a task
-    and day.  Adaptive execution can split a hot page in the join that follows.
-    What follows from the wiki code is added after that join, so it isn't shuffled.
+    to (day, wiki, title, page type) first, and one shuffle serves both these sums
+    and the join with page links.  What follows from the wiki code is added after
+    that join, so it isn't shuffled.
 
     ``side`` is the entity side, or just page links if ``labels`` has the entities' labels: these
     are then joined once for each entity, not shuffled with each of its pages.  Rows are dealt by
@@ -144,13 +159,12 @@ def daily_attention(fact: DataFrame, languages: DataFrame, side: DataFrame, labe
     OTHER_UNMATCHED: most pages are such, and their titles then cross the network no more once they are
     resolved.  No wiki code may hold a colon then, or two pages could share a key and its total.
     """
-    daily_fact = fact.groupBy("title", F.to_date("datehour").alias("date_id"), "wiki", "page_type").agg(F.sum("views").alias("views"))
+    days = page_days(fact)
     if rare_below is None:
-        linked = link_entities(daily_fact, side)
+        linked = link_entities(days, side, "_base")
     else:
-        page = [base_wiki("wiki"), F.col("title")]  # dealt as the join needs them
-        totals = F.sum("views").over(Window.partitionBy(*page, "wiki", "date_id"))
-        linked = link_entities(daily_fact.repartition(*page).withColumn("_page_views", totals), side)
+        totals = F.sum("views").over(Window.partitionBy("_base", "title", "wiki", "date_id"))
+        linked = link_entities(days.withColumn("_page_views", totals), side, "_base")
         rare = ~F.col("is_matched") & (F.col("_page_views") < F.lit(rare_below))
         linked = (linked.withColumn("analysis_key", F.when(rare, F.lit(OTHER_UNMATCHED)).otherwise(F.col("analysis_key")))
                   .groupBy("date_id", "analysis_key", "wiki", "page_type", "is_matched", "numeric_id").agg(F.sum("views").alias("views")))

@@ -99,3 +99,25 @@ def test_base_is_made_from_a_roll_up_without_rare_pages(spark, sf001):
     p = AttentionPipeline(spark, sf001)
     rare = lambda df: df.where(F.col("analysis_key").startswith("T:") & (F.col("key_day_views") < 321)).count()
     assert rare(p._daily_with_totals("2026-04-30", 9, 321)) == 0 < rare(p._daily_with_totals("2026-04-30", 9))
+
+
+def test_page_titles_are_shuffled_once_to_be_summed_and_linked(spark, no_size_broadcast):
+    rows = [("en", "A", 2, "article", "2026-04-01 05:00:00"), ("en", "A", 2, "article", "2026-04-01 05:00:00"),  # a repeat counts
+            ("en", "A", 4, "article", "2026-04-01 23:00:00"), ("en", "A", None, "article", "2026-04-02 00:00:00"),
+            ("en.m", "A", 5, "article", "2026-04-01 05:00:00"), ("en", "A", 6, "namespace", "2026-04-01 05:00:00"),
+            ("fr", "A", 7, "article", "2026-04-01 05:00:00")]
+    fact = (spark.createDataFrame(rows, "wiki string, title string, views long, page_type string, datehour string")
+            .withColumn("datehour", F.col("datehour").cast("timestamp")))
+    assert {(str(r["date_id"]), r["wiki"], r["page_type"], r["_base"], r["views"]) for r in resolve.page_days(fact).collect()} == {
+        ("2026-04-01", "en", "article", "en", 8), ("2026-04-02", "en", "article", "en", None),
+        ("2026-04-01", "en.m", "article", "en", 5), ("2026-04-01", "en", "namespace", "en", 6),
+        ("2026-04-01", "fr", "article", "fr", 7)}
+    links = spark.createDataFrame([("en", "A", 7)], "_b_wiki string, _b_title string, numeric_id long")
+    labels = spark.createDataFrame([(7, "a", "thing", False)], "numeric_id long, entity_label string, "
+                                   "entity_type_label string, is_structural_entity boolean")
+    languages = spark.createDataFrame([("en.m", "English", True)], "wiki_code string, language_name string, is_mobile boolean")
+    for rare_below in (None, 5):
+        daily = resolve.daily_attention(fact, languages, links, labels, rare_below)
+        plan = daily._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        assert len(re.findall(r"Exchange hashpartitioning\(.*\btitle#", plan)) == 1
